@@ -10,16 +10,22 @@ from cohortwatch import schemas
 from cohortwatch.errors import StoreError
 from cohortwatch.execution import run_concurrently
 from cohortwatch.operators import cases
+from cohortwatch.operators.grouping import latest_per_key
 from cohortwatch.sources.outputs import new_run
 from cohortwatch.sources.stores import AppendLog, KeyedTable
 
 
 class CaseStore:
-    """The watchlist, the interventions and the follow-up log under one location."""
+    """The watchlist, the interventions and the follow-up log under one location.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Decisions and follow-ups are matched to the stored watchlist as it is at that moment, or to
+    ``external_cases`` where the watchlist is kept by another system.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, external_cases: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._external_cases = external_cases
         self.watchlist = KeyedTable(
             spark, f"{root}/watchlist", schemas.WATCHLIST, ["student_id"], "assessment_id"
         )
@@ -39,52 +45,60 @@ class CaseStore:
     def update_watchlist(self, assessments: DataFrame) -> DataFrame:
         """Save each student's last flagged assessment; returns the watchlist once verified."""
         self.watchlist.upsert(cases.new_cases(assessments))
-        return self.verified_watchlist(cases.flagged_assessments(assessments))
+        self.watchlist.compact()
+        return self._verified_watchlist(cases.flagged_assessments(assessments))
 
-    def verified_watchlist(self, flagged: DataFrame) -> DataFrame:
-        """The watchlist as stored; stops if any of the flagged students is not on it."""
-        watchlist = self.watchlist.read()
-        check = cases.verify_saved(flagged, watchlist).first()
-        if not check.complete:
-            raise StoreError(f"the watchlist holds {check.verified} of {check.expected} new cases")
-        return watchlist
+    def add_screened(self, screened: DataFrame, last_by: str) -> DataFrame:
+        """Save the flagged students of a fresh screening; returns the watchlist once verified.
 
-    def record_interventions(
-        self, decisions: DataFrame, watchlist: DataFrame | None = None
-    ) -> DataFrame:
+        Each student's last row by the column ``last_by`` replaces any case stored so far.
+        """
+        flagged = cases.flagged_cases(screened)
+        self.watchlist.overrule(latest_per_key(flagged, ["student_id"], [last_by]))
+        return self._verified_watchlist(flagged)
+
+    def record_interventions(self, decisions: DataFrame) -> DataFrame:
         """Keep each flagged student's last decision, and return the records as stored.
 
-        Decisions without a flagged case are set aside in ``unmatched_decisions``. The records
-        are also exported as CSV. Cases come from ``watchlist``, by default the stored one.
+        Decisions without a flagged case are set aside. The records are also exported as CSV.
         """
-        watchlist = self._or_stored(watchlist)
-        current = cases.intervention_records(cases.latest_decisions(decisions), watchlist)
         run_concurrently(
             self.spark,
-            lambda: self.interventions.upsert(current),
-            lambda: self.set_aside_unmatched(decisions, watchlist),
+            lambda: self.save_current_decisions(cases.latest_decisions(decisions)),
+            lambda: self.set_aside_unmatched(decisions),
         )
         stored = self.interventions.read()
         with new_run(self.spark, f"{self.root}/exports") as run:
-            run.write_csv("interventions", stored)
+            run.write_csv("interventions", stored.drop("decisions"))
         return stored
 
-    def set_aside_unmatched(self, decisions: DataFrame, watchlist: DataFrame) -> None:
+    def save_current_decisions(self, current: DataFrame) -> None:
+        """Save one decision per student, together with the student's flagged case."""
+        self.interventions.upsert(cases.intervention_records(current, self._cases()))
+
+    def set_aside_unmatched(self, decisions: DataFrame) -> None:
         """Log the decisions on students who have no flagged case."""
-        self.unmatched_decisions.append(cases.decisions_without_case(decisions, watchlist))
+        self.unmatched_decisions.append(cases.decisions_without_case(decisions, self._cases()))
 
-    def log_followups(self, followups: DataFrame, watchlist: DataFrame | None = None) -> None:
-        """Judge progress checks against ``watchlist``, by default the stored one, and log them."""
-        self.followups.append(cases.judge_followups(followups, self._or_stored(watchlist)))
+    def log_followups(self, followups: DataFrame) -> None:
+        """Judge progress checks against the students' cases, and log those that are new."""
+        self.followups.append(cases.judge_followups(followups, self._cases()))
 
     def run_cycle(
         self, assessments: DataFrame, decisions: DataFrame, followups: DataFrame
     ) -> DataFrame:
         """Run the three stages in order, and return where each student on the watchlist stands."""
         watchlist = self.update_watchlist(assessments)
-        interventions = self.record_interventions(decisions, watchlist)
-        self.log_followups(followups, watchlist)
+        interventions = self.record_interventions(decisions)
+        self.log_followups(followups)
         return cases.case_status(watchlist, interventions, self.followups.read())
 
-    def _or_stored(self, watchlist: DataFrame | None) -> DataFrame:
-        return self.watchlist.read() if watchlist is None else watchlist
+    def _cases(self) -> DataFrame:
+        return self.watchlist.read() if self._external_cases is None else self._external_cases
+
+    def _verified_watchlist(self, flagged: DataFrame) -> DataFrame:
+        watchlist = self.watchlist.read()
+        check = cases.verify_saved(flagged, watchlist).first()
+        if not check.complete:
+            raise StoreError(f"the watchlist holds {check.verified} of {check.expected} new cases")
+        return watchlist

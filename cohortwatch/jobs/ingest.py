@@ -22,7 +22,13 @@ from cohortwatch.operators.course import class_balance
 from cohortwatch.operators.features import filled_features
 from cohortwatch.operators.grouping import latest_per_key
 from cohortwatch.operators.history import conform_sheets, require_gpa_feature
-from cohortwatch.schemas import COURSE_FEATURES, REGISTRY_FIELDS, UPLOAD_TEXT_COLUMNS
+from cohortwatch.operators.windows import row_number, with_windows
+from cohortwatch.schemas import (
+    COURSE_FEATURES,
+    FILE_RECORD_KEY,
+    REGISTRY_FIELDS,
+    UPLOAD_TEXT_COLUMNS,
+)
 from cohortwatch.sources import csv_files, workbooks
 from cohortwatch.sources.outputs import Run, new_run
 
@@ -60,32 +66,49 @@ def ingest_course_files(files: DataFrame, output_dir: str) -> Run:
 
     Saves the tables ``records`` and ``rejected``; the metadata holds row count and pass rate.
     """
-    with new_run(files.sparkSession, output_dir) as run, cached(_split_course_files(files)) as split:
+    split = _split_course_files(files)
+    with new_run(files.sparkSession, output_dir) as run, cached(split):
         cells = csv_files.named_records(split, _COURSE_FILE_COLUMNS, keep=["subject"])
         typed = cells.withColumns({name: parse_integer(F.col(name)) for name in _COURSE_INTEGERS})
-        labelled = typed.drop("extra_columns").withColumn("fail", fail_label(F.col("g3")))
-        records = run.write_table("records", labelled)
-        run.write_table("rejected", csv_files.unreadable_files(split, keep=["missing_columns"]))
-        run.write_metadata(class_balance(records).first().asDict())
+        run.write_tables(
+            records=typed.drop("extra_columns").withColumn("fail", fail_label(F.col("g3"))),
+            rejected=csv_files.unreadable_files(split, keep=["missing_columns"]),
+        )
+        run.write_metadata(class_balance(run.table("records")).first().asDict())
     return run
 
 
 def ingest_upload_files(files: DataFrame, output_dir: str) -> Run:
     """Read uploaded class lists, whatever their columns, into one table of text cells.
 
-    Saves the tables ``records``, with unexpected columns in a map, and ``rejected``.
+    Saves the tables ``records``, with unexpected columns in a map, ``headers`` and ``rejected``.
     """
-    with new_run(files.sparkSession, output_dir) as run:
-        with cached(csv_files.split_files(files)) as split:
-            run.write_table("records", csv_files.named_records(split, UPLOAD_TEXT_COLUMNS))
-            run.write_table("rejected", csv_files.unreadable_files(split))
+    split = csv_files.split_files(files)
+    with new_run(files.sparkSession, output_dir) as run, cached(split):
+        run.write_tables(
+            records=csv_files.named_records(split, UPLOAD_TEXT_COLUMNS),
+            headers=split.where(F.col("problem").isNull()).select("file_id", "header"),
+            rejected=csv_files.unreadable_files(split),
+        )
     return run
 
 
+def as_uploads(ingested: Run) -> tuple[DataFrame, DataFrame]:
+    """The output of ``ingest_upload_files`` as the uploads and rows that screening takes."""
+    headers = ingested.table("headers")
+    extra_names = csv_files.extra_column_names(headers, UPLOAD_TEXT_COLUMNS)
+    rows = with_windows(ingested.table("records"), [], FILE_RECORD_KEY, row_id=row_number())
+    renamed = {"file_id": "upload_id", "header": "header_names"}
+    return headers.withColumnsRenamed(renamed), csv_files.widen(
+        rows.withColumnsRenamed(renamed).drop("record_no"), extra_names
+    )
+
+
 def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID_PREFIX) -> Run:
     """Fold saved case files into one watchlist; a student's last record wins, whole.
 
-    Saves the CSV ``watchlist``, with every column seen in any file, and the table ``rejected``.
+    Saves ``watchlist``, with every column seen in any file, as a table and as CSV, and the table
+    ``rejected``.
     """
     student_id = F.when(
         F.array_contains("header", "student_id"), F.coalesce("student_id", F.lit(UNASSIGNED_ID))
@@ -93,24 +116,27 @@ def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID
     named = F.when(F.array_contains("header", "student_name"), F.col("student_name"))
     identity = {"student_id": student_id, "student_name": named.otherwise(UNKNOWN_NAME)}
 
-    with new_run(files.sparkSession, output_dir) as run:
-        with cached(csv_files.split_files(files, latin1_fallback=True)) as split:
-            records = csv_files.named_records(split, UPLOAD_TEXT_COLUMNS, keep=["header"])
-            identified = records.withColumns(identity).drop("header")
-            latest = latest_per_key(identified, ["student_id"], ["file_id", "record_no"])
-            extra_names = csv_files.extra_column_names(split, UPLOAD_TEXT_COLUMNS)
-            merged = run.write_table("watchlist", csv_files.widen(latest, extra_names))
-            run.write_csv("watchlist", merged)
-            run.write_table("rejected", csv_files.unreadable_files(split))
+    split = csv_files.split_files(files, latin1_fallback=True)
+    with new_run(files.sparkSession, output_dir) as run, cached(split):
+        readable = split.where(F.col("problem").isNull())
+        extra_names = csv_files.extra_column_names(readable, UPLOAD_TEXT_COLUMNS)
+        records = csv_files.named_records(split, UPLOAD_TEXT_COLUMNS, keep=["header"])
+        identified = records.withColumns(identity).drop("header")
+        latest = latest_per_key(identified, ["student_id"], FILE_RECORD_KEY)
+        run.write_tables(
+            watchlist=csv_files.widen(latest, extra_names),
+            rejected=csv_files.unreadable_files(split),
+        )
+        run.write_csv("watchlist", run.table("watchlist"))
     return run
 
 
 def extract_workbooks(files: DataFrame, output_dir: str) -> Run:
     """Decode XLSX workbooks. Saves the tables ``cells`` and ``rejected``."""
-    with new_run(files.sparkSession, output_dir) as run:
-        with cached(workbooks.decode_workbooks(files)) as decoded:
-            run.write_table("cells", workbooks.readable_cells(decoded))
-            run.write_table("rejected", workbooks.unreadable_workbooks(decoded, files))
+    decoded = workbooks.decode_workbooks(files)
+    with new_run(files.sparkSession, output_dir) as run, cached(decoded):
+        run.write_table("cells", workbooks.readable_cells(decoded))
+        run.write_table("rejected", workbooks.unreadable_workbooks(decoded, files))
     return run
 
 

@@ -1,4 +1,4 @@
-"""Bulk screening of uploaded class lists with saved GPA models."""
+"""Screening of current students with saved GPA models: whole class lists, or typed records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from cohortwatch.jobs.gpa_training import GpaModels
 from cohortwatch.operators import cases, screening
 from cohortwatch.operators import uploads as upload_checks
 from cohortwatch.operators.cohort import screening_summary
-from cohortwatch.operators.grouping import latest_per_key
+from cohortwatch.schemas import PROBABILITY, REGISTRY_FIELDS, require_columns
 from cohortwatch.sources.outputs import Run, new_run
 
 
@@ -22,12 +22,15 @@ def screen_class_lists(
 ) -> Run:
     """Check each upload, then score, band, explain and rank the rows of the accepted ones.
 
-    Saves ``results`` as a table and as CSV, a ``summary`` per upload, every upload's
-    ``quality``, and the ``rejected`` uploads with their verdict as the reason. Given
-    ``cases_dir``, it also puts the flagged students on the watchlist there and verifies them.
+    Saves ``results`` as a table and, with the advice also in sentences, as CSV; a ``summary``
+    per upload; every upload's ``quality``; and the ``rejected`` uploads, whose verdict is the
+    reason. Given ``cases_dir``, it puts the flagged students on the watchlist there.
     """
     spark = rows.sparkSession
     models = GpaModels.load(spark, models_dir)
+    require_columns(uploads, ["upload_id", "header_names"])
+    require_columns(rows, ["row_id", "upload_id", "student_id", "student_name", *REGISTRY_FIELDS])
+
     with new_run(spark, output_dir) as run:
         gate = upload_checks.quality_gate(uploads, rows, models.features)
         quality = run.write_table("quality", gate)
@@ -39,23 +42,41 @@ def screen_class_lists(
             ranked = screening.with_review_position(banded, "row_id", by=["upload_id"])
             results = run.write_table("results", screening.with_advice(ranked, models.boundaries))
 
+        worded = screening.with_advice_in_words(results, models.boundaries)
         steps = [
-            lambda: run.write_csv("results", results),
+            lambda: run.write_csv("results", worded),
             lambda: run.write_table("summary", screening_summary(results, "upload_id")),
             lambda: run.write_table("rejected", quality.where(~is_accepted)),
         ]
         if cases_dir is not None:
-            steps.append(lambda: _add_to_watchlist(CaseStore(spark, cases_dir), results))
+            store = CaseStore(spark, cases_dir)
+            steps.append(lambda: store.add_screened(_as_cases(results), last_by="row_id"))
         run_concurrently(spark, *steps)
     return run
 
 
-def _add_to_watchlist(store: CaseStore, results: DataFrame) -> None:
+def _as_cases(results: DataFrame) -> DataFrame:
     # Generated ids restart in every upload; unqualified, one list's cases would erase another's.
     qualified = F.concat_ws("@", "student_id", "upload_id")
     student_id = F.when(F.col("id_is_generated"), qualified).otherwise(F.col("student_id"))
-    flagged = cases.with_clean_identity(
-        cases.flagged_cases(results).withColumn("student_id", student_id)
-    ).drop("id_is_generated", "row_no", "position")
-    store.watchlist.overrule(latest_per_key(flagged, ["student_id"], ["row_id"]))
-    store.verified_watchlist(flagged)
+    identified = cases.with_clean_identity(results.withColumn("student_id", student_id))
+    return identified.drop("id_is_generated", "row_no", "position")
+
+
+def screen_students(
+    students: DataFrame, models_dir: str, output_dir: str, cases_dir: str | None = None
+) -> Run:
+    """Score, band and explain typed records, such as one that an adviser entered in a form.
+
+    Saves ``results`` as a table and as CSV. Given ``cases_dir``, it puts the flagged students on
+    the watchlist there; of several records for one student, the riskiest is kept.
+    """
+    spark = students.sparkSession
+    models = GpaModels.load(spark, models_dir)
+    banded = screening.screen_live(models.score(cases.with_clean_identity(students)))
+    with new_run(spark, output_dir) as run:
+        results = run.write_table("results", screening.with_advice(banded, models.boundaries))
+        run.write_csv("results", screening.with_advice_in_words(results, models.boundaries))
+        if cases_dir is not None:
+            CaseStore(spark, cases_dir).add_screened(results, last_by=PROBABILITY)
+    return run

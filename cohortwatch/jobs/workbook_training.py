@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.execution import cached
 from cohortwatch.jobs.gpa_training import train_gpa
 from cohortwatch.jobs.ingest import extract_workbooks, load_history
 from cohortwatch.learning.presets import FAST, SearchPreset
@@ -22,31 +23,26 @@ def train_from_workbooks(files: DataFrame, output_dir: str, preset: SearchPreset
     has already finished on the same input is not run again. Returns the run with the models.
     """
     spark = files.sparkSession
-    cells = _stage(
-        spark,
-        f"{output_dir}/cells",
-        _fingerprint(files),
-        lambda location: extract_workbooks(files, location),
-    )
-    history = _stage(
-        spark,
-        f"{output_dir}/history",
-        cells.folder,
-        lambda location: load_history(cells_to_rows(cells.table("cells")), SHEET_KEY, location),
-    )
+
+    def extract(location: str) -> Run:
+        return extract_workbooks(files, location)
+
+    def conform(location: str) -> Run:
+        with cached(cells_to_rows(cells.table("cells"))) as sheet_rows:
+            return load_history(sheet_rows, SHEET_KEY, location)
 
     def train(location: str) -> Run:
-        key = [*SHEET_KEY, "row_no"]
-        records = history.table("history").select(*key, *history.metadata()["features"], "final_cgpa")
-        return train_gpa(records, location, preset, key)
+        return train_gpa(history.table("history"), location, preset, key=[*SHEET_KEY, "row_no"])
 
+    cells = _stage(spark, f"{output_dir}/cells", _fingerprint(files), extract)
+    history = _stage(spark, f"{output_dir}/history", cells.folder, conform)
     return _stage(spark, f"{output_dir}/models", f"{history.folder} {preset}", train)
 
 
 def _fingerprint(files: DataFrame) -> str:
     """A text that changes when any file is added, removed or altered."""
-    count, checksum = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_id", "file_bytes"))).first()
-    return f"{count} files, checksum {checksum}"
+    checksum = F.bit_xor(F.xxhash64("file_id", "file_bytes"))
+    return "{} files, checksum {}".format(*files.agg(F.count("*"), checksum).first())
 
 
 def _stage(spark: SparkSession, location: str, source: str, job: Callable[[str], Run]) -> Run:

@@ -3,19 +3,19 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import UntrainableDataError
-from cohortwatch.execution import cached, collect_at_most
-from cohortwatch.functions.text import column_named
+from cohortwatch.execution import cached
 from cohortwatch.operators.features import Preparation, Scaling, feature_statistics, value_counts
 from cohortwatch.schemas import Features, require_columns
 
 VECTOR = "_features"
 
-# Every task holds a copy of the model, so its one-hot slots must be bounded.
-MAX_CATEGORY_VALUES = 100_000
+# Every task holds a copy of the model, so its width must not grow with the data. A category with
+# more values than this is hashed into this many slots instead of being listed.
+MAX_SLOTS_PER_CATEGORY = 4_096
 
 
 @dataclass(frozen=True)
@@ -23,67 +23,66 @@ class FeatureEncoder:
     """Turns feature columns into one vector: standardised numbers, then one-hot categories.
 
     MLlib's own imputer and scaler use an approximate median and the sample deviation, so the
-    statistics come from ``operators.features``. A feature that was never filled is left out,
-    and a category value that was never seen is all zeros.
+    statistics come from ``operators.features``. A feature that was never filled is left out.
+    ``listed`` holds the sorted values of the categories that have a slot for each; a value that
+    is not among them is all zeros.
     """
 
     preparation: Preparation
-    categories: dict[str, list[str]]
+    listed: dict[str, list[str]]
+    max_slots: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Features) -> "FeatureEncoder":
+    def fit(
+        cls, rows: DataFrame, features: Features, max_slots: int = MAX_SLOTS_PER_CATEGORY
+    ) -> "FeatureEncoder":
         """Learn fill values, scales and categories from these rows alone."""
         with cached(value_counts(require_columns(rows, features.names), features)) as counts:
             preparation = Preparation.from_statistics(feature_statistics(counts), features)
-            values = counts.where(F.col("text").isNotNull()).select("feature", "text")
-            learned = collect_at_most(values, MAX_CATEGORY_VALUES, "category values to encode")
-        if not preparation.scalings and not preparation.commonest:
+            sizes = preparation.category_counts
+            listed: dict[str, list[str]] = {name: [] for name in sizes if sizes[name] <= max_slots}
+            values = counts.where(F.col("feature").isin(list(listed)) & F.col("text").isNotNull())
+            for feature, text in sorted(values.select("feature", "text").collect()):
+                listed[feature].append(text)
+        if not preparation.scalings and not sizes:
             raise UntrainableDataError("no feature has a value in the rows to be fitted")
-
-        categories: dict[str, list[str]] = {name: [] for name in preparation.commonest}
-        for feature, text in sorted(learned):
-            categories[feature].append(text)
-        return cls(preparation, categories)
+        return cls(preparation, listed, max_slots)
 
     @property
     def features(self) -> Features:
         """The columns that ``encode`` reads."""
-        return Features(tuple(self.preparation.scalings), tuple(self.categories))
+        return Features(tuple(self.preparation.scalings), tuple(self.preparation.commonest))
 
     @property
     def slot_names(self) -> list[str]:
         """A name for each place in the vector: the column's, plus the value for a category."""
-        one_hot = [f"{name}_{text}" for name, texts in self.categories.items() for text in texts]
-        return [*self.preparation.scalings, *one_hot]
+        names = list(self.features.numeric)
+        for category in self.features.categorical:
+            values = self.listed.get(category) or [f"#{slot}" for slot in range(self.max_slots)]
+            names += [f"{category}_{value}" for value in values]
+        return names
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector column. This is a projection, so it works on a stream as well."""
-        require_columns(rows, self.features.names)
-        numbers = {f"_z_{n}": self.preparation.standardised(n) for n in self.features.numeric}
-        texts = {f"_text_{name}": self.preparation.filled(name) for name in self.categories}
-        indexes = [f"_index_{name}" for name in self.categories]
-        indicators = [f"_is_{name}" for name in self.categories]
-
-        prepared = rows.withColumns({**numbers, **texts})
-        if self.categories:
-            prepared = self._index(prepared, list(texts), indexes)
-            # The last index stands for unseen values; dropping its slot leaves them all zeros.
-            one_hot = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True)
+        features = self.features
+        numbers = {f"_z_{name}": self.preparation.standardised(name) for name in features.numeric}
+        texts = {f"_text_{name}": self.preparation.filled(name) for name in features.categorical}
+        slots = [f"_slot_{name}" for name in features.categorical]
+        indicators = [f"_is_{name}" for name in features.categorical]
+
+        prepared = require_columns(rows, features.names).withColumns({**numbers, **texts})
+        if self.listed:
+            prepared = self._indexer().transform(prepared)
+        if slots:
+            prepared = prepared.select("*", *map(self._slot, features.categorical))
+            # The last slot stands for unseen values; dropping it leaves them all zeros.
+            one_hot = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True)
             prepared = one_hot.fit(prepared).transform(prepared)
+
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
-        encoded = assembler.transform(prepared).drop(*numbers, *texts, *indexes, *indicators)
+        encoded = assembler.transform(prepared).drop(*prepared.columns[len(rows.columns) :])
         return encoded.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(self.slot_names)}})
 
-    def _index(self, rows: DataFrame, texts: list[str], indexes: list[str]) -> DataFrame:
-        labels = list(self.categories.values())
-        indexer = StringIndexerModel.from_arrays_of_labels(labels, texts, indexes, "keep")
-        # MLlib refuses an empty text as a slot name, so it is told only the number of values.
-        sized = [
-            F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
-            for name, size in zip(indexes, map(len, labels), strict=True)
-        ]
-        return indexer.transform(rows).select(*map(column_named, rows.columns), *sized)
-
     def to_dict(self) -> dict:
         """Everything learned, as plain values for JSON."""
         return asdict(self)
@@ -93,4 +92,22 @@ class FeatureEncoder:
         """The inverse of ``to_dict``."""
         learned = saved["preparation"]
         scalings = {name: Scaling(**values) for name, values in learned["scalings"].items()}
-        return cls(Preparation(**{**learned, "scalings": scalings}), saved["categories"])
+        return cls(**{**saved, "preparation": Preparation(**{**learned, "scalings": scalings})})
+
+    def _indexer(self) -> StringIndexerModel:
+        return StringIndexerModel.from_arrays_of_labels(
+            list(self.listed.values()),
+            inputCols=[f"_text_{name}" for name in self.listed],
+            outputCols=[f"_index_{name}" for name in self.listed],
+            handleInvalid="keep",
+        )
+
+    def _slot(self, category: str) -> Column:
+        """A row's slot within a category, declaring their number so that no scan must find it."""
+        if category in self.listed:
+            slot, count = F.col(f"_index_{category}"), len(self.listed[category])
+        else:
+            count = self.max_slots
+            slot = F.pmod(F.xxhash64(f"_text_{category}"), F.lit(count)).cast("double")
+        declared = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+        return slot.alias(f"_slot_{category}", metadata=declared)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import UntrainableDataError
-from cohortwatch.execution import cached, map_concurrently
+from cohortwatch.execution import cached, checkpointed, map_concurrently
 from cohortwatch.learning.encoder import VECTOR, FeatureEncoder
 from cohortwatch.learning.families import (
     TREES_PER_BLOCK,
@@ -26,7 +26,6 @@ from cohortwatch.learning.families import (
 )
 from cohortwatch.operators.sampling import balanced_weight
 from cohortwatch.schemas import Features, require_columns
-from cohortwatch.session import ensure_checkpoint_dir
 
 # Fitting makes hundreds of short passes, so its tasks should be neither tiny nor huge.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 25_000, 2_000_000
@@ -101,12 +100,8 @@ def is_start_of(smaller: Settings, larger: Settings) -> bool:
 def _first_stages(boosted: Model, stages: int) -> Model:
     """MLlib can build a boosted model from given trees, but only through its Java constructor."""
     fitted = boosted._java_obj
-    jvm = SparkSession.active()._jvm
-    shorten = jvm.java.util.Arrays.copyOf
-    constructor = getattr(jvm, fitted.getClass().getName())
-    shorter = constructor(
-        fitted.uid(), shorten(fitted.trees(), stages), shorten(fitted.treeWeights(), stages)
-    )
+    constructor = getattr(SparkSession.active()._jvm, fitted.getClass().getName())
+    shorter = constructor(fitted.uid(), fitted.trees()[:stages], fitted.treeWeights()[:stages])
     return type(boosted)(shorter).setFeaturesCol(VECTOR)
 
 
@@ -156,14 +151,24 @@ def training_set(
     if size == 0:
         raise UntrainableDataError("there are no labelled rows to fit")
     for target, count in zip(classes, positives, strict=True):
-        if count in (0, size):
-            raise UntrainableDataError(f"no row to be fitted has {target.column} = {int(not count)}")
+        require_both_classes(target, [size - count, count])
 
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _MOST_ROWS_PER_TASK))
-    tasks = min(tasks, math.ceil(size / _FEWEST_ROWS_PER_TASK))
     encoder = FeatureEncoder.fit(rows, features)
+    tasks = _fitting_tasks(rows.sparkSession, size)
     arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-    with cached(encoder.encode(arranged).select(VECTOR, *labels)) as encoded:
+    # Without the checkpoint, each of the many short tasks would carry the whole encoding plan.
+    with cached(checkpointed(encoder.encode(arranged).select(VECTOR, *labels))) as encoded:
         yield TrainingSet(encoder, encoded, size, dict(zip(classes, positives, strict=True)))
+
+
+def require_both_classes(target: Target, class_sizes: Sequence[int]) -> None:
+    """Stop if a classifier would have no example of one of its classes."""
+    if 0 in class_sizes:
+        absent = class_sizes.index(0)
+        raise UntrainableDataError(f"no row to be fitted has {target.column} = {absent}")
+
+
+def _fitting_tasks(spark: SparkSession, rows: int) -> int:
+    """One task per core, as far as that keeps their sizes within bounds."""
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return min(tasks, math.ceil(rows / _FEWEST_ROWS_PER_TASK))

@@ -42,9 +42,11 @@ def fit_per_group(
     """
     spark, terms = rows.sparkSession, range(len(features) + 1)
     shards = F.ceil(F.col("records") / rows_per_shard).cast("int")
-    sharded = rows.select(
-        group, F.pmod(F.hash(*key), shards).alias("shard"), label, *features
-    ).repartition(group, "shard")
+    sharded = (
+        rows.select(group, F.pmod(F.hash(*key), shards).alias("shard"), label, *features)
+        .repartition(group, "shard")
+        .sortWithinPartitions(group, "shard")
+    )
     newton = _NewtonPass(group, features, label, c)
     folder = scratch_folder(spark, "newton-passes")
 

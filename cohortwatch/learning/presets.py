@@ -11,14 +11,32 @@ from cohortwatch.learning.families import (
     grid,
 )
 
+
+@dataclass(frozen=True)
+class Candidates:
+    """The settings that compete for each task."""
+
+    classifiers: tuple[Settings, ...]
+    regressors: tuple[Settings, ...]
+
+
+@dataclass(frozen=True)
+class SearchPreset(Candidates):
+    """The grids of a model search, and the number of cross-validation folds."""
+
+    folds: int
+
+
 COURSE_FAILURE_FOREST = Forest(trees=300, balanced=True)
 COURSE_BOOSTING = Boosting(trees=200)
-COURSE_CLASSIFIERS = (
-    Logistic(balanced=False, max_iterations=1000),
-    COURSE_FAILURE_FOREST,
-    COURSE_BOOSTING,
+COURSE_CANDIDATES = Candidates(
+    classifiers=(
+        Logistic(balanced=False, max_iterations=1000),
+        COURSE_FAILURE_FOREST,
+        COURSE_BOOSTING,
+    ),
+    regressors=(Forest(trees=300, max_features="all"), COURSE_BOOSTING),
 )
-COURSE_REGRESSORS = (Forest(trees=300, max_features="all"), COURSE_BOOSTING)
 
 # Settings that do well on yearly GPAs, for fitting without a search.
 GPA_BOOSTED_CLASSIFIER = Boosting(trees=150, max_depth=1)
@@ -29,16 +47,6 @@ GPA_FOREST_REGRESSOR = Forest(trees=150, max_depth=10, min_leaf=2, max_features=
 GPA_LIGHT_CLASSIFIER = Logistic(balanced=False)
 GPA_LIGHT_REGRESSOR = Forest(trees=30, max_depth=7, min_leaf=5, max_features="all")
 
-
-@dataclass(frozen=True)
-class SearchPreset:
-    """The grids of a GPA model search, and the number of cross-validation folds."""
-
-    folds: int
-    classifiers: tuple[Settings, ...]
-    regressors: tuple[Settings, ...]
-
-
 FULL = SearchPreset(
     folds=5,
     classifiers=(

@@ -36,11 +36,14 @@ _LOG_ONLY = ("batch_id", "assessed_at", "final_cgpa")
 
 def with_clean_identity(assessments: DataFrame) -> DataFrame:
     """Trim ids and names as typed; blank or absent ones get their placeholder."""
-    name = F.col("student_name") if has_column(assessments, "student_name") else F.lit("")
+
+    def typed(name: str) -> Column:
+        return F.col(name).cast("string") if has_column(assessments, name) else F.lit("")
+
     return assessments.withColumns(
         {
-            "student_id": clean_student_id(F.col("student_id")),
-            "student_name": clean_student_name(name),
+            "student_id": clean_student_id(typed("student_id")),
+            "student_name": clean_student_name(typed("student_name")),
         }
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.execution import checkpointed
 from cohortwatch.operators.grouping import ratio
+from cohortwatch.operators.joins import lookup
 from cohortwatch.operators.windows import group_sum, running_sum, with_windows
 
 DEFAULT_THRESHOLD = 0.5
@@ -79,7 +80,10 @@ def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
 
     The area is null if either class is absent. Scores must not be null.
     """
-    steps = rows.groupBy(*by, score).agg(*_class_counts(label))
+    return _exact_area(rows.groupBy(*by, score).agg(*_class_counts(label)), score, by)
+
+
+def _exact_area(steps: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     ranked = with_windows(steps, by, [score], negatives_so_far=running_sum("negatives"))
     return ranked.groupBy(*by).agg(*_area_measures())
 
@@ -115,8 +119,9 @@ def binned_roc_auc(
     crowded = estimates.where(~F.col("precise")).select(F.struct(*by).alias("_group"))
     if crowded.isEmpty():
         return settled
-    their_rows = rows.join(crowded, F.struct(*by) == F.col("_group"), "left_semi")
-    return settled.unionByName(roc_auc(their_rows, label, probability, by))
+    steps = rows.groupBy(*by, probability).agg(*_class_counts(label), F.struct(*by).alias("_group"))
+    their_steps = lookup(steps, crowded, ["_group"], identity=[*by, probability], how="left_semi")
+    return settled.unionByName(_exact_area(their_steps, probability, by))
 
 
 def precision_recall_curve(rows: DataFrame, label: str, score: str) -> DataFrame:

@@ -60,12 +60,21 @@ def with_gpa_columns(students: DataFrame) -> DataFrame:
 
 
 def with_advice(banded: DataFrame, boundaries: Boundaries) -> DataFrame:
-    """Add risk_evidence and recommended_action as codes, and both in words as ``*_text``."""
+    """Add risk_evidence and recommended_action, as lists of codes."""
     actions = gpa.recommended_actions(F.col("risk_level"), boundaries)
     return with_gpa_columns(banded).withColumns(
         {
             "risk_evidence": join_codes(gpa.evidence(boundaries)),
             "recommended_action": join_codes(actions),
+        }
+    )
+
+
+def with_advice_in_words(banded: DataFrame, boundaries: Boundaries) -> DataFrame:
+    """Add risk_evidence_text and recommended_action_text: ``with_advice`` in sentences."""
+    actions = gpa.recommended_actions(F.col("risk_level"), boundaries)
+    return with_gpa_columns(banded).withColumns(
+        {
             "risk_evidence_text": join_codes(describe_evidence(boundaries)),
             "recommended_action_text": join_codes(describe(actions)),
         }

@@ -19,16 +19,24 @@ from cohortwatch.sources.outputs import new_run
 from cohortwatch.sources.tables import read_assessments, read_table
 
 
-def _case_store(spark: SparkSession, output_dir: str | None) -> CaseStore:
-    return CaseStore(spark, output_dir or scratch_folder(spark, "cases"))
+def _seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> CaseStore:
+    """A store with a watchlist of its own, which starts as a copy of ``live_cases``."""
+    store = CaseStore(spark, output_dir or scratch_folder(spark, "cases"))
+    store.seed_watchlist(read_table(spark, data_dir, "live_cases"))
+    return store
+
+
+def _linked_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> CaseStore:
+    """A store that looks cases up in ``live_cases``."""
+    watchlist = read_table(spark, data_dir, "live_cases")
+    return CaseStore(spark, output_dir or scratch_folder(spark, "cases"), watchlist)
 
 
 def watchlist_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored watchlist after the newly flagged students have been merged in and verified."""
-    store = _case_store(spark, output_dir)
-    store.seed_watchlist(read_table(spark, data_dir, "live_cases"))
+    store = _seeded_store(spark, data_dir, output_dir)
     return store.update_watchlist(read_table(spark, data_dir, "assessments"))
 
 
@@ -36,9 +44,8 @@ def interventions_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored intervention records: each flagged student's case with the last decision on it."""
-    records = _case_store(spark, output_dir).record_interventions(
-        read_table(spark, data_dir, "adviser_decisions"), read_table(spark, data_dir, "live_cases")
-    )
+    store = _linked_store(spark, data_dir, output_dir)
+    records = store.record_interventions(read_table(spark, data_dir, "adviser_decisions"))
     return records.drop("decision_id", "decisions")
 
 
@@ -46,17 +53,14 @@ def followups_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored follow-up log after each progress check has been judged and appended."""
-    store = _case_store(spark, output_dir)
-    store.log_followups(
-        read_table(spark, data_dir, "followups"), read_table(spark, data_dir, "live_cases")
-    )
+    store = _linked_store(spark, data_dir, output_dir)
+    store.log_followups(read_table(spark, data_dir, "followups"))
     return store.followups.read().drop("risk_level")
 
 
 def case_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the watchlist, interventions and follow-ups in turn; shows where each case stands."""
-    store = _case_store(spark, output_dir)
-    store.seed_watchlist(read_table(spark, data_dir, "live_cases"))
+    store = _seeded_store(spark, data_dir, output_dir)
     return store.run_cycle(
         read_table(spark, data_dir, "assessments"),
         read_table(spark, data_dir, "adviser_decisions"),

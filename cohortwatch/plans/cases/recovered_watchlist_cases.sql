@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT nullif(regexp_replace(student_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '') AS student,
+    SELECT nullif(regexp_replace(student_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '')
+            AS student,
         assessment_id, low_performance_probability AS latest_probability
     FROM assessments
     WHERE low_performance_probability IS NOT NULL

@@ -29,19 +29,20 @@ def _live_screening(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return screening.screen_live(read_assessments(spark, data_dir, *columns, PROBABILITY))
 
 
-def _advised_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def _named_students(spark: SparkSession, data_dir: str) -> DataFrame:
     banded = _live_screening(spark, data_dir, "student_id", "student_name", *GPA_COLUMNS)
-    return screening.with_advice(cases.with_clean_identity(banded), _boundaries(spark, data_dir))
+    return cases.with_clean_identity(banded)
 
 
 def screen_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each assessment's level by prediction, probability and GPA decline; also saved as CSV."""
     screened = _composite_screening(spark, data_dir, "student_id", "programme", "gpa_200")
+    inputs = ("programme", *GPA_COLUMNS, PREDICTED_CGPA, PROBABILITY)
     verdict = ("trajectory_delta", "risk_level", "intervention_priority")
+    report = screened.select("assessment_id", "student_id", *inputs, *verdict)
     with new_run(spark, output_dir or scratch_folder(spark, "cohort-screening")) as run:
-        inputs = ("programme", *GPA_COLUMNS, PREDICTED_CGPA, PROBABILITY)
-        run.write_csv("screening", screened.select("assessment_id", "student_id", *inputs, *verdict))
-    return screened.select("assessment_id", "student_id", *verdict)
+        run.write_csv("screening", report)
+    return report.drop(*inputs)
 
 
 def institution_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def band_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every assessed student with a clean identity, a level, its evidence and suggested support."""
-    return _advised_students(spark, data_dir).select(
+    students = _named_students(spark, data_dir)
+    return screening.with_advice(students, _boundaries(spark, data_dir)).select(
         "assessment_id",
         "student_id",
         "student_name",
@@ -88,7 +90,8 @@ def assess_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_advice_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every assessment's evidence and suggested support in sentences that quote the figures."""
-    return _advised_students(spark, data_dir).select(
+    students = _named_students(spark, data_dir)
+    return screening.with_advice_in_words(students, _boundaries(spark, data_dir)).select(
         "assessment_id",
         "student_id",
         "risk_level",

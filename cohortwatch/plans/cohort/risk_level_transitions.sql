@@ -1,6 +1,7 @@
 WITH screened AS (
     SELECT DISTINCT assessment_id,
-        nullif(regexp_replace(student_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '') AS student,
+        nullif(regexp_replace(student_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), '')
+            AS student,
         CASE
             WHEN low_performance_probability < 0.35e0 THEN 'LOW'
             WHEN low_performance_probability < 0.60e0 THEN 'MODERATE'

@@ -20,6 +20,8 @@ from cohortwatch.learning.families import (
     FINAL_CGPA,
     FINAL_GRADE,
     LOW_PERFORMANCE,
+    Boosting,
+    Forest,
     Logistic,
     Settings,
     Target,
@@ -61,30 +63,35 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "low_performance", "probability")
 
 
-def fit_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_forest_classifier(
+    spark: SparkSession, data_dir: str, settings: Forest = presets.COURSE_FAILURE_FOREST
+) -> DataFrame:
     """Pupils' risk of failing, from a class-balanced random forest fitted on 80% of them."""
     graded = graded_records(read_table(spark, data_dir, "course_records"))
-    return _fit_on_split(graded, COURSE_FEATURES, FAIL, presets.COURSE_FAILURE_FOREST, "risk_score")
+    return _fit_on_split(graded, COURSE_FEATURES, FAIL, settings, "risk_score")
 
 
-def fit_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_classifier(
+    spark: SparkSession, data_dir: str, settings: Boosting = presets.GPA_BOOSTED_CLASSIFIER
+) -> DataFrame:
     """Students' probability of low performance, from boosted trees fitted on 80% of them."""
     labelled = labelled_cohort(read_table(spark, data_dir, "graduates"))
-    settings = presets.GPA_BOOSTED_CLASSIFIER
     return _fit_on_split(labelled, GPA_FEATURES, LOW_PERFORMANCE, settings, "probability")
 
 
-def fit_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_forest_regressor(
+    spark: SparkSession, data_dir: str, settings: Forest = presets.GPA_FOREST_REGRESSOR
+) -> DataFrame:
     """Every student's predicted final CGPA, from a forest fitted on 80% of the labelled ones."""
     graduates = read_table(spark, data_dir, "graduates")
-    settings = presets.GPA_FOREST_REGRESSOR
     return _fit_on_split(graduates, GPA_FEATURES, FINAL_CGPA, settings, PREDICTED_CGPA)
 
 
-def fit_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_regressor(
+    spark: SparkSession, data_dir: str, settings: Boosting = presets.COURSE_BOOSTING
+) -> DataFrame:
     """Every pupil's predicted final grade, from boosted trees fitted on 80% of the graded ones."""
     records = read_table(spark, data_dir, "course_records")
-    settings = presets.COURSE_BOOSTING
     scored = _fit_on_split(records, COURSE_FEATURES, FINAL_GRADE, settings, "raw_grade")
     return scored.withColumn("predicted_grade", clamp_grade(F.col("raw_grade")))
 
@@ -131,7 +138,7 @@ def tune_gpa_classifiers(
     grid: Sequence[Settings] = presets.FAST.classifiers,
     folds: int = presets.FAST.folds,
 ) -> DataFrame:
-    """Cross-validated F1 of every classifier in the grid. Each family's best is refit and saved."""
+    """Cross-validated F1 of each classifier in the grid. Each family's best is refit and saved."""
     labelled = labelled_cohort(read_table(spark, data_dir, "graduates"))
     output_dir = output_dir or scratch_folder(spark, "tuned-classifiers")
     search = gpa_training.tune_models(
@@ -147,18 +154,20 @@ def tune_gpa_regressors(
     grid: Sequence[Settings] = presets.FAST.regressors,
     folds: int = presets.FAST.folds,
 ) -> DataFrame:
-    """Cross-validated RMSE of every regressor in the grid. Each family's best is refit and saved."""
+    """Cross-validated RMSE of each regressor in the grid. Each family's best is refit and saved."""
     graduates = read_table(spark, data_dir, "graduates")
     output_dir = output_dir or scratch_folder(spark, "tuned-regressors")
     search = gpa_training.tune_models(graduates, GPA_FEATURES, FINAL_CGPA, grid, folds, output_dir)
     return _trial_table(spark, search, "fold_rmse").drop("c")
 
 
-def course_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_holdout_comparison(
+    spark: SparkSession, data_dir: str, candidates: presets.Candidates = presets.COURSE_CANDIDATES
+) -> DataFrame:
     """The five course models measured on unseen pupils, with the best of each task selected."""
     rows = []
     records = read_table(spark, data_dir, "course_records")
-    for comparison in course_training.compare_course_models(records):
+    for comparison in course_training.compare_course_models(records, candidates=candidates):
         for settings in comparison.candidates:
             measures = comparison.measures[settings.family]
             shown = map(measures.get, ("records", "tn", "fp", "fn", "tp", "rmse", "mae"))
@@ -171,13 +180,15 @@ def course_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def course_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: Settings = presets.COURSE_FAILURE_FOREST,
+    regressor: Settings = presets.COURSE_BOOSTING,
+) -> DataFrame:
     """The twenty features that matter most for predicting failure and the final grade."""
     graded = graded_records(read_table(spark, data_dir, "course_records"))
-    wanted = {
-        "classifier": (FAIL, presets.COURSE_FAILURE_FOREST),
-        "regressor": (FINAL_GRADE, presets.COURSE_BOOSTING),
-    }
+    wanted = {"classifier": (FAIL, classifier), "regressor": (FINAL_GRADE, regressor)}
     bundle = ModelBundle.fit(graded, COURSE_FEATURES, RECORD_KEY, wanted)
     return bundle.top_features(spark, TOP_FEATURES)
 
@@ -227,11 +238,15 @@ def retrain_per_institution(
 
 
 def train_course_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: presets.Candidates = presets.COURSE_CANDIDATES,
 ) -> DataFrame:
     """The whole course job; returns every graded pupil as screened by the winning models."""
     records = read_table(spark, data_dir, "course_records")
-    run = course_training.train_course(records, output_dir or scratch_folder(spark, "course-models"))
+    output_dir = output_dir or scratch_folder(spark, "course-models")
+    run = course_training.train_course(records, output_dir, candidates=candidates)
     return run.table("predictions").select(
         "record_id",
         "g3",
@@ -244,29 +259,30 @@ def train_course_models(
 
 
 def train_gpa_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: str = "quick"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: presets.SearchPreset = presets.QUICK,
 ) -> DataFrame:
     """The whole GPA job; returns the training cohort as screened by the winning models.
 
-    ``preset`` names the search: 'quick', 'fast' or 'full'.
+    Pass ``presets.FAST`` or ``presets.FULL`` for a wider search.
     """
-    run = gpa_training.train_gpa(
-        read_table(spark, data_dir, "graduates"),
-        output_dir or scratch_folder(spark, "gpa-models"),
-        presets.SEARCH_PRESETS[preset],
-    )
+    graduates = read_table(spark, data_dir, "graduates")
+    output_dir = output_dir or scratch_folder(spark, "gpa-models")
+    run = gpa_training.train_gpa(graduates, output_dir, preset)
     return run.table("screening").select("record_id", *_SCREENING, "risk_level")
 
 
 def train_gpa_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, preset: str = "quick"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: presets.SearchPreset = presets.QUICK,
 ) -> DataFrame:
     """The whole GPA job from raw workbooks; returns their students, each with its sheet and row."""
-    run = train_from_workbooks(
-        read_source_files(spark, data_dir, "workbook"),
-        output_dir or scratch_folder(spark, "workbook-training"),
-        presets.SEARCH_PRESETS[preset],
-    )
+    files = read_source_files(spark, data_dir, "workbook")
+    run = train_from_workbooks(files, output_dir or scratch_folder(spark, "workbooks"), preset)
     return run.table("screening").select(
         "file_id", "sheet_no", "row_no", *_SCREENING, "risk_level", "intervention_priority"
     )

@@ -43,10 +43,9 @@ def stream_interventions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One current intervention per flagged student, kept while advisers' decisions stream in."""
-    store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"))
-    decisions = _stream(spark, data_dir, "adviser_decisions")
     watchlist = read_table(spark, data_dir, "live_cases")
-    wait_for(*cases.maintain_interventions(decisions, watchlist, store))
+    store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"), watchlist)
+    wait_for(*cases.maintain_interventions(_stream(spark, data_dir, "adviser_decisions"), store))
     return store.interventions.read().select(
         "student_id",
         "warning_level",
@@ -62,9 +61,9 @@ def stream_followup_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Log follow-ups as they stream in, and return an alert for each one that shows a decline."""
-    store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"))
     watchlist = read_table(spark, data_dir, "live_cases")
-    wait_for(cases.maintain_followup_log(_stream(spark, data_dir, "followups"), watchlist, store))
+    store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"), watchlist)
+    wait_for(cases.maintain_followup_log(_stream(spark, data_dir, "followups"), store))
     declines = store.followups.read().where(F.col("progress_status") == "DECLINING")
     return declines.select(
         "followup_id",

@@ -63,7 +63,10 @@ GPA_FEATURES = REGISTRY_FEATURES.only(REQUIRED_UPLOAD_FIELDS)
 
 UPLOAD_TEXT_COLUMNS = ("student_id", "student_name", *REGISTRY_FIELDS, "remark")
 
+# What tells records apart in a table, and in the output of a file ingest.
 RECORD_KEY = ("record_id",)
+FILE_RECORD_KEY = ("file_id", "record_no")
+
 PROBABILITY = "low_performance_probability"
 PREDICTED_CGPA = "predicted_final_cgpa"
 

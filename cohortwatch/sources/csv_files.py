@@ -16,7 +16,7 @@ from cohortwatch.functions.text import null_if_missing
 
 MAX_COLUMNS = 2_000
 
-_QUOTED = '"(?:[^"]++|"")*+"'
+_IN_QUOTES = '(?:[^"]++|"")*+'
 
 
 def split_files(files: DataFrame, delimiter: str = ",", latin1_fallback: bool = False) -> DataFrame:
@@ -34,7 +34,7 @@ def split_files(files: DataFrame, delimiter: str = ",", latin1_fallback: bool =
     # Every match starts where the one before it ended, so matching stops at an unclosed quote.
     # Only the end of the text gives an empty match, which thus shows that it was reached.
     separator = re.escape(delimiter)
-    field = f'(?:{_QUOTED}|(?!"))[^{separator}\\r\\n]*+'
+    field = f'(?:"{_IN_QUOTES}"|(?!"))[^{separator}\\r\\n]*+'
     record = f"\\G[\\r\\n]*+({field}(?:{separator}{field})*+)(?:[\\r\\n]|\\z)"
     lines = F.regexp_extract_all(text, F.lit(record))
     table = F.transform(F.array_remove("lines", ""), lambda line: _cells(line, field, delimiter))
@@ -63,18 +63,20 @@ def split_files(files: DataFrame, delimiter: str = ",", latin1_fallback: bool =
 
 
 def _cells(line: Column, field: str, delimiter: str) -> Column:
-    def unquote(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), unescaped).otherwise(cell)
-
     separator = re.escape(delimiter)
     fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({field}){separator}"))
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(
         F.split(line, separator)
     )
 
 
+def _unquote(cell: Column) -> Column:
+    """What is inside the quotes, followed by any stray text after them."""
+    inside, after = (F.regexp_extract(cell, f'"({_IN_QUOTES})"((?s).*)', part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+
+
 def unreadable_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The split files that have a problem: file_id, file_path, ``reason`` and ``keep``."""
     return files.where(F.col("problem").isNotNull()).select(
@@ -115,9 +117,8 @@ def named_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 
 def extra_column_names(files: DataFrame, known: Sequence[str]) -> list[str]:
-    """The sorted headings of the readable files that are not among the ``known`` ones."""
-    readable = files.where(F.col("problem").isNull())
-    names = readable.select(F.explode(F.array_except("header", F.lit(list(known))))).distinct()
+    """The sorted headings in the files' headers that are not among the ``known`` ones."""
+    names = files.select(F.explode(F.array_except("header", F.lit(list(known))))).distinct()
     return sorted(row[0] for row in collect_at_most(names, MAX_COLUMNS, "different headings"))
 
 

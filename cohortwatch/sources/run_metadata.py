@@ -51,14 +51,14 @@ def _field(document: Column | str, path: str, data_type: str) -> Column:
 def _parsed(runs: DataFrame) -> DataFrame:
     """Add ``document``: results_json as a variant if it is one complete JSON object, else null.
 
-    The parser stops after the first value, so the text is wrapped to expose trailing content.
+    The parser stops after the first value, so the text is put in a list to expose what trails it.
     The generator keeps filters on the result from parsing it a second time.
     """
     text = F.col("results_json")
-    wrapped = F.try_parse_json(F.concat(F.lit('{"run":'), text, F.lit(',"end":true}')))
-    parsed = runs.withColumn("wrapped", F.explode(F.array(wrapped)))
-    is_object = text.rlike(r"\A\s*\{") & _field("wrapped", "end", "boolean")
-    return parsed.withColumn("document", F.when(is_object, _field("wrapped", "run", "variant")))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).cast("array<variant>")
+    parsed = runs.withColumn("values", F.explode(F.array(listed)))
+    is_one_object = text.rlike(r"\A\s*\{") & (F.size("values") == 2)
+    return parsed.withColumn("document", F.when(is_one_object, F.get("values", 0)))
 
 
 def unreadable_runs(runs: DataFrame) -> DataFrame:

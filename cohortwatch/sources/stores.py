@@ -90,6 +90,11 @@ class KeyedTable(_StoredTable):
         """Save a batch that holds each key once. An empty batch changes nothing."""
         self._add_batch(rows)
         if len(self._parts()) > self._max_parts:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the parts into one snapshot, so that reading is a plain scan again."""
+        if len(self._parts()) > 1:
             self.replace(self.read())
 
     def overrule(self, rows: DataFrame) -> None:

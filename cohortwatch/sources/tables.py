@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.text import column_named
 from cohortwatch.operators.windows import row_number, with_windows
 
 
@@ -16,6 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table from elsewhere. NaN becomes null, as Spark ranks it above every number."""
+    rows = spark.read.parquet(path)
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: F.nanvl(column_named(name), F.lit(None)) for name in floating})
+
+
 def read_assessments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``assessment_id`` and the given columns, with each assessment once.
 

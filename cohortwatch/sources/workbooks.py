@@ -4,10 +4,11 @@ Spark has no XLSX source and a workbook can't be split, so the work is spread ov
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortwatch.operators.joins import lookup
 from cohortwatch.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -42,14 +43,11 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
     """Gather each row's cells into a text array ``cells``, with nulls in the gaps.
 
     A sheet may begin below the top; its first filled row, the headings, gets ``row_no`` 1.
-    The file format bounds both the cells in a row and the rows in a sheet.
     """
     shown = F.regexp_replace(F.col("number_value").cast("string"), r"\.0$", "")
     entry = F.struct("col_no", F.coalesce("text_value", shown).alias("text"))
-    rows = (
-        cells.repartition(*SHEET_KEY)
-        .groupBy(*SHEET_KEY, "sheet_name", "row_no")
-        .agg(F.collect_list(entry).alias("entries"), F.max("col_no").alias("width"))
+    rows = cells.groupBy(*SHEET_KEY, "sheet_name", "row_no").agg(
+        F.collect_list(entry).alias("entries"), F.max("col_no").alias("width")
     )
     texts = F.transform(
         F.sequence(F.lit(1), "width"),
@@ -57,7 +55,8 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
             "entries.text", (F.array_position("entries.col_no", col_no) - 1).cast("int")
         ),
     )
-    top = F.min("row_no").over(Window.partitionBy(*SHEET_KEY))
-    return rows.select(
-        *SHEET_KEY, (F.col("row_no") - top + 1).alias("row_no"), "sheet_name", texts.alias("cells")
+    tops = cells.groupBy(*SHEET_KEY).agg(F.min("row_no").alias("top"))
+    row_no = F.col("row_no") - F.col("top") + 1
+    return lookup(rows, tops, SHEET_KEY, identity=[*SHEET_KEY, "row_no"]).select(
+        *SHEET_KEY, row_no.alias("row_no"), "sheet_name", texts.alias("cells")
     )

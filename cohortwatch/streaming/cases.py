@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortwatch.execution import cached
 from cohortwatch.jobs.case_management import CaseStore
 from cohortwatch.operators import cases
 from cohortwatch.streaming.runtime import start
@@ -26,7 +27,7 @@ def maintain_watchlist(
 
 
 def maintain_interventions(
-    decisions: DataFrame, watchlist: DataFrame, store: CaseStore, every: str | None = None
+    decisions: DataFrame, store: CaseStore, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep each flagged student's last decision, with the number of ``decisions`` so far.
 
@@ -39,28 +40,21 @@ def maintain_interventions(
         .agg(latest.alias("latest"), F.count("*").alias("decisions"))
         .select("student_id", "latest.*", "decisions")
     )
-    current = start(
-        per_student,
-        lambda batch: store.interventions.upsert(cases.intervention_records(batch, watchlist)),
-        f"{store.root}/progress/interventions",
-        every,
-    )
-    unmatched = start(
-        decisions,
-        lambda batch: store.set_aside_unmatched(batch, watchlist),
-        f"{store.root}/progress/unmatched_decisions",
-        every,
-    )
-    return [current, unmatched]
+
+    def save_current(batch: DataFrame) -> None:
+        # A join may skip an input, but state is committed only for partitions that are computed.
+        with cached(batch.repartition("student_id")) as changed:
+            if changed.count():
+                store.save_current_decisions(changed)
+
+    return [
+        start(per_student, save_current, f"{store.root}/progress/interventions", every),
+        start(decisions, store.set_aside_unmatched, f"{store.root}/progress/unmatched", every),
+    ]
 
 
 def maintain_followup_log(
-    followups: DataFrame, watchlist: DataFrame, store: CaseStore, every: str | None = None
+    followups: DataFrame, store: CaseStore, every: str | None = None
 ) -> StreamingQuery:
     """Judge each progress check as it arrives and append it to the log."""
-    return start(
-        followups,
-        lambda batch: store.log_followups(batch, watchlist),
-        f"{store.root}/progress/followups",
-        every,
-    )
+    return start(followups, store.log_followups, f"{store.root}/progress/followups", every)

@@ -10,8 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.execution import cached
-
 MAX_BYTES_PER_BATCH = 8 << 30
 
 _STATE_SETTINGS = {
@@ -43,15 +41,9 @@ def start(
     After a stop the last batch is delivered again, so saving it twice must be harmless. The
     stream ends when it has caught up, unless ``every`` names an interval such as '1 minute'.
     """
-
-    def save_batch(batch: DataFrame, _: int) -> None:
-        # Every partition must be computed, and only once, for its state to be committed.
-        with cached(batch):
-            if batch.count():
-                save(batch)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").foreachBatch(save_batch).trigger(**trigger)
+    writer = updates.writeStream.outputMode("update").trigger(**trigger)
+    writer = writer.foreachBatch(lambda batch, _: save(batch))
     with _state_on_disk(updates.sparkSession):
         return writer.option("checkpointLocation", progress_dir).start()
 
