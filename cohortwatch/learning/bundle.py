@@ -18,7 +18,7 @@ from cohortwatch.learning.families import (
     Settings,
     Target,
 )
-from cohortwatch.learning.fitting import FittedModel, training_set
+from cohortwatch.learning.fitting import FittedModel, score_with, training_set
 from cohortwatch.operators.reshaping import literal_table
 from cohortwatch.schemas import Features
 from cohortwatch.sources.storage import read_text, require_artifacts, write_text
@@ -45,16 +45,15 @@ class ModelBundle:
     ) -> "ModelBundle":
         """Learn the encoding from labelled rows, and fit the named models to them side by side."""
         targets = list(dict.fromkeys(target for target, _ in wanted.values()))
-        with training_set(rows, features, key, targets) as data:
+        fits = sum(settings.parts for _, settings in wanted.values())
+        with training_set(rows, features, key, targets, fits) as data:
             models = map_concurrently(rows.sparkSession, lambda x: data.fit(*x), wanted.values())
         return cls(data.encoder, dict(zip(wanted, models, strict=True)))
 
     def score(self, rows: DataFrame, **outputs: str) -> DataFrame:
         """Add each named model's score under the given column name; also works on a stream."""
-        scored = self.encoder.encode(rows)
-        for name, output in outputs.items():
-            scored = self.models[name].score(scored, output)
-        return scored.drop(VECTOR)
+        models = {output: self.models[name] for name, output in outputs.items()}
+        return score_with(self.encoder.encode(rows), models).drop(VECTOR)
 
     def top_features(self, spark: SparkSession, count: int) -> DataFrame:
         """Each model's most important encoded features; equal ones are ordered by name."""

@@ -47,6 +47,7 @@ class Logistic:
     """Minimises half the squared coefficient norm plus ``c`` times the summed log loss."""
 
     family: ClassVar[str] = "logistic"
+    parts: ClassVar[int] = 1
 
     c: float = 1.0
     balanced: bool = True
@@ -79,6 +80,10 @@ class Forest:
     balanced: bool = False
     seed: int = SEED
 
+    @property
+    def parts(self) -> int:
+        return math.ceil(self.trees / TREES_PER_BLOCK)
+
     def bounded(self, rows: int) -> "Forest":
         """These settings, with leaves large enough that no tree has over ``MAX_LEAVES``."""
         return replace(self, min_leaf=max(self.min_leaf, math.ceil(rows / MAX_LEAVES)))
@@ -106,6 +111,7 @@ class Boosting:
     """Gradient-boosted trees under log loss or squared error; ``trees`` counts the stages."""
 
     family: ClassVar[str] = "boosting"
+    parts: ClassVar[int] = 1
 
     trees: int
     learning_rate: float = 0.1

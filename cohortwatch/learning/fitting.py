@@ -3,14 +3,14 @@
 import math
 import threading
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import UntrainableDataError
@@ -28,11 +28,12 @@ from cohortwatch.operators.sampling import balanced_weight
 from cohortwatch.schemas import Features, require_columns
 
 # Fitting makes hundreds of short passes, so its tasks should be neither tiny nor huge.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 25_000, 2_000_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 8_000, 2_000_000
 
 # Searches and forests start fits from many threads. Each running fit caches its own binned copy
 # of the rows, so only this many run at a time.
-_RUNNING_FITS = threading.BoundedSemaphore(8)
+MAX_RUNNING_FITS = 8
+_RUNNING_FITS = threading.BoundedSemaphore(MAX_RUNNING_FITS)
 
 
 class ConvergenceWarning(UserWarning):
@@ -47,27 +48,12 @@ class FittedModel:
     settings: Settings
     parts: tuple[Model, ...]
 
-    def score(self, encoded: DataFrame, output: str) -> DataFrame:
-        """Add the column ``output``: the predicted number, or the probability of class 1."""
-        names = [f"_part_{index}" for index in range(len(self.parts))]
-        for name, part in zip(names, self.parts, strict=True):
-            outputs = {part.predictionCol: name}
-            if self.target.is_class:
-                outputs = {part.predictionCol: "", part.rawPredictionCol: ""}
-                outputs[part.probabilityCol] = name
-            encoded = part.transform(encoded, outputs)
-
-        values = [vector_to_array(n)[1] if self.target.is_class else F.col(n) for n in names]
-        weights = self._part_weights()
-        total = sum(value * weight for value, weight in zip(values, weights, strict=True))
-        return encoded.withColumn(output, total / sum(weights)).drop(*names)
-
     def importances(self) -> np.ndarray:
         """Per slot: its share of the impurity reduction, or its absolute linear coefficient."""
         if isinstance(self.settings, Logistic):
             return np.abs(self.parts[0].coefficients.toArray())
         shares = [part.featureImportances.toArray() for part in self.parts]
-        return np.average(shares, axis=0, weights=self._part_weights())
+        return np.average(shares, axis=0, weights=self.part_weights)
 
     def first_trees(self, trees: int) -> "FittedModel":
         """The model that the same fit would have given had it stopped after ``trees`` trees."""
@@ -75,17 +61,42 @@ class FittedModel:
         if not is_start_of(settings, self.settings):
             raise ValueError(f"{settings} is not the start of {self.settings}")
         if isinstance(settings, Forest):
-            parts = self.parts[: math.ceil(trees / TREES_PER_BLOCK)]
-        else:
-            parts = (_first_stages(self.parts[0], trees),)
-        return FittedModel(self.target, settings, parts)
+            return FittedModel(self.target, settings, self.parts[: settings.parts])
+        return FittedModel(self.target, settings, (_first_stages(self.parts[0], trees),))
 
-    def _part_weights(self) -> list[int]:
+    @property
+    def part_weights(self) -> list[int]:
+        """How much each part counts in the average."""
         if isinstance(self.settings, Forest):
             return [part.getNumTrees for part in self.parts]
         return [1]
 
 
+def score_with(encoded: DataFrame, models: Mapping[str, FittedModel]) -> DataFrame:
+    """Add a column for each named model: its predicted number, or its probability of class 1.
+
+    A part that several of the models share is applied once.
+    """
+    scored, part_scores, totals = encoded, {}, {}
+    for output, model in models.items():
+        for part in model.parts:
+            if part not in part_scores:
+                name = f"_part_{len(part_scores)}"
+                scored, part_scores[part] = _apply(part, scored, name, model.target)
+        weights = dict(zip(model.parts, model.part_weights, strict=True))
+        weighted = sum(part_scores[part] * weight for part, weight in weights.items())
+        totals[output] = weighted / sum(weights.values())
+    return scored.withColumns(totals).drop(*scored.columns[len(encoded.columns) :])
+
+
+def _apply(part: Model, rows: DataFrame, name: str, target: Target) -> tuple[DataFrame, Column]:
+    """The rows with an MLlib model's one needed output as ``name``, and the score in it."""
+    if not target.is_class:
+        return part.transform(rows, {part.predictionCol: name}), F.col(name)
+    outputs = {part.probabilityCol: name, part.predictionCol: "", part.rawPredictionCol: ""}
+    return part.transform(rows, outputs), vector_to_array(name)[1]
+
+
 def is_start_of(smaller: Settings, larger: Settings) -> bool:
     """Whether fitting ``larger`` yields the model for ``smaller`` along the way."""
     if smaller == larger:
@@ -136,12 +147,17 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, features: Features, key: Sequence[str], targets: Sequence[Target]
+    rows: DataFrame,
+    features: Features,
+    key: Sequence[str],
+    targets: Sequence[Target],
+    running_fits: int = MAX_RUNNING_FITS,
 ) -> Iterator[TrainingSet]:
     """Learn the encoding from labelled rows and keep them encoded for the length of a block.
 
     The rows are spread and ordered by their unique ``key``. Bootstrap samples follow that order,
     so a model depends neither on how the rows are stored nor on whether a task was rerun.
+    ``running_fits`` says how many fits are going to share the cores.
     """
     labels = [target.column for target in targets]
     classes = [target for target in targets if target.is_class]
@@ -154,7 +170,7 @@ def training_set(
         require_both_classes(target, [size - count, count])
 
     encoder = FeatureEncoder.fit(rows, features)
-    tasks = _fitting_tasks(rows.sparkSession, size)
+    tasks = _fitting_tasks(rows.sparkSession, size, running_fits)
     arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     # Without the checkpoint, each of the many short tasks would carry the whole encoding plan.
     with cached(checkpointed(encoder.encode(arranged).select(VECTOR, *labels))) as encoded:
@@ -168,7 +184,8 @@ def require_both_classes(target: Target, class_sizes: Sequence[int]) -> None:
         raise UntrainableDataError(f"no row to be fitted has {target.column} = {absent}")
 
 
-def _fitting_tasks(spark: SparkSession, rows: int) -> int:
-    """One task per core, as far as that keeps their sizes within bounds."""
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    return min(tasks, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+def _fitting_tasks(spark: SparkSession, rows: int, running_fits: int) -> int:
+    """Tasks per pass that keep all cores busy, as far as their sizes stay within bounds."""
+    # A fit spends about half its time between passes, so two of them can share a core.
+    share = spark.sparkContext.defaultParallelism / max(min(running_fits, MAX_RUNNING_FITS) / 2, 1)
+    return math.ceil(min(max(share, rows / _MOST_ROWS_PER_TASK), rows / _FEWEST_ROWS_PER_TASK))

@@ -78,11 +78,11 @@ def _membership(watchlist: DataFrame) -> DataFrame:
 
 def verify_saved(flagged: DataFrame, watchlist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: different flagged students ``expected``, and those ``verified`` as stored."""
-    students = flagged.select(*by, "student_id").distinct()
+    students, stored = flagged.select(*by, "student_id").distinct(), _membership(watchlist)
     if by:
-        checked = lookup(students, _membership(watchlist), ["student_id"], students.columns)
+        checked = lookup(students, stored, ["student_id"], students.columns, keys_like=flagged)
     else:
-        checked = students.join(_membership(watchlist), "student_id", "left")
+        checked = students.join(stored, "student_id", "left")
     expected, verified = F.count("*"), F.count("on_watchlist")
     return checked.groupBy(*by).agg(
         expected.alias("expected"),
@@ -173,7 +173,14 @@ def intervention_records(current_decisions: DataFrame, watchlist: DataFrame) ->
 def decisions_without_case(decisions: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The decisions, each once, on students who have no flagged case."""
     flagged = flagged_cases(watchlist).select("student_id")
-    return lookup(decisions.distinct(), flagged, ["student_id"], ["decision_id"], how="left_anti")
+    return lookup(
+        decisions.distinct(),
+        flagged,
+        on=["student_id"],
+        identity=["decision_id"],
+        how="left_anti",
+        keys_like=decisions,
+    )
 
 
 def _or_default_baseline(*gpas: Column) -> Column:

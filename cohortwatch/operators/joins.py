@@ -20,16 +20,21 @@ PAIRS_PER_TASK = 4_000_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], identity: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    identity: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that holds each key once.
 
     ``identity`` names columns that tell the rows apart; a hot key's rows are dealt out by them.
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The keys of ``rows`` are read once
-    now, to find the hot ones.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The keys are read once now to find
+    the hot ones: from ``rows``, or from ``keys_like`` if that has them at less cost.
     """
     key_hash = F.xxhash64(*on)
-    hits = Counter(row.value for row in probe(rows, key_hash, F.struct(*identity)).collect())
+    hits = Counter(probe(rows if keys_like is None else keys_like, key_hash, F.struct(*identity)))
     shares = _shares(key_hash, {key: math.ceil(n / PROBES_PER_TASK) for key, n in hits.items()})
     dealt = rows.withColumn("_share", _own_share(identity, shares))
     copied = table.withColumn("_share", _every_share(shares))

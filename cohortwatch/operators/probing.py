@@ -3,22 +3,33 @@
 No result depends on which rows the probe meets.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.session import shuffle_partitions
 
 PROBES_PER_TASK = 8
-_MAX_PROBES = 1 << 15
+MAX_PROBES = 1 << 15
+
+# Fewer rows than this are not worth dividing, so a table this small gets no probe at all.
+MIN_ROWS_PER_PROBE = 5_000
 
 
-def probe(rows: DataFrame, value: Column, identity: Column) -> DataFrame:
-    """``value`` from evenly drawn rows, a few for each shuffle task and never over 32,768.
+def probe(rows: DataFrame, value: Column, identity: Column) -> list:
+    """``value`` from evenly drawn rows: a few for each shuffle task, fewer for a small table.
 
     Rows are hashed by ``identity`` into slots and each slot keeps one of them. That takes a
-    single pass, needs no row count and draws the same rows on every run.
+    single pass, needs no row count beforehand and draws the same rows on every run. Values come
+    back as they would from JSON, so a struct is a dict.
     """
-    slots = min(PROBES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
-    drawn = rows.select(value.alias("value"), F.xxhash64(identity).alias("draw"))
-    kept = drawn.groupBy(F.pmod("draw", F.lit(slots))).agg(F.min_by("value", "draw").alias("value"))
-    return kept.select("value")
+    slots = min(PROBES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PROBES)
+    kept = (
+        rows.select(value.alias("value"), F.xxhash64(identity).alias("draw"))
+        .groupBy(F.pmod("draw", F.lit(slots)).alias("slot"))
+        .agg(F.to_json(F.array(F.min_by("value", "draw"))).alias("text"), F.count("*").alias("met"))
+        .collect()
+    )
+    wanted = sum(slot.met for slot in kept) // MIN_ROWS_PER_PROBE
+    return [json.loads(slot.text)[0] for slot in sorted(kept)[:wanted]]

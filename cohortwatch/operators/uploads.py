@@ -42,8 +42,15 @@ def preview(rows: DataFrame, length: int = PREVIEW_ROWS) -> DataFrame:
 
 def invalid_cells(rows: DataFrame) -> DataFrame:
     """One row per GPA cell that is no number or lies outside the scale."""
-    cells = rows.unpivot(["row_id", "upload_id"], list(GPA_COLUMNS), "column_name", "raw_value")
-    parsed = cells.withColumn("parsed_value", parse_decimal(F.col("raw_value")))
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("raw_value"),
+            parse_decimal(F.col(name)).alias("parsed_value"),
+        )
+        for name in GPA_COLUMNS
+    ]
+    parsed = rows.select("row_id", "upload_id", F.inline(F.array(*cells)))
     judged = parsed.withColumn("problem", cell_problem(F.col("raw_value"), F.col("parsed_value")))
     return judged.where(F.col("problem").isNotNull())
 
@@ -152,7 +159,7 @@ def assign_identities(
         lacks["student_name"].alias("_lacks_name"),
     )
     numbered = with_windows(rows, ["upload_id"], ["row_id"], row_no=row_number())
-    listed = lookup(numbered, headers, ["upload_id"], identity=["row_id"], how="inner")
+    listed = lookup(numbered, headers, ["upload_id"], ["row_id"], how="inner", keys_like=rows)
     generated = F.when(F.col("id_is_generated"), running_id(prefix, F.col("row_no")))
     unnamed = F.when(F.col("_lacks_name"), UNKNOWN_NAME)
     return listed.withColumns(

@@ -1,12 +1,13 @@
 """Window functions for groups of any size, up to the whole table.
 
-A plain window sends each group to one task. Here the rows are cut into slices of similar size
-along (group, order), the window runs inside each slice, and a group that spans several slices
-is stitched together from per-slice summaries. Each cut divides one group at most, so there are
-no more than two such summaries per cut, whatever the size of the data. They are the only thing
-broadcast, and the rows themselves are shuffled once.
+A plain window sends each group to one task. Here the rows are cut along (group, order), at the
+keys of evenly drawn rows, and the window runs inside each slice. A group that spans several
+slices is stitched together from per-slice summaries. Each cut divides one group at most, so
+there are no more than two such summaries per cut and 65,536 in all, whatever the size of the
+data. They are the only thing broadcast, and the rows themselves are shuffled once.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cohortwatch.operators.probing import probe
+from cohortwatch.operators.reshaping import literal_table
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -111,53 +113,45 @@ def with_windows(
         F.xxhash64(group).alias("group"),
         *(term.alias(f"term_{index}") for index, term in enumerate(terms)),
     )
-    cuts, cut_count = _place_cuts(rows, sort_key)
-    sliced = rows.withColumn("_sort_key", sort_key).withColumn(
-        "_slice", _cuts_up_to(F.col("_sort_key"), cuts, cut_count)
-    )
+    cuts = probe(rows, sort_key, identity=sort_key)
+    sliced = _slice(rows.withColumn("_sort_key", sort_key), cuts)
+    if cuts:
+        same_part = (F.col("_slice") == F.col("_carry_slice")) & (group == F.col("_carry_group"))
+        sliced = sliced.join(F.broadcast(_carries(sliced, group, functions)), same_part, "left")
 
-    same_part = (F.col("_slice") == F.col("_carry_slice")) & (group == F.col("_carry_group"))
-    carries = _carries(sliced, group, cuts, functions)
     within = Window.partitionBy("_slice", *by).orderBy(*terms)
     results = {
-        name: function.finish(F.col("_carry")[name], within) for name, function in functions.items()
+        name: function.finish(F.col("_carry")[name] if cuts else F.lit(None), within)
+        for name, function in functions.items()
     }
-    return (
-        sliced.join(F.broadcast(carries), same_part, "left")
-        .withColumns(results)
-        .drop("_sort_key", "_slice", *carries.columns)
-    )
+    return sliced.withColumns(results).drop(*sliced.columns[len(rows.columns) :])
 
 
-def _place_cuts(rows: DataFrame, sort_key: Column) -> tuple[Column, int]:
-    """Sort keys of evenly drawn rows as a constant sorted array, and their number."""
-    drawn = probe(rows, sort_key, identity=sort_key)
-    texts = [row[0] for row in drawn.select(F.to_json("value")).collect()]
-    keys = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(drawn.schema["value"].dataType))
-    return F.sort_array(keys), len(texts)
+def _slice(keyed: DataFrame, cut_keys: list[dict]) -> DataFrame:
+    """Add the number of a row's ``_slice``, and whether its group ``_touches_cut`` there."""
+    key, passed = F.col("_sort_key"), F.col("_slice")
+    # The cuts are a subquery on fixed data; a literal would be spelled out all over the plan.
+    listed = literal_table(keyed.sparkSession, [(json.dumps(cut_keys),)], "keys string")
+    parsed = F.from_json("keys", ArrayType(keyed.schema["_sort_key"].dataType))
+    cuts = listed.select(F.sort_array(parsed)).scalar()
 
+    # A binary search with one projection per step, which unlike a lambda gets generated code.
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(cut_keys).bit_length())):
+        reached = (F.get(cuts, passed + (2**power - 1)) <= key).eqNullSafe(True)
+        sliced = sliced.withColumn("_slice", passed + reached.cast("int") * 2**power)
 
-def _cuts_up_to(key: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before the key, by binary search."""
-    strides = [1 << power for power in reversed(range(cut_count.bit_length() or 1))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: (
-            F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-        ),
-    )
+    # The generator keeps the optimiser from expanding all those steps into a later filter.
+    sliced = sliced.withColumn("_slice", F.explode(F.array(passed)))
+    neighbours = (F.get(cuts, index)["group"] for index in (passed - 1, passed))
+    return sliced.withColumn("_touches_cut", key["group"].isin(*neighbours))
 
 
-def _carries(
-    sliced: DataFrame, group: Column, cuts: Column, functions: dict[str, WindowFunction]
-) -> DataFrame:
+def _carries(sliced: DataFrame, group: Column, functions: dict[str, WindowFunction]) -> DataFrame:
     """What each slice of a group that touches a cut must know of the group's other slices."""
-    own_group, slice_no = F.xxhash64(group), F.col("_slice")
-    touches_cut = own_group.isin(F.get(cuts, slice_no - 1)["group"], F.get(cuts, slice_no)["group"])
     summaries = (
-        sliced.where(touches_cut)
-        .groupBy(group.alias("_carry_group"), slice_no.alias("_carry_slice"))
+        sliced.where("_touches_cut")
+        .groupBy(group.alias("_carry_group"), F.col("_slice").alias("_carry_slice"))
         .agg(*(function.summary.alias(name) for name, function in functions.items()))
     )
     slices = Window.partitionBy("_carry_group").orderBy("_carry_slice")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwatch.execution import cached
 from cohortwatch.jobs.case_management import CaseStore
 from cohortwatch.operators import cases
+from cohortwatch.streaming.deduplication import first_deliveries
 from cohortwatch.streaming.runtime import start
 
 
@@ -35,7 +36,7 @@ def maintain_interventions(
     """
     latest = F.max_by(F.struct(*cases.DECISION_FIELDS, "decision_id"), "decision_id")
     per_student = (
-        decisions.dropDuplicates(["decision_id"])
+        first_deliveries(decisions, ["decision_id"])
         .groupBy("student_id")
         .agg(latest.alias("latest"), F.count("*").alias("decisions"))
         .select("student_id", "latest.*", "decisions")

@@ -1,0 +1,21 @@
+"""Dropping repeated rows from a stream, however many copies there are of one."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, the first time it arrives. Rows that are equal in ``key`` must be copies.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. So copies are
+    first merged where they are read, within each Arrow batch.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))

@@ -13,6 +13,7 @@ from cohortwatch.operators.reshaping import union_all
 from cohortwatch.operators.uploads import cell_findings, content_columns
 from cohortwatch.schemas import PROBABILITY
 from cohortwatch.sources.stores import KeyedTable
+from cohortwatch.streaming.deduplication import first_deliveries
 from cohortwatch.streaming.runtime import start
 
 _DAILY_RISK = """
@@ -34,9 +35,9 @@ class DailyRiskMonitor:
     def follow(self, assessments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count a stream of assessments; one that is delivered again counts once."""
         level = probability_level(F.col(PROBABILITY))
+        needed = assessments.select("assessment_id", "assessed_at", PROBABILITY)
         daily = (
-            assessments.select("assessment_id", "assessed_at", PROBABILITY)
-            .dropDuplicates(["assessment_id"])
+            first_deliveries(needed, ["assessment_id"])
             .groupBy(F.to_date("assessed_at").alias("assessed_on"))
             .agg(*level_counts(level), F.count_if(level.isNull()).alias("unscored"))
         )
@@ -58,7 +59,8 @@ class UploadQualityMonitor:
         }
         arrivals = rows.withColumns({"row_count": F.lit(1), **findings})
         digest = F.unhex(F.sha2(F.to_json(F.struct(*content_columns(rows))), 256))
-        first_sightings = rows.select("upload_id", digest.alias("digest")).dropDuplicates()
+        digests = rows.select("upload_id", digest.alias("digest"))
+        first_sightings = first_deliveries(digests, digests.columns)
 
         # A stream can't count distinct values, so first sightings are summed beside the rows.
         events = union_all([arrivals, first_sightings])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohortwatch.jobs.gpa_training import refresh_gpa_models
+from cohortwatch.operators import probing
 from cohortwatch.session import build_session
 from cohortwatch.sources.tables import read_table
 from tests.support import TABLES, connect
@@ -109,6 +110,12 @@ def models_dir(spark, larger_dir, tmp_path_factory) -> str:
     return location
 
 
+@pytest.fixture
+def as_if_large(monkeypatch) -> None:
+    """Makes even a few rows be sliced and salted the way billions are."""
+    monkeypatch.setattr(probing, "MIN_ROWS_PER_PROBE", 1)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

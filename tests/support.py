@@ -120,11 +120,11 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces when nothing counts as small."""
-    as_if_large = {
+    unaided = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with configured(rows.sparkSession, as_if_large):
+    with configured(rows.sparkSession, unaided):
         tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
     return tasks.value_counts(normalize=True).max()
 

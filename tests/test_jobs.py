@@ -41,7 +41,8 @@ def test_bulk_screening(spark, sample_dir, models_dir, output_dir):
 
     cells = load(sample_dir, "upload_rows").set_index("row_id").loc[rows.index, list(GPA_COLUMNS)]
     mean_gpa = cells.dropna().astype(float).mean(axis=1)
-    correlations = rows[[PREDICTED_CGPA, PROBABILITY]].assign(gpa=mean_gpa).dropna().rank().corr().gpa
+    complete = rows[[PREDICTED_CGPA, PROBABILITY]].assign(gpa=mean_gpa).dropna()
+    correlations = complete.rank().corr().gpa
     assert correlations[PREDICTED_CGPA] > 0.9 and correlations[PROBABILITY] < -0.7
 
     run = latest_run(spark, f"{output_dir}/screenings")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cohortwatch.operators.joins import lookup, match_many
 from tests.support import assert_same_rows, configured, largest_task_share, tuples
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture(scope="module")
 def rows(spark):

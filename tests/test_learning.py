@@ -19,7 +19,7 @@ from cohortwatch.learning.families import (
     Target,
     grid,
 )
-from cohortwatch.learning.fitting import ConvergenceWarning, TrainingSet, training_set
+from cohortwatch.learning.fitting import ConvergenceWarning, TrainingSet, score_with, training_set
 from cohortwatch.learning.grouped_logistic import fit_per_group
 from cohortwatch.learning.selection import Search, Trial
 from cohortwatch.operators.sampling import with_folds
@@ -50,7 +50,7 @@ def data(rows):
 
 
 def scores(model, data):
-    return model.score(data.encoded, "score").toPandas().score.to_numpy()
+    return score_with(data.encoded, {"score": model}).toPandas().score.to_numpy()
 
 
 @pytest.mark.parametrize("target", [CLASS, NUMBER])

@@ -49,7 +49,7 @@ def test_repeated_narrowing_finds_exact_64_bit_values(spark):
     assert found == {("value", rank): ordered[rank] for rank in ranks}
 
 
-def test_grouped_quantiles_equal_numpy(spark):
+def test_grouped_quantiles_equal_numpy(spark, as_if_large):
     rows = spark.range(5000).selectExpr(
         "IF(id % 3 = 0, -1, floor(sqrt(id))) AS name",
         "IF(id % 17 = 1, NULL, round(sin(id), 2)) AS value",

@@ -17,12 +17,15 @@ DEFINED_WITHOUT_ROWS = (
 )
 
 
-@pytest.mark.parametrize("tables", ["larger_dir", "skewed_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_equals_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, QUERIES[name], data_dir)
+def test_result_equals_sql(spark, larger_dir, name):
+    assert_matches_sql(QUERIES[name](spark, larger_dir), QUERIES[name], larger_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_result_and_plan_on_skewed_tables(spark, skewed_dir, as_if_large, name):
+    result = QUERIES[name](spark, skewed_dir)
+    assert_matches_sql(result, QUERIES[name], skewed_dir)
 
     plan = physical_plan(result)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):

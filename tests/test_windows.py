@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from cohortwatch.operators import windows
 from tests.support import assert_same_rows, largest_task_share, tuples
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
