@@ -54,6 +54,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, redistribute a scan that would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of ``rows``, provided that there are no more than ``limit``; never a part of them."""
     found = rows.limit(limit + 1).collect()

@@ -6,7 +6,7 @@ from itertools import product
 from typing import ClassVar
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from cohortwatch.operators.sampling import SEED
@@ -69,7 +69,12 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. ``max_features`` is 'sqrt', 'all' or a fraction such as '0.7'."""
+    """A random forest. ``max_features`` is 'sqrt', 'all' or a fraction such as '0.7'.
+
+    Both tasks use MLlib's regression forest. The variance of a 0/1 label is half its Gini
+    impurity and its mean is the share of class 1, so splits and scores are a classifier's. But
+    the trees are broadcast, whereas MLlib's classifier is deserialised anew by every task.
+    """
 
     family: ClassVar[str] = "forest"
 
@@ -89,13 +94,14 @@ class Forest:
         return replace(self, min_leaf=max(self.min_leaf, math.ceil(rows / MAX_LEAVES)))
 
     def estimators(self, target: Target, rows: int) -> list[Estimator]:
-        forest = RandomForestClassifier if target.is_class else RandomForestRegressor
         return [
-            forest(
+            RandomForestRegressor(
                 numTrees=min(TREES_PER_BLOCK, self.trees - first_tree),
                 maxDepth=self.max_depth or _DEEPEST_MLLIB_TREE,
                 minInstancesPerNode=self.bounded(rows).min_leaf,
                 featureSubsetStrategy=self.max_features,
+                # A smaller gain is floating-point noise in a node that is already pure.
+                minInfoGain=1e-12,
                 # MLlib seeds partition i with seed + i, so the blocks' seeds lie far apart.
                 seed=self.seed + first_tree * 100_003,
                 # Without this, every pass would send the growing trees to every task.

@@ -82,16 +82,22 @@ def score_with(encoded: DataFrame, models: Mapping[str, FittedModel]) -> DataFra
         for part in model.parts:
             if part not in part_scores:
                 name = f"_part_{len(part_scores)}"
-                scored, part_scores[part] = _apply(part, scored, name, model.target)
+                scored, part_scores[part] = _apply(part, scored, name)
         weights = dict(zip(model.parts, model.part_weights, strict=True))
         weighted = sum(part_scores[part] * weight for part, weight in weights.items())
-        totals[output] = weighted / sum(weights.values())
+        mean = weighted / sum(weights.values())
+        totals[output] = _as_probability(mean) if model.target.is_class else mean
     return scored.withColumns(totals).drop(*scored.columns[len(encoded.columns) :])
 
 
-def _apply(part: Model, rows: DataFrame, name: str, target: Target) -> tuple[DataFrame, Column]:
+def _as_probability(share: Column) -> Column:
+    """A weighted share can overshoot 0 or 1 in its last digit."""
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+
+def _apply(part: Model, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
     """The rows with an MLlib model's one needed output as ``name``, and the score in it."""
-    if not target.is_class:
+    if not part.hasParam("probabilityCol"):
         return part.transform(rows, {part.predictionCol: name}), F.col(name)
     outputs = {part.probabilityCol: name, part.predictionCol: "", part.rawPredictionCol: ""}
     return part.transform(rows, outputs), vector_to_array(name)[1]

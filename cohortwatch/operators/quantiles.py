@@ -8,7 +8,7 @@ from running totals over value counts, which stay distributed however many group
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,9 +17,11 @@ from cohortwatch.operators.windows import WindowFunction, group_sum, running_sum
 
 LISTABLE_VALUES = 50_000
 
-# The sketch marks this many equal steps in rank, and errs by at most half a step.
+# The sketch marks equal steps in rank and errs by at most half a step. A new bracket covers the
+# step with the wanted rank and one on either side, so it is at most four steps wide.
 _STEPS = 1_000
 _ACCURACY = 2 * _STEPS
+_WIDEST = 4
 
 
 @dataclass(frozen=True)
@@ -32,30 +34,45 @@ class _Bracket:
     listable: bool = False
 
     def measure(self) -> Column:
-        """Counts of the values up to and inside the bracket, and the latter or their sketch."""
+        """Exact counts around and inside the bracket, and the values inside or their sketch."""
         value = F.col(self.column)
-        up_to = F.lit(False) if self.low is None else value <= self.low
-        beyond = F.lit(False) if self.high is None else value >= self.high
-        inside = F.when(~up_to & ~beyond, value)
+        outside = (value <= self.low) | (value >= self.high)
+        inside = F.when(outside, None).otherwise(value)
         if self.listable:
             marks = F.sort_array(F.collect_list(inside))
         else:
             steps = F.lit(str([step / _STEPS for step in range(_STEPS + 1)]))
             marks = F.percentile_approx(inside, F.from_json(steps, "array<double>"), _ACCURACY)
         return F.struct(
-            F.count_if(up_to).alias("skipped"), F.count(inside).alias("size"), marks.alias("marks")
+            F.count_if(value < self.low).alias("below_low"),
+            F.count_if(value <= self.low).alias("skipped"),
+            F.count(inside).alias("size"),
+            F.count_if(value == self.high).alias("at_high"),
+            marks.alias("marks"),
         )
 
-    def around(self, rank: int, seen: Row, listable_values: int) -> "_Bracket":
-        """A bracket three steps wide around the rank, with a step to spare on either side."""
-        step = (rank - seen.skipped) * _STEPS // seen.size
-        if seen.size < 4 * _STEPS:
-            return _Bracket(self.column, self.low, self.high, listable=True)
+    def locate(self, rank: int, seen: Row, listable_values: int) -> "float | _Bracket":
+        """The value at a rank if this bracket's measures reveal it, else where to look next.
+
+        Only the exact counts decide, so a sketch that misleads costs a scan, not the answer.
+        """
+        offset = rank - seen.skipped
+        if offset < 0:
+            return self.low if rank >= seen.below_low else _Bracket(self.column, high=self.low)
+        if offset >= seen.size:
+            on_bound = offset < seen.size + seen.at_high
+            return self.high if on_bound else _Bracket(self.column, low=self.high)
+        if self.listable:
+            return seen.marks[offset]
+        if seen.size < _WIDEST * _STEPS:
+            return replace(self, listable=True)
+
+        step = offset * _STEPS // seen.size
         return _Bracket(
             self.column,
             seen.marks[step - 1] if step > 1 else self.low,
             seen.marks[step + 2] if step + 2 < _STEPS else self.high,
-            listable=4 * seen.size <= listable_values * _STEPS,
+            listable=seen.size * _WIDEST / _STEPS <= listable_values,
         )
 
 
@@ -74,23 +91,12 @@ class OrderStatistics:
 
     def values_at(self, ranks: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
         """The value for each (column, rank), with ranks from 0 in ascending order."""
-        found = {}
-        searching = {wanted: _Bracket(wanted[0]) for wanted in ranks}
-        while searching:
-            self._scan(searching.values())
-            narrowed = {}
-            for wanted, bracket in searching.items():
+        found = {wanted: _Bracket(wanted[0]) for wanted in ranks}
+        while open_brackets := {k: v for k, v in found.items() if isinstance(v, _Bracket)}:
+            self._scan(open_brackets.values())
+            for (column, rank), bracket in open_brackets.items():
                 seen = self._seen[bracket]
-                offset = wanted[1] - seen.skipped
-                if offset < 0:
-                    found[wanted] = bracket.low
-                elif offset >= seen.size:
-                    found[wanted] = bracket.high
-                elif bracket.listable:
-                    found[wanted] = seen.marks[offset]
-                else:
-                    narrowed[wanted] = bracket.around(wanted[1], seen, self._listable_values)
-            searching = narrowed
+                found[column, rank] = bracket.locate(rank, seen, self._listable_values)
         return found
 
     def _scan(self, brackets: Iterable[_Bracket]) -> None:

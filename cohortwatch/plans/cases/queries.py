@@ -16,19 +16,19 @@ from cohortwatch.operators.screening import trajectory_evidence
 from cohortwatch.schemas import GPA_COLUMNS, PREDICTED_CGPA, PROBABILITY
 from cohortwatch.session import scratch_folder
 from cohortwatch.sources.outputs import new_run
-from cohortwatch.sources.tables import read_assessments, read_table
+from cohortwatch.sources.tables import read_assessments, read_live_cases, read_table
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> CaseStore:
     """A store with a watchlist of its own, which starts as a copy of ``live_cases``."""
     store = CaseStore(spark, output_dir or scratch_folder(spark, "cases"))
-    store.seed_watchlist(read_table(spark, data_dir, "live_cases"))
+    store.seed_watchlist(read_live_cases(spark, data_dir))
     return store
 
 
 def _linked_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> CaseStore:
     """A store that looks cases up in ``live_cases``."""
-    watchlist = read_table(spark, data_dir, "live_cases")
+    watchlist = read_live_cases(spark, data_dir)
     return CaseStore(spark, output_dir or scratch_folder(spark, "cases"), watchlist)
 
 

@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.execution import checkpointed
+from cohortwatch.execution import checkpointed, spread_over_cores
 from cohortwatch.functions.course import clamp_grade
 from cohortwatch.jobs import course_training, gpa_training
 from cohortwatch.jobs.course_analysis import TOP_FEATURES
@@ -51,7 +51,8 @@ def _fit_on_split(
     split = selection.split_for(rows, RECORD_KEY, target)
     train = selection.train_rows(split)
     bundle = ModelBundle.fit(train, features, RECORD_KEY, {"model": (target, settings)})
-    return bundle.score(split, model=output).select("record_id", target.column, "split", output)
+    scored = bundle.score(spread_over_cores(split), model=output)
+    return scored.select("record_id", target.column, "split", output)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +169,7 @@ def course_holdout_comparison(
     rows = []
     records = read_table(spark, data_dir, "course_records")
     for comparison in course_training.compare_course_models(records, candidates=candidates):
-        for settings in comparison.candidates:
-            measures = comparison.measures[settings.family]
+        for settings, measures in comparison.measures.items():
             shown = map(measures.get, ("records", "tn", "fp", "fn", "tp", "rmse", "mae"))
             outcome = (comparison.score(settings), settings == comparison.winner)
             rows.append((comparison.target.task, settings.family, *shown, *outcome))

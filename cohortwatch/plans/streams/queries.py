@@ -9,7 +9,7 @@ from cohortwatch.jobs.gpa_training import refresh_gpa_models
 from cohortwatch.schemas import PREDICTED_CGPA, PROBABILITY
 from cohortwatch.session import scratch_folder
 from cohortwatch.sources.storage import VersionedFolder
-from cohortwatch.sources.tables import read_table, table_path
+from cohortwatch.sources.tables import read_live_cases, read_table, table_path
 from cohortwatch.streaming import cases
 from cohortwatch.streaming.monitors import DailyRiskMonitor, UploadQualityMonitor
 from cohortwatch.streaming.runtime import read_stream, wait_for
@@ -32,7 +32,7 @@ def stream_watchlist_upsert(
 ) -> DataFrame:
     """The watchlist, started from ``live_cases`` and kept current while assessments stream in."""
     store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"))
-    store.seed_watchlist(read_table(spark, data_dir, "live_cases"))
+    store.seed_watchlist(read_live_cases(spark, data_dir))
     wait_for(cases.maintain_watchlist(_stream(spark, data_dir, "assessments"), store))
     return store.watchlist.read().select(
         "student_id", "programme", PREDICTED_CGPA, PROBABILITY, "risk_level", "assessment_id"
@@ -43,7 +43,7 @@ def stream_interventions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One current intervention per flagged student, kept while advisers' decisions stream in."""
-    watchlist = read_table(spark, data_dir, "live_cases")
+    watchlist = read_live_cases(spark, data_dir)
     store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"), watchlist)
     wait_for(*cases.maintain_interventions(_stream(spark, data_dir, "adviser_decisions"), store))
     return store.interventions.read().select(
@@ -61,7 +61,7 @@ def stream_followup_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Log follow-ups as they stream in, and return an alert for each one that shows a decline."""
-    watchlist = read_table(spark, data_dir, "live_cases")
+    watchlist = read_live_cases(spark, data_dir)
     store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"), watchlist)
     wait_for(cases.maintain_followup_log(_stream(spark, data_dir, "followups"), store))
     declines = store.followups.read().where(F.col("progress_status") == "DECLINING")

@@ -1,9 +1,11 @@
 """Parquet tables that jobs keep up to date: keyed tables and append-only logs.
 
 A table is its newest snapshot plus the batches saved since. Saving a batch costs as much as the
-batch, not as the table. An absent table reads as an empty one, and new columns widen it.
+batch, not as the table, until there are more than ``max_parts`` parts and they are merged. An
+absent table reads as an empty one, and new columns widen it.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,16 @@ from cohortwatch.sources.storage import VersionedFolder
 _SNAPSHOT, _BATCH = "snapshot", "batch"
 
 
-class _StoredTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+class _StoredTable(ABC):
+    def __init__(self, spark: SparkSession, root: str, schema: str, max_parts: int):
         self._spark = spark
         self._folder = VersionedFolder(spark, root)
         self._schema = schema
+        self._max_parts = max_parts
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's current rows."""
 
     def exists(self) -> bool:
         """Whether anything was ever saved."""
@@ -31,8 +38,13 @@ class _StoredTable:
         with self._folder.new_version(_SNAPSHOT) as folder:
             rows.write.parquet(folder)
 
+    def compact(self) -> None:
+        """Merge the parts into one snapshot, so that reading is a plain scan again."""
+        if len(self._parts()) > 1:
+            self.replace(self.read())
+
     def superseded(self) -> list[str]:
-        """Folders that the table no longer reads. Removing them is left to a retention policy."""
+        """Folders that are no longer read. A retention policy may remove them and their markers."""
         current = set(self._parts())
         return [path for path in self._folder.versions() if path not in current]
 
@@ -49,13 +61,15 @@ class _StoredTable:
         rows.write.parquet(draft)
         if not self._spark.read.schema(rows.schema).parquet(draft).isEmpty():
             self._folder.commit(draft)
+        if len(self._parts()) > self._max_parts:
+            self.compact()
 
 
 class KeyedTable(_StoredTable):
     """One row per key. A saved row replaces the whole earlier row, nulls included.
 
     If ``version`` names a column, a row never replaces one with a higher version, so batches
-    may arrive late or twice. Once there are more than ``max_parts`` parts they are merged.
+    may arrive late or twice.
     """
 
     def __init__(
@@ -67,10 +81,9 @@ class KeyedTable(_StoredTable):
         version: str | None = None,
         max_parts: int = 16,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, max_parts)
         self._key = list(key)
         self._version = [version] if version else []
-        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The current rows. Only keys that later batches touch go through an aggregation."""
@@ -89,13 +102,6 @@ class KeyedTable(_StoredTable):
     def upsert(self, rows: DataFrame) -> None:
         """Save a batch that holds each key once. An empty batch changes nothing."""
         self._add_batch(rows)
-        if len(self._parts()) > self._max_parts:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge the parts into one snapshot, so that reading is a plain scan again."""
-        if len(self._parts()) > 1:
-            self.replace(self.read())
 
     def overrule(self, rows: DataFrame) -> None:
         """Like ``upsert``, but the rows win whatever the stored versions are."""
@@ -106,8 +112,10 @@ class KeyedTable(_StoredTable):
 class AppendLog(_StoredTable):
     """Records with a numeric id, each stored once and never changed."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, id_column: str):
-        super().__init__(spark, root, schema)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, id_column: str, max_parts: int = 1_000
+    ):
+        super().__init__(spark, root, schema, max_parts)
         self._id = id_column
 
     def read(self) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import column_named
+from cohortwatch.operators.reshaping import literal_table
 from cohortwatch.operators.windows import row_number, with_windows
+from cohortwatch.schemas import WATCHLIST
+from cohortwatch.sources.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,6 +36,13 @@ def read_assessments(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return read_table(spark, data_dir, "assessments").select("assessment_id", *columns).distinct()
 
 
+def read_live_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``live_cases``; an empty one if no case has been opened yet."""
+    if exists(spark, table_path(data_dir, "live_cases")):
+        return read_table(spark, data_dir, "live_cases")
+    return literal_table(spark, [], WATCHLIST)
+
+
 def read_source_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The received files of one kind: file_id, file_path and file_bytes."""
     files = read_table(spark, data_dir, "source_files")

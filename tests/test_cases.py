@@ -49,11 +49,11 @@ def test_unmatched_decisions_are_set_aside_and_records_exported(spark, sample_di
     assert_same_rows(exported, tuples(records.replace("", None)))
 
 
-def test_without_a_watchlist_followups_start_from_the_default(spark, sample_dir, output_dir):
-    store = CaseStore(spark, output_dir)
-    followups = read_table(spark, sample_dir, "followups")
-    store.log_followups(followups.where(F.col("previous_gpa").isNull()))
-    assert_same_rows(store.followups.read().select("previous_gpa").distinct(), [(1.8,)])
+def test_without_a_watchlist_followups_start_from_the_default(spark, sample_dir, tmp_path):
+    followups = read_table(spark, sample_dir, "followups").where(F.col("previous_gpa").isNull())
+    followups.write.parquet(str(tmp_path / "followups.parquet"))
+    log = queries.followups_append(spark, str(tmp_path))
+    assert_same_rows(log.select("previous_gpa").distinct(), [(1.8,)])
 
 
 def test_records_get_defaults_for_columns_that_the_watchlist_lacks(spark, sample_dir):

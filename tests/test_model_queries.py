@@ -243,8 +243,8 @@ def test_course_job(spark, larger_dir, pupils, tmp_path, output_dir, options):
 
     run = latest_run(spark, output_dir)
     assert_same_rows(run.csv("predictions", result.schema), tuples(result))
-    results = run.metadata()["classification_results"]
-    assert run.metadata()["selected_classifier"] == max(results, key=lambda x: results[x]["f1"])
+    best = max(run.metadata()["classification_results"], key=lambda measures: measures["f1"])
+    assert run.metadata()["selected_classifier"] == best["family"]
 
     records = read_table(spark, larger_dir, "course_records").where("g3 IS NOT NULL")
     again = screen_new_pupils(records.drop("g3"), output_dir, str(tmp_path / "screened"))

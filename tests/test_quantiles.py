@@ -49,6 +49,15 @@ def test_repeated_narrowing_finds_exact_64_bit_values(spark):
     assert found == {("value", rank): ordered[rank] for rank in ranks}
 
 
+def test_a_misleading_sketch_still_gives_exact_values(spark, monkeypatch):
+    rows = spark.range(100_001).selectExpr("id * 7919 % 100001 AS value")
+    with monkeypatch.context() as patch:
+        patch.setattr("cohortwatch.operators.quantiles._ACCURACY", 10)
+        statistics = OrderStatistics(rows)
+    ranks = [3_000, 25_000, 50_000, 97_000]
+    assert list(statistics.values_at(("value", rank) for rank in ranks).values()) == ranks
+
+
 def test_grouped_quantiles_equal_numpy(spark, as_if_large):
     rows = spark.range(5000).selectExpr(
         "IF(id % 3 = 0, -1, floor(sqrt(id))) AS name",
