@@ -208,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print where its results are. Returns the exit status."""
     args = _parser().parse_args(argv)
+    args.output = args.output.rstrip("/")
     try:
         run = args.handler(build_session(), args)
     except CohortWatchError as error:

@@ -3,7 +3,7 @@
 A file that can't be used is listed under ``rejected`` with its reason, and the job goes on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from cohortwatch.operators.course import class_balance
 from cohortwatch.operators.features import filled_features
 from cohortwatch.operators.grouping import latest_per_key
 from cohortwatch.operators.history import conform_sheets, require_gpa_feature
+from cohortwatch.operators.reshaping import union_all
 from cohortwatch.operators.windows import row_number, with_windows
 from cohortwatch.schemas import (
     COURSE_FEATURES,
@@ -29,8 +30,9 @@ from cohortwatch.schemas import (
     REGISTRY_FIELDS,
     UPLOAD_TEXT_COLUMNS,
 )
-from cohortwatch.sources import csv_files, workbooks
+from cohortwatch.sources import csv_files
 from cohortwatch.sources.outputs import Run, new_run
+from cohortwatch.sources.workbooks import decode_workbooks, readable_cells, unreadable_workbooks
 
 CASE_ID_PREFIX = "CASE-"
 
@@ -104,6 +106,11 @@ def as_uploads(ingested: Run) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def split_case_files(files: DataFrame) -> DataFrame:
+    """Split saved case files, which older spreadsheet programs may have written in Latin-1."""
+    return csv_files.split_files(files, latin1_fallback=True)
+
+
 def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID_PREFIX) -> Run:
     """Fold saved case files into one watchlist; a student's last record wins, whole.
 
@@ -116,7 +123,7 @@ def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID
     named = F.when(F.array_contains("header", "student_name"), F.col("student_name"))
     identity = {"student_id": student_id, "student_name": named.otherwise(UNKNOWN_NAME)}
 
-    split = csv_files.split_files(files, latin1_fallback=True)
+    split = split_case_files(files)
     with new_run(files.sparkSession, output_dir) as run, cached(split):
         readable = split.where(F.col("problem").isNull())
         extra_names = csv_files.extra_column_names(readable, UPLOAD_TEXT_COLUMNS)
@@ -133,13 +140,27 @@ def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID
 
 def extract_workbooks(files: DataFrame, output_dir: str) -> Run:
     """Decode XLSX workbooks. Saves the tables ``cells`` and ``rejected``."""
-    decoded = workbooks.decode_workbooks(files)
+    decoded = decode_workbooks(files)
     with new_run(files.sparkSession, output_dir) as run, cached(decoded):
-        run.write_table("cells", workbooks.readable_cells(decoded))
-        run.write_table("rejected", workbooks.unreadable_workbooks(decoded, files))
+        run.write_table("cells", readable_cells(decoded))
+        run.write_table("rejected", unreadable_workbooks(decoded, files))
     return run
 
 
+def rejected_files(files_by_kind: Mapping[str, DataFrame]) -> DataFrame:
+    """The files that the jobs above would set aside: file_id, file_path, reason and file_kind."""
+    checks = {
+        "course": lambda files: csv_files.unreadable_files(_split_course_files(files)),
+        "upload": lambda files: csv_files.unreadable_files(csv_files.split_files(files)),
+        "cases": lambda files: csv_files.unreadable_files(split_case_files(files)),
+        "workbook": lambda files: unreadable_workbooks(decode_workbooks(files), files),
+    }
+    return union_all(
+        checks[kind](files).withColumn("file_kind", F.lit(kind))
+        for kind, files in files_by_kind.items()
+    )
+
+
 def load_history(sheet_rows: DataFrame, sheet_key: Sequence[str], output_dir: str) -> Run:
     """Turn differently headed registry sheets into the training table ``history``.
 

@@ -75,6 +75,7 @@ class ModelBundle:
                 "target": asdict(model.target),
                 "family": model.settings.family,
                 "settings": asdict(model.settings),
+                "label_range": model.label_range,
             }
             write_text(spark, f"{folder}/{name}/{_SETTINGS_FILE}", json.dumps(described))
 
@@ -92,7 +93,8 @@ class ModelBundle:
             described = json.loads(read_text(spark, f"{folder}/{name}/{_SETTINGS_FILE}"))
             settings = _FAMILIES[described["family"]](**described["settings"])
             parts = PipelineModel.load(f"{folder}/{name}/{_MLLIB_FOLDER}").stages
-            return FittedModel(Target(**described["target"]), settings, tuple(parts))
+            target, label_range = Target(**described["target"]), tuple(described["label_range"])
+            return FittedModel(target, settings, tuple(parts), label_range)
 
         require_artifacts(spark, folder, [PREPROCESSING_FILE, *names])
         preprocessing = json.loads(read_text(spark, f"{folder}/{PREPROCESSING_FILE}"))

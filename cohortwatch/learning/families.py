@@ -1,5 +1,6 @@
 """What can be predicted, the three model families, and how their settings map onto MLlib."""
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from itertools import product
@@ -11,13 +12,15 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from cohortwatch.operators.sampling import SEED
 
+_LOG = logging.getLogger(__name__)
+
 CLASSIFIER, REGRESSOR = "classifier", "regressor"
 
 UNLIMITED_DEPTH = 0
 _DEEPEST_MLLIB_TREE = 30
 
 # A fully grown tree has about one leaf per row, yet a forest must fit in every executor. So on
-# more rows than this, the least leaf size rises in step with the rows.
+# more rows than this, the least leaf size of deep trees rises in step with the rows.
 MAX_LEAVES = 8_192
 
 # Forests grow in blocks of this many trees, which are fitted side by side and then averaged.
@@ -89,16 +92,12 @@ class Forest:
     def parts(self) -> int:
         return math.ceil(self.trees / TREES_PER_BLOCK)
 
-    def bounded(self, rows: int) -> "Forest":
-        """These settings, with leaves large enough that no tree has over ``MAX_LEAVES``."""
-        return replace(self, min_leaf=max(self.min_leaf, math.ceil(rows / MAX_LEAVES)))
-
     def estimators(self, target: Target, rows: int) -> list[Estimator]:
         return [
             RandomForestRegressor(
                 numTrees=min(TREES_PER_BLOCK, self.trees - first_tree),
                 maxDepth=self.max_depth or _DEEPEST_MLLIB_TREE,
-                minInstancesPerNode=self.bounded(rows).min_leaf,
+                minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy=self.max_features,
                 # A smaller gain is floating-point noise in a node that is already pure.
                 minInfoGain=1e-12,
@@ -106,7 +105,6 @@ class Forest:
                 seed=self.seed + first_tree * 100_003,
                 # Without this, every pass would send the growing trees to every task.
                 cacheNodeIds=True,
-                maxMemoryInMB=64,
             )
             for first_tree in range(0, self.trees, TREES_PER_BLOCK)
         ]
@@ -143,6 +141,28 @@ class Boosting:
 Settings = Logistic | Forest | Boosting
 
 
+def bounded(settings: Settings, rows: int) -> Settings:
+    """The settings to use on that many rows, so that no tree gets over ``MAX_LEAVES`` leaves."""
+    least_leaf = math.ceil(rows / MAX_LEAVES)
+    if not isinstance(settings, Forest) or settings.min_leaf >= least_leaf:
+        return settings
+    if 2 ** (settings.max_depth or _DEEPEST_MLLIB_TREE) <= MAX_LEAVES:
+        return settings
+    _LOG.warning("on %d rows, min_leaf is raised to %d for %s", rows, least_leaf, settings)
+    return replace(settings, min_leaf=least_leaf)
+
+
+def is_start_of(smaller: Settings, larger: Settings) -> bool:
+    """Whether fitting ``larger`` yields the model for ``smaller`` along the way."""
+    if smaller == larger:
+        return True
+    if isinstance(smaller, Logistic) or type(smaller) is not type(larger):
+        return False
+    can_stop = isinstance(smaller, Boosting) or smaller.trees % TREES_PER_BLOCK == 0
+    fewer_only = smaller.trees < larger.trees and replace(smaller, trees=larger.trees) == larger
+    return can_stop and fewer_only
+
+
 def grid(family: type[Settings], **choices: list) -> tuple[Settings, ...]:
     """A family's settings for every combination of the choices."""
     return tuple(

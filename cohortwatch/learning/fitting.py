@@ -6,6 +6,7 @@ import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -17,12 +18,12 @@ from cohortwatch.errors import UntrainableDataError
 from cohortwatch.execution import cached, checkpointed, map_concurrently
 from cohortwatch.learning.encoder import VECTOR, FeatureEncoder
 from cohortwatch.learning.families import (
-    TREES_PER_BLOCK,
-    Boosting,
     Forest,
     Logistic,
     Settings,
     Target,
+    bounded,
+    is_start_of,
 )
 from cohortwatch.operators.sampling import balanced_weight
 from cohortwatch.schemas import Features, require_columns
@@ -47,6 +48,7 @@ class FittedModel:
     target: Target
     settings: Settings
     parts: tuple[Model, ...]
+    label_range: tuple[float, float]
 
     def importances(self) -> np.ndarray:
         """Per slot: its share of the impurity reduction, or its absolute linear coefficient."""
@@ -61,8 +63,8 @@ class FittedModel:
         if not is_start_of(settings, self.settings):
             raise ValueError(f"{settings} is not the start of {self.settings}")
         if isinstance(settings, Forest):
-            return FittedModel(self.target, settings, self.parts[: settings.parts])
-        return FittedModel(self.target, settings, (_first_stages(self.parts[0], trees),))
+            return replace(self, settings=settings, parts=self.parts[: settings.parts])
+        return replace(self, settings=settings, parts=(_first_stages(self.parts[0], trees),))
 
     @property
     def part_weights(self) -> list[int]:
@@ -83,16 +85,17 @@ def score_with(encoded: DataFrame, models: Mapping[str, FittedModel]) -> DataFra
             if part not in part_scores:
                 name = f"_part_{len(part_scores)}"
                 scored, part_scores[part] = _apply(part, scored, name)
-        weights = dict(zip(model.parts, model.part_weights, strict=True))
-        weighted = sum(part_scores[part] * weight for part, weight in weights.items())
-        mean = weighted / sum(weights.values())
-        totals[output] = _as_probability(mean) if model.target.is_class else mean
+        scores = [part_scores[part] for part in model.parts]
+        is_forest = isinstance(model.settings, Forest)
+        totals[output] = _average(model, scores) if is_forest else scores[0]
     return scored.withColumns(totals).drop(*scored.columns[len(encoded.columns) :])
 
 
-def _as_probability(share: Column) -> Column:
-    """A weighted share can overshoot 0 or 1 in its last digit."""
-    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+def _average(forest: FittedModel, block_scores: list[Column]) -> Column:
+    """The mean over all trees, kept from leaving the labels' range by floating-point error."""
+    weights, (lowest, highest) = forest.part_weights, forest.label_range
+    total = sum(score * weight for score, weight in zip(block_scores, weights, strict=True))
+    return F.least(F.greatest(total / sum(weights), F.lit(lowest)), F.lit(highest))
 
 
 def _apply(part: Model, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
@@ -103,17 +106,6 @@ def _apply(part: Model, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
     return part.transform(rows, outputs), vector_to_array(name)[1]
 
 
-def is_start_of(smaller: Settings, larger: Settings) -> bool:
-    """Whether fitting ``larger`` yields the model for ``smaller`` along the way."""
-    if smaller == larger:
-        return True
-    if isinstance(smaller, Logistic) or type(smaller) is not type(larger):
-        return False
-    can_stop = isinstance(smaller, Boosting) or smaller.trees % TREES_PER_BLOCK == 0
-    fewer_only = smaller.trees < larger.trees and replace(smaller, trees=larger.trees) == larger
-    return can_stop and fewer_only
-
-
 def _first_stages(boosted: Model, stages: int) -> Model:
     """MLlib can build a boosted model from given trees, but only through its Java constructor."""
     fitted = boosted._java_obj
@@ -122,6 +114,14 @@ def _first_stages(boosted: Model, stages: int) -> Model:
     return type(boosted)(shorter).setFeaturesCol(VECTOR)
 
 
+class LabelSummary(NamedTuple):
+    """A target's extremes among the training rows, and the number of rows in class 1."""
+
+    lowest: float
+    highest: float
+    positives: int
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Cached, encoded rows and the encoder learned from them, shared by any number of fits."""
@@ -129,13 +129,14 @@ class TrainingSet:
     encoder: FeatureEncoder
     encoded: DataFrame
     size: int
-    positives: dict[Target, int]
+    labels: dict[Target, LabelSummary]
 
     def fit(self, target: Target, settings: Settings) -> FittedModel:
         """Fit one model. With ``settings.balanced`` both classes weigh the same in total."""
+        settings, label = bounded(settings, self.size), self.labels[target]
         rows, columns = self.encoded, {"featuresCol": VECTOR, "labelCol": target.column}
         if target.is_class and settings.balanced:
-            sizes = [self.size - self.positives[target], self.positives[target]]
+            sizes = [self.size - label.positives, label.positives]
             rows = rows.withColumn("_weight", balanced_weight(F.col(target.column), sizes))
             columns["weightCol"] = "_weight"
 
@@ -145,10 +146,10 @@ class TrainingSet:
 
         estimators = settings.estimators(target, self.size)
         parts = map_concurrently(rows.sparkSession, fit_part, estimators)
-        if isinstance(settings, Logistic):
-            if parts[0].summary.totalIterations >= settings.max_iterations:
-                warnings.warn(f"{settings} did not converge", ConvergenceWarning, stacklevel=2)
-        return FittedModel(target, settings, tuple(parts))
+        is_iterative = isinstance(settings, Logistic)
+        if is_iterative and parts[0].summary.totalIterations >= settings.max_iterations:
+            warnings.warn(f"{settings} did not converge", ConvergenceWarning, stacklevel=2)
+        return FittedModel(target, settings, tuple(parts), (label.lowest, label.highest))
 
 
 @contextmanager
@@ -166,21 +167,30 @@ def training_set(
     ``running_fits`` says how many fits are going to share the cores.
     """
     labels = [target.column for target in targets]
-    classes = [target for target in targets if target.is_class]
     rows = require_columns(rows, [*features.names, *labels]).select(*key, *features.names, *labels)
-    counts = (F.count_if(F.col(target.column) == 1) for target in classes)
-    size, *positives = rows.agg(F.count("*"), *counts).first()
-    if size == 0:
-        raise UntrainableDataError("there are no labelled rows to fit")
-    for target, count in zip(classes, positives, strict=True):
-        require_both_classes(target, [size - count, count])
-
+    size, summaries = _summarise_labels(rows, targets)
     encoder = FeatureEncoder.fit(rows, features)
     tasks = _fitting_tasks(rows.sparkSession, size, running_fits)
     arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     # Without the checkpoint, each of the many short tasks would carry the whole encoding plan.
     with cached(checkpointed(encoder.encode(arranged).select(VECTOR, *labels))) as encoded:
-        yield TrainingSet(encoder, encoded, size, dict(zip(classes, positives, strict=True)))
+        yield TrainingSet(encoder, encoded, size, summaries)
+
+
+def _summarise_labels(
+    rows: DataFrame, targets: Sequence[Target]
+) -> tuple[int, dict[Target, LabelSummary]]:
+    """The number of rows and each target's summary; stops if there is nothing to learn from."""
+    columns = (F.col(target.column) for target in targets)
+    aggregates = (F.struct(F.min(label), F.max(label), F.count_if(label == 1)) for label in columns)
+    size, *found = rows.agg(F.count("*"), *aggregates).first()
+    if size == 0:
+        raise UntrainableDataError("there are no labelled rows to fit")
+    summaries = {target: LabelSummary(*row) for target, row in zip(targets, found, strict=True)}
+    for target, summary in summaries.items():
+        if target.is_class:
+            require_both_classes(target, [size - summary.positives, summary.positives])
+    return size, summaries
 
 
 def require_both_classes(target: Target, class_sizes: Sequence[int]) -> None:

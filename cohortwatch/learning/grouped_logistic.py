@@ -24,6 +24,9 @@ ROWS_PER_SHARD = 500_000
 # Newton's method doubles the correct digits with each step, so the error left is far smaller.
 _LAST_STEP = 1e-6
 
+# A relative rise of the loss that the order of summation alone can explain.
+_LOSS_NOISE = 1e-9
+
 
 def fit_per_group(
     rows: DataFrame,
@@ -134,14 +137,15 @@ class _NewtonPass:
         """One Gauss-Jordan sweep. After the last, ``slope_N`` holds the Newton step."""
         swept = {}
         for cell in ["slope_{}", *(f"curve_{{}}_{term}" for term in self._terms[pivot + 1 :])]:
-            scaled = F.col(cell.format(pivot)) / F.col(f"curve_{pivot}_{pivot}")
+            scaled = F.try_divide(cell.format(pivot), f"curve_{pivot}_{pivot}")
             for row in self._terms:
                 remainder = F.col(cell.format(row)) - F.col(f"curve_{row}_{pivot}") * scaled
                 swept[cell.format(row)] = scaled if row == pivot else remainder
         return swept
 
     def _move(self) -> dict[str, Column]:
-        improved = F.col("loss") <= F.col("best_loss") * (1 + 1e-9)
+        solved = F.col("slope_0").isNotNull()
+        improved = solved & (F.col("loss") <= F.col("best_loss") * (1 + _LOSS_NOISE))
         longest = F.array_max(F.array(*(F.abs(f"slope_{term}") for term in self._terms)))
         moved = {
             "converged": improved & (longest < _LAST_STEP),

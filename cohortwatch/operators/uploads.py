@@ -19,7 +19,7 @@ from cohortwatch.functions.text import (
 )
 from cohortwatch.operators.joins import lookup
 from cohortwatch.operators.windows import group_min, row_number, with_windows
-from cohortwatch.schemas import GPA_COLUMNS, REGISTRY_FEATURES, REQUIRED_UPLOAD_FIELDS
+from cohortwatch.schemas import GPA_COLUMNS, REQUIRED_UPLOAD_FIELDS
 
 UPLOAD_ID_PREFIX = "UPLOAD-"
 PREVIEW_ROWS = 15
@@ -70,23 +70,26 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _gpa_problems() -> dict[str, Column]:
-    return {name: cell_problem(F.col(name), parse_decimal(F.col(name))) for name in GPA_COLUMNS}
+def with_gpa_problems(rows: DataFrame) -> DataFrame:
+    """Add ``_problems``: a struct with the problem, if any, of each GPA cell."""
+    numbers = {f"_{name}": parse_decimal(F.col(name)) for name in GPA_COLUMNS}
+    problems = (cell_problem(F.col(name), F.col(f"_{name}")).alias(name) for name in GPA_COLUMNS)
+    return rows.withColumns(numbers).withColumn("_problems", F.struct(*problems)).drop(*numbers)
 
 
-def row_problems() -> Column:
-    """A row's bad GPA cells as a text like 'gpa_100 NOT_NUMERIC'; empty if it has none."""
-    notes = [F.concat(F.lit(f"{name} "), problem) for name, problem in _gpa_problems().items()]
-    return F.concat_ws(", ", *notes)
+def with_rejection_reason(rows: DataFrame) -> DataFrame:
+    """Add ``reason``: the row's bad GPA cells, like 'gpa_100 NOT_NUMERIC'; empty if it has none."""
+    notes = (F.concat(F.lit(f"{name} "), F.col("_problems")[name]) for name in GPA_COLUMNS)
+    return with_gpa_problems(rows).withColumn("reason", F.concat_ws(", ", *notes)).drop("_problems")
 
 
 def cell_findings(required: Sequence[str] = REQUIRED_UPLOAD_FIELDS) -> dict[str, dict[str, Column]]:
-    """For each kind of bad cell and each column checked for it: whether a row's cell is one."""
-    problems = _gpa_problems()
+    """Conditions over ``with_gpa_problems``, by kind of bad cell and by the column checked."""
+    problems = F.col("_problems")
     return {
         "missing_values": {name: F.col(name).isNull() for name in required},
-        "out_of_range": {name: found == "OUT_OF_RANGE" for name, found in problems.items()},
-        "not_numeric": {name: found == "NOT_NUMERIC" for name, found in problems.items()},
+        "out_of_range": {name: problems[name] == "OUT_OF_RANGE" for name in GPA_COLUMNS},
+        "not_numeric": {name: problems[name] == "NOT_NUMERIC" for name in GPA_COLUMNS},
     }
 
 
@@ -103,7 +106,7 @@ def quality_gate(
         F.count("*").alias("_copies")
     )
     findings = cell_findings(required)
-    tallies = distinct.groupBy("upload_id").agg(
+    tallies = with_gpa_problems(distinct).groupBy("upload_id").agg(
         F.sum("_copies").alias("row_count"),
         (F.sum("_copies") - F.count("*")).alias("duplicate_rows"),
         *(
@@ -171,6 +174,7 @@ def assign_identities(
 
 
 def parse_numbers(rows: DataFrame) -> DataFrame:
-    """Turn the entry year and the yearly GPAs from text into doubles."""
-    numbers = {name: parse_decimal(F.col(name)) for name in REGISTRY_FEATURES.numeric}
-    return rows.withColumns(numbers)
+    """Turn the entry year and the yearly GPAs from text into numbers."""
+    year = parse_decimal(F.col("entry_year")).try_cast("int")
+    gpas = {name: parse_decimal(F.col(name)) for name in GPA_COLUMNS}
+    return rows.withColumns({"entry_year": year, **gpas})

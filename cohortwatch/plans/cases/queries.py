@@ -113,6 +113,19 @@ def student_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_cards(read_table(spark, data_dir, "live_cases"), "student_id", lines)
 
 
+def intervention_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged student's current intervention as the formatted lines of its record card."""
+    decisions = cases.latest_decisions(read_table(spark, data_dir, "adviser_decisions"))
+    records = cases.intervention_records(decisions, read_table(spark, data_dir, "live_cases"))
+    lines = {
+        **{name: F.col(name) for name in ("student_name", "programme", "warning_level")},
+        PROBABILITY: percentage(F.col(PROBABILITY)),
+        PREDICTED_CGPA: fixed_point(F.col(PREDICTED_CGPA)),
+        **{name: F.col(name) for name in ("intervention_priority", *cases.DECISION_FIELDS)},
+    }
+    return record_cards(records, "student_id", lines)
+
+
 def gpa_trajectory_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's latest GPA against the cohort's boundaries, and its trend."""
     boundaries = cohort_boundaries(read_table(spark, data_dir, "graduates"))

@@ -35,8 +35,7 @@ def upload_files_ingest(
 
 def case_files_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of saved case files, each file read as UTF-8 or else as Latin-1."""
-    files = read_source_files(spark, data_dir, "cases")
-    split = csv_files.split_files(files, latin1_fallback=True)
+    split = ingest.split_case_files(read_source_files(spark, data_dir, "cases"))
     columns = ["student_id", "student_name", "programme", "remark"]
     return csv_files.named_records(split, columns, keep=["encoding"]).drop("extra_columns")
 
@@ -58,3 +57,9 @@ def workbook_cells_extract(
     files = read_source_files(spark, data_dir, "workbook")
     run = ingest.extract_workbooks(files, output_dir or scratch_folder(spark, "workbook-cells"))
     return run.table("cells")
+
+
+def rejected_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every received file that can't be used, with the reason, so that it can be sent again."""
+    kinds = ("course", "upload", "cases", "workbook")
+    return ingest.rejected_files({kind: read_source_files(spark, data_dir, kind) for kind in kinds})

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs run many small plans again and again; the default keeps the code of only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -50,7 +50,10 @@ def read_source_files(spark: SparkSession, data_dir: str, kind: str) -> DataFram
 
 
 def read_file_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Files below a folder in the form of ``read_source_files``, numbered in path order."""
+    """Files below a folder in the form of ``read_source_files``, numbered in path order.
+
+    Spark passes over files of zero bytes, so they appear neither as read nor as rejected.
+    """
     listed = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
     files = listed.load(folder, recursiveFileLookup=True)
     numbers = with_windows(files.select("path"), [], ["path"], file_id=row_number())

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortwatch.functions.risk import level_counts, probability_level
 from cohortwatch.operators.reshaping import union_all
-from cohortwatch.operators.uploads import cell_findings, content_columns
+from cohortwatch.operators.uploads import cell_findings, content_columns, with_gpa_problems
 from cohortwatch.schemas import PROBABILITY
 from cohortwatch.sources.stores import KeyedTable
 from cohortwatch.streaming.deduplication import first_deliveries
@@ -57,7 +57,7 @@ class UploadQualityMonitor:
             name: sum(F.when(found, 1).otherwise(0) for found in by_column.values())
             for name, by_column in cell_findings().items()
         }
-        arrivals = rows.withColumns({"row_count": F.lit(1), **findings})
+        arrivals = with_gpa_problems(rows).withColumns({"row_count": F.lit(1), **findings})
         digest = F.unhex(F.sha2(F.to_json(F.struct(*content_columns(rows))), 256))
         digests = rows.select("upload_id", digest.alias("digest"))
         first_sightings = first_deliveries(digests, digests.columns)

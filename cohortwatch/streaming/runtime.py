@@ -4,6 +4,7 @@ No stream here has a watermark, because a row must count however late it comes.
 remembered therefore grows with the data, and is kept on disk in RocksDB instead of on the heap.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Those settings are on the session only while a stream starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, max_bytes: int = MAX_BYTES_PER_BATCH
@@ -44,7 +48,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").trigger(**trigger)
     writer = writer.foreachBatch(lambda batch, _: save(batch))
-    with _state_on_disk(updates.sparkSession):
+    with _STARTING, _state_on_disk(updates.sparkSession):
         return writer.option("checkpointLocation", progress_dir).start()
 
 

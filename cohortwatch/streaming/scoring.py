@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwatch.execution import run_concurrently
 from cohortwatch.jobs.gpa_training import GpaModels
 from cohortwatch.operators.screening import screen_live
-from cohortwatch.operators.uploads import parse_numbers, row_problems
+from cohortwatch.operators.uploads import parse_numbers, with_rejection_reason
 from cohortwatch.schemas import UPLOAD_ROWS
 from cohortwatch.sources.stores import AppendLog
 from cohortwatch.streaming.runtime import start
@@ -41,5 +41,4 @@ class UploadScorer:
                 lambda: self.rejected.append(batch.where(~is_valid)),
             )
 
-        checked = rows.withColumn("reason", row_problems())
-        return start(checked, save, f"{self._root}/progress", every)
+        return start(with_rejection_reason(rows), save, f"{self._root}/progress", every)

@@ -66,6 +66,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
         }
     )

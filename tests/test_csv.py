@@ -6,6 +6,7 @@ The file contents in this module, the damaged ones too, are made up for the test
 import csv
 import io
 import random
+import zipfile
 
 import pytest
 from pyspark.sql.types import StructType
@@ -147,11 +148,30 @@ def test_a_course_file_of_no_known_subject_is_rejected(spark, output_dir):
     assert run.metadata()["records"] == 0
 
 
+def test_the_rejection_report_covers_all_kinds_of_file(spark, larger_dir):
+    def usable(file) -> bool:
+        if file.file_bytes is None:
+            return False
+        if file.file_kind == "workbook":
+            return zipfile.is_zipfile(io.BytesIO(file.file_bytes))
+        if file.file_kind == "course":
+            header = parse(file.file_bytes.decode().lower(), ";")[0]
+            return set(COURSE_COLUMNS) <= set(header)
+        encoding = "latin-1" if file.file_kind == "cases" else "utf-8-sig"
+        text = file.file_bytes.decode(encoding, errors="replace")
+        return "\N{REPLACEMENT CHARACTER}" not in text and parse(text) is not None
+
+    files = load(larger_dir, "source_files").itertuples()
+    expected = [(x.file_id, x.file_path, x.file_kind) for x in files if not usable(x)]
+    assert len({kind for *_, kind in expected}) == 4
+    assert_same_rows(queries.rejected_files_report(spark, larger_dir).drop("reason"), expected)
+
+
 def test_any_text_survives_an_export(spark, output_dir):
     generator = random.Random(3)
     pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "NA", "\ufeff", "✓", "'"]
     texts = ["".join(generator.choices(pieces, k=1 + length % 9)) for length in range(3000)]
-    texts += ["x" * 100_000, "", None]
+    texts += ["x" * 100_000, "a\0b", "\0", "", None]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     csv_export.write_csv(literal_table(spark, rows, "a string, id bigint, b string"), output_dir)
 

@@ -17,6 +17,7 @@ from cohortwatch.learning.families import (
     Forest,
     Logistic,
     Target,
+    bounded,
     grid,
 )
 from cohortwatch.learning.fitting import ConvergenceWarning, TrainingSet, score_with, training_set
@@ -74,13 +75,15 @@ def test_balanced_classes_weigh_the_same(data):
     no_splits = replace(SMALL_FOREST, min_leaf=1000, trees=20)
     plain = scores(data.fit(CLASS, no_splits), data)
     balanced = scores(data.fit(CLASS, replace(no_splits, balanced=True)), data)
-    assert plain == pytest.approx(data.positives[CLASS] / data.size, abs=0.02)
+    assert plain == pytest.approx(data.labels[CLASS].positives / data.size, abs=0.02)
     assert balanced == pytest.approx(0.5, abs=0.02)
 
 
 def test_leaves_grow_only_once_a_tree_would_be_too_large():
-    assert Forest(1).bounded(MAX_LEAVES).min_leaf == 1
-    assert Forest(1, min_leaf=4).bounded(1000 * MAX_LEAVES).min_leaf == 1000
+    deep, shallow = Forest(1), Forest(1, max_depth=13)
+    assert bounded(deep, MAX_LEAVES) == deep
+    assert bounded(deep, 1000 * MAX_LEAVES).min_leaf == 1000
+    assert bounded(shallow, 1000 * MAX_LEAVES) == shallow
 
 
 def test_running_out_of_iterations_is_reported(data):

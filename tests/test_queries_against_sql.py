@@ -1,8 +1,11 @@
 """Every query that SQL can state must return what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortwatch.errors import UntrainableDataError
+from cohortwatch.operators import probing
 from cohortwatch.plans import catalogue, equivalent_sql
 from tests.support import assert_matches_sql, physical_plan
 
@@ -17,24 +20,52 @@ DEFINED_WITHOUT_ROWS = (
 )
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_result_equals_sql(spark, larger_dir, name):
-    assert_matches_sql(QUERIES[name](spark, larger_dir), QUERIES[name], larger_dir)
+@pytest.fixture(scope="class")
+def results(spark, request):
+    """A future result for each selected query of a class, on the tables that the class names.
+
+    On small tables a query mostly waits, so several of them run at a time.
+    """
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(probing, "MIN_ROWS_PER_PROBE", request.cls.min_rows_per_probe)
+        yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+
+
+class TestSampleTables:
+    tables = "larger_dir"
+    min_rows_per_probe = probing.MIN_ROWS_PER_PROBE
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, results, larger_dir, name):
+        assert_matches_sql(results[name].result(), QUERIES[name], larger_dir)
+
+
+class TestSkewedTables:
+    """The few rows are sliced and salted here the way billions would be."""
+
+    tables = "skewed_dir"
+    min_rows_per_probe = 1
 
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result_and_plan(self, results, skewed_dir, name):
+        result = results[name].result()
+        assert_matches_sql(result, QUERIES[name], skewed_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_result_and_plan_on_skewed_tables(spark, skewed_dir, as_if_large, name):
-    result = QUERIES[name](spark, skewed_dir)
-    assert_matches_sql(result, QUERIES[name], skewed_dir)
+        plan = physical_plan(result)
+        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert unscalable not in plan
 
-    plan = physical_plan(result)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert unscalable not in plan
 
+class TestEmptyTables:
+    tables = "empty_dir"
+    min_rows_per_probe = probing.MIN_ROWS_PER_PROBE
 
-@pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
-def test_result_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), QUERIES[name], empty_dir)
+    @pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
+    def test_result(self, results, empty_dir, name):
+        assert_matches_sql(results[name].result(), QUERIES[name], empty_dir)
 
 
 def test_history_load_stops_without_a_usable_sheet(spark, empty_dir):
