@@ -104,7 +104,7 @@ class KeyedTable(_StoredTable):
         self._add_batch(rows)
 
     def overrule(self, rows: DataFrame) -> None:
-        """Like ``upsert``, but the rows win whatever the stored versions are."""
+        """Like ``upsert``, but the rows win over any stored version. This rewrites the table."""
         if not rows.isEmpty():
             self.replace(union_all([self.read().join(rows, self._key, "left_anti"), rows]))
 

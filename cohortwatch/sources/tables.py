@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.execution import spread_over_cores
 from cohortwatch.functions.text import column_named
 from cohortwatch.operators.reshaping import literal_table
 from cohortwatch.operators.windows import row_number, with_windows
@@ -45,8 +46,8 @@ def read_live_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The received files of one kind: file_id, file_path and file_bytes."""
-    files = read_table(spark, data_dir, "source_files")
-    return files.where(F.col("file_kind") == kind).select("file_id", "file_path", "file_bytes")
+    files = read_table(spark, data_dir, "source_files").where(F.col("file_kind") == kind)
+    return spread_over_cores(files.select("file_id", "file_path", "file_bytes"))
 
 
 def read_file_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
