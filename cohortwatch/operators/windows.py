@@ -149,11 +149,13 @@ def _slice(keyed: DataFrame, cut_keys: list[dict]) -> DataFrame:
 
 def _carries(sliced: DataFrame, group: Column, functions: dict[str, WindowFunction]) -> DataFrame:
     """What each slice of a group that touches a cut must know of the group's other slices."""
+    # Partitioning by the hash too gives the window a key even when the whole table is one group.
+    group_hash = F.min("_sort_key.group").alias("_group_hash")
     summaries = (
         sliced.where("_touches_cut")
         .groupBy(group.alias("_carry_group"), F.col("_slice").alias("_carry_slice"))
-        .agg(*(function.summary.alias(name) for name, function in functions.items()))
+        .agg(group_hash, *(function.summary.alias(name) for name, function in functions.items()))
     )
-    slices = Window.partitionBy("_carry_group").orderBy("_carry_slice")
+    slices = Window.partitionBy("_group_hash", "_carry_group").orderBy("_carry_slice")
     carried = [fn.carry(F.col(name), slices).alias(name) for name, fn in functions.items()]
     return summaries.select("_carry_group", "_carry_slice", F.struct(*carried).alias("_carry"))
