@@ -46,7 +46,7 @@ def row_number() -> WindowFunction:
     return WindowFunction(
         F.count("*"),
         _sum_before,
-        lambda carry, rows: F.coalesce(carry, F.lit(0)) + F.row_number().over(rows),
+        lambda carry, rows: F.zeroifnull(carry.cast("bigint")) + F.row_number().over(rows),
     )
 
 

@@ -53,6 +53,13 @@ def test_text_is_ordered_by_code_point(spark):
     assert_same_rows(numbered, [(text, i) for i, text in enumerate(sorted(texts), start=1)])
 
 
+def test_types_do_not_depend_on_whether_the_rows_are_sliced(rows):
+    functions = {"number": windows.row_number(), "so_far": windows.running_sum("amount")}
+    for source in (rows, rows.limit(0)):
+        added = windows.with_windows(source, [], ["id"], **functions).select(*functions)
+        assert added.dtypes == [("number", "bigint"), ("so_far", "bigint")]
+
+
 def test_no_rows(rows):
     assert windows.with_windows(rows.limit(0), [], ["id"], number=windows.row_number()).isEmpty()
 
