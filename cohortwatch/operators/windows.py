@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cohortwatch.operators.probing import probe
-from cohortwatch.operators.reshaping import literal_table
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -131,7 +130,7 @@ def _slice(keyed: DataFrame, cut_keys: list[dict]) -> DataFrame:
     """Add the number of a row's ``_slice``, and whether its group ``_touches_cut`` there."""
     key, passed = F.col("_sort_key"), F.col("_slice")
     # The cuts are a subquery on fixed data; a literal would be spelled out all over the plan.
-    listed = literal_table(keyed.sparkSession, [(json.dumps(cut_keys),)], "keys string")
+    listed = keyed.sparkSession.sql("VALUES (?) AS cuts(keys)", [json.dumps(cut_keys)])
     parsed = F.from_json("keys", ArrayType(keyed.schema["_sort_key"].dataType))
     cuts = listed.select(F.sort_array(parsed)).scalar()
 

@@ -11,7 +11,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from cohortwatch.errors import MissingArtifactError, StoreError
+from cohortwatch.errors import MissingArtifactError, SizeLimitError, StoreError
+
+SMALL_FILE_BYTES = 256 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -43,16 +51,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str, limit: int = SMALL_FILE_BYTES) -> bytes:
+    """The content of a file; stops if it has more than ``limit`` bytes."""
     file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).getLen() > limit:
+        raise SizeLimitError(f"{path} has more than {limit} bytes")
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def require_artifacts(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Stop unless the folder holds all the named files or folders, naming each missing one."""
     missing = [name for name in names if not exists(spark, f"{folder}/{name}")]
