@@ -55,12 +55,11 @@ class ByteNetwork:
         by_pooled = by_score @ self.output.T * (features > 0)
         by_response = np.zeros_like(responses)
         np.put_along_axis(by_response, strongest, by_pooled[None], 0)
-        by_response = by_response.reshape(len(patches), -1)
-        by_byte = (by_response @ self.filters.T).reshape(-1, EMBEDDING_SIZE)
+        by_byte = (by_response @ self.filters.T.copy()).reshape(-1, EMBEDDING_SIZE)
         seen = runs.ravel().astype(np.intp)
         return {
             "embedding": np.column_stack([np.bincount(seen, part, 256) for part in by_byte.T]),
-            "filters": patches.T @ by_response * _FILTER_MASK,
+            "filters": (patches.swapaxes(1, 2) @ by_response).sum(axis=0) * _FILTER_MASK,
             "filter_bias": by_pooled.sum(axis=0),
             "output": features.T @ by_score,
             "output_bias": by_score.sum(axis=0),
@@ -69,8 +68,9 @@ class ByteNetwork:
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The byte runs, their embeddings, and the responses by position, window and filter."""
         runs = sliding_window_view(windows.T, _WIDEST, axis=0)
-        patches = self.embedding.take(runs, axis=0).reshape(-1, _WIDEST * EMBEDDING_SIZE)
-        return runs, patches, (patches @ self.filters).reshape(WINDOW_STEP, len(windows), -1)
+        patches = self.embedding.take(runs, axis=0).reshape(WINDOW_STEP, len(windows), -1)
+        # One small product per position stays on a single thread, which a busy machine can't stall.
+        return runs, patches, patches @ self.filters
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.filter_bias, 0)
