@@ -45,13 +45,13 @@ class CaseStore:
     def update_watchlist(self, assessments: DataFrame) -> DataFrame:
         """Save each student's last flagged assessment; returns the watchlist once verified."""
         self.watchlist.upsert(cases.new_cases(assessments))
-        self.watchlist.compact()
         return self._verified_watchlist(cases.flagged_assessments(assessments))
 
     def add_screened(self, screened: DataFrame, last_by: str) -> DataFrame:
         """Save the flagged students of a fresh screening; returns the watchlist once verified.
 
-        Each student's last row by the column ``last_by`` replaces any case stored so far.
+        Each student's last row by the column ``last_by`` replaces any case stored so far. Only
+        an assessment later than that case's replaces it in turn.
         """
         flagged = cases.flagged_cases(screened)
         self.watchlist.overrule(latest_per_key(flagged, ["student_id"], [last_by]))

@@ -47,10 +47,10 @@ def _fingerprint(files: DataFrame) -> str:
 
 def _stage(spark: SparkSession, location: str, source: str, job: Callable[[str], Run]) -> Run:
     """The newest run at the location if it was made from ``source``, else a new run of ``job``."""
-    for folder in VersionedFolder(spark, location).versions()[-1:]:
-        note = f"{folder}/{_INPUT_FILE}"
+    if newest := next(VersionedFolder(spark, location).newest_first(), None):
+        note = f"{newest.path}/{_INPUT_FILE}"
         if exists(spark, note) and read_text(spark, note) == source:
-            return Run(spark, folder)
+            return Run(spark, newest.path)
     run = job(location)
     write_text(spark, f"{run.folder}/{_INPUT_FILE}", source)
     return run

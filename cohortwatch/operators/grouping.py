@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.text import column_named
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """For each key, the whole row that comes last by ``order``; a null there comes first."""
     others = [column_named(name) for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")

@@ -2,12 +2,14 @@
 
 Outputs are never overwritten in place. Each run writes a new numbered folder and commits it by
 adding a marker to ``_commits``; readers follow the markers. A run that stops half way therefore
-changes nothing that a reader sees, and a job may read the very table that it replaces.
+changes nothing that a reader sees, and a job may read the very table that it replaces. Markers
+are found by their number and never listed, so they must stay when old folders are removed.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written the extension of their real format."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            file_system, source = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(source, target):
+                raise StoreError(f"{folder}/{name} could not be renamed")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if there is one already."""
     file_system, location = _locate(spark, path)
@@ -75,34 +87,59 @@ def require_artifacts(spark: SparkSession, folder: str, names: Iterable[str]) ->
         raise MissingArtifactError(folder, missing)
 
 
+class Version(NamedTuple):
+    """A committed folder, its number from 1, and the integers that its writer noted about it."""
+
+    number: int
+    path: str
+    note: dict[str, int]
+
+
 class VersionedFolder:
     """A location whose content is a series of committed folders. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[int, Version] = {}
+        self._count = 0
+
+    def count(self) -> int:
+        """The number of commits, in steps that are logarithmic in those not yet known."""
+        step = 1
+        while self._version(self._count + step):
+            self._count, step = self._count + step, 2 * step
+        while step := step // 2:
+            if self._version(self._count + step):
+                self._count += step
+        return self._count
+
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions, each looked up only when it is reached."""
+        return map(self._version, range(self.count(), 0, -1))
 
     def versions(self) -> list[str]:
         """The paths of all committed versions, oldest first."""
-        return [f"{self.root}/{name}" for name in list_names(self._spark, f"{self.root}/_commits")]
+        return [version.path for version in self.newest_first()][::-1]
 
     def latest(self) -> str:
         """The path of the newest committed version."""
-        versions = self.versions()
-        if not versions:
-            raise MissingArtifactError(self.root, ["a completed run"])
-        return versions[-1]
+        for version in self.newest_first():
+            return version.path
+        raise MissingArtifactError(self.root, ["a completed run"])
 
     def draft(self, kind: str) -> str:
         """An unused path for the next version; readers ignore it until it is committed."""
-        return f"{self.root}/{self._next_number()}-{uuid.uuid4().hex[:8]}-{kind}"
+        return f"{self.root}/{self.count() + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
 
-    def commit(self, draft: str) -> None:
+    def commit(self, draft: str, note: Mapping[str, int] | None = None) -> None:
         """Publish a draft, unless another writer has published since it was begun."""
-        name = draft.rpartition("/")[2]
-        if not name.startswith(self._next_number()):
+        name, number = draft.rpartition("/")[2], self.count() + 1
+        if not name.startswith(f"{number:08d}-"):
             raise StoreError(f"another writer changed {self.root}; run the job again")
-        write_text(self._spark, f"{self.root}/_commits/{name}", "")
+        # The marker is empty and says everything in its name, so it can't be half written.
+        marker = ",".join([name, *(f"{key}={value}" for key, value in (note or {}).items())])
+        write_text(self._spark, f"{self._marker_folder(number)}/{marker}", "")
 
     @contextmanager
     def new_version(self, kind: str = "run") -> Iterator[str]:
@@ -111,6 +148,13 @@ class VersionedFolder:
         yield draft
         self.commit(draft)
 
-    def _next_number(self) -> str:
-        newest = [path.rpartition("/")[2] for path in self.versions()[-1:]]
-        return f"{int(newest[0].partition('-')[0]) + 1 if newest else 1:08d}"
+    def _marker_folder(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}"
+
+    def _version(self, number: int) -> Version | None:
+        if number not in self._known:
+            for marker in list_names(self._spark, self._marker_folder(number))[:1]:
+                name, *noted = marker.split(",")
+                note = {key: int(value) for key, value in (pair.split("=") for pair in noted)}
+                self._known[number] = Version(number, f"{self.root}/{name}", note)
+        return self._known.get(number)

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs keep up to date: keyed tables and append-only logs.
+"""Parquet tables that jobs keep up to date: keyed tables, append-only logs and running totals.
 
 A table is its newest snapshot plus the batches saved since. Saving a batch costs as much as the
 batch, not as the table, until there are more than ``max_parts`` parts and they are merged. An
@@ -6,17 +6,26 @@ absent table reads as an empty one, and new columns widen it.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.operators.grouping import latest_per_key
 from cohortwatch.operators.reshaping import literal_table, union_all
-from cohortwatch.sources.storage import VersionedFolder
+from cohortwatch.sources.storage import Version, VersionedFolder
+from cohortwatch.sources.tables import write_table
 
 _SNAPSHOT, _BATCH = "snapshot", "batch"
 
+# Columns that the stores keep for themselves: the highest version that a row has overruled, and
+# the number of the commit that added a record to a log.
+_OVERRULED, _ADDED_IN = "_overruled", "_added_in"
+
+# A batch's ids are looked up as at most this many separate ranges.
+_ID_RANGES = 32
+
 
 class _StoredTable(ABC):
     def __init__(self, spark: SparkSession, root: str, schema: str, max_parts: int):
@@ -25,42 +34,52 @@ class _StoredTable(ABC):
         self._schema = schema
         self._max_parts = max_parts
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table's current rows."""
+        return self._stored().drop(_OVERRULED, _ADDED_IN)
 
     def exists(self) -> bool:
         """Whether anything was ever saved."""
-        return bool(self._folder.versions())
+        return self._folder.count() > 0
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with self._folder.new_version(_SNAPSHOT) as folder:
-            rows.write.parquet(folder)
+        self._save_snapshot(rows, {})
 
     def compact(self) -> None:
         """Merge the parts into one snapshot, so that reading is a plain scan again."""
-        if len(self._parts()) > 1:
-            self.replace(self.read())
+        if len(parts := self._parts()) > 1:
+            self._save_snapshot(self._stored(), parts[-1].note)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer read. A retention policy may remove them and their markers."""
-        current = set(self._parts())
-        return [path for path in self._folder.versions() if path not in current]
+        """Folders that are no longer read, and that a retention policy may remove."""
+        return self._folder.versions()[: -len(self._parts())]
 
-    def _parts(self) -> list[str]:
-        versions = self._folder.versions()
-        snapshots = [index for index, path in enumerate(versions) if path.endswith(_SNAPSHOT)]
-        return versions[max(snapshots, default=0) :]
+    @abstractmethod
+    def _stored(self) -> DataFrame:
+        """The current rows, with the store's own columns."""
+
+    def _parts(self) -> list[Version]:
+        parts = []
+        for version in self._folder.newest_first():
+            parts.append(version)
+            if version.path.endswith(_SNAPSHOT):
+                break
+        return parts[::-1]
 
     def _empty(self) -> DataFrame:
         return literal_table(self._spark, [], self._schema)
 
-    def _add_batch(self, rows: DataFrame) -> None:
-        draft = self._folder.draft(_BATCH)
+    def _save_snapshot(self, rows: DataFrame, note: dict) -> None:
+        draft = self._folder.draft(_SNAPSHOT)
         rows.write.parquet(draft)
-        if not self._spark.read.schema(rows.schema).parquet(draft).isEmpty():
-            self._folder.commit(draft)
+        self._folder.commit(draft, note)
+
+    def _add_batch(self, rows: DataFrame, describe: Callable[[DataFrame], dict | None]) -> None:
+        """Save rows with the note that ``describe`` gives of them as written; without one, don't."""
+        draft = self._folder.draft(_BATCH)
+        if (note := describe(write_table(rows, draft))) is not None:
+            self._folder.commit(draft, note)
         if len(self._parts()) > self._max_parts:
             self.compact()
 
@@ -81,13 +100,25 @@ class KeyedTable(_StoredTable):
         version: str | None = None,
         max_parts: int = 16,
     ):
-        super().__init__(spark, root, schema, max_parts)
+        super().__init__(spark, root, f"{schema}, {_OVERRULED} bigint", max_parts)
         self._key = list(key)
-        self._version = [version] if version else []
+        self._reached = F.greatest(version, _OVERRULED) if version else F.col(_OVERRULED)
 
-    def read(self) -> DataFrame:
-        """The current rows. Only keys that later batches touch go through an aggregation."""
-        parts = [self._spark.read.parquet(path) for path in self._parts()]
+    def upsert(self, rows: DataFrame) -> None:
+        """Save a batch that holds each key once. An empty batch changes nothing."""
+        self._add_batch(rows, lambda written: None if written.isEmpty() else {})
+
+    def overrule(self, rows: DataFrame) -> None:
+        """Like ``upsert``, but each row wins over its key's stored version and all below it.
+
+        So only a higher version replaces it, and a batch that arrives again does not.
+        """
+        reached = self._stored().select(*self._key, self._reached.alias(_OVERRULED))
+        self.upsert(rows.join(reached, self._key, "left"))
+
+    def _stored(self) -> DataFrame:
+        """Only keys that later batches touch go through an aggregation."""
+        parts = [self._spark.read.parquet(part.path) for part in self._parts()]
         if len(parts) < 2:
             return union_all([self._empty(), *parts])
 
@@ -95,45 +126,116 @@ class KeyedTable(_StoredTable):
         changes = union_all([self._empty(), *batches])
         touched = changes.select(*self._key)
         rivals = union_all([changes, base.join(touched, self._key, "left_semi")])
-        winners = latest_per_key(rivals, self._key, [*self._version, "_part"])
+        winners = latest_per_key(rivals, self._key, [self._reached, _OVERRULED, "_part"])
         untouched = base.join(touched, self._key, "left_anti")
         return union_all([self._empty(), untouched, winners]).drop("_part")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Save a batch that holds each key once. An empty batch changes nothing."""
-        self._add_batch(rows)
-
-    def overrule(self, rows: DataFrame) -> None:
-        """Like ``upsert``, but the rows win over any stored version. This rewrites the table."""
-        if not rows.isEmpty():
-            self.replace(union_all([self.read().join(rows, self._key, "left_anti"), rows]))
-
 
 class AppendLog(_StoredTable):
-    """Records with a numeric id, each stored once and never changed."""
+    """Records that are stored once and never changed.
+
+    A record is known by the integer ``id_column`` and any further ``identity`` columns. Each
+    commit notes the ids that its batch spans, and a merged snapshot is sorted by id, so a lookup
+    reads only the stretches of the log that it asks about.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, id_column: str, max_parts: int = 1_000
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        id_column: str,
+        identity: Sequence[str] = (),
+        max_parts: int = 1_000,
     ):
-        super().__init__(spark, root, schema, max_parts)
-        self._id = id_column
+        super().__init__(spark, root, f"{schema}, {_ADDED_IN} int", max_parts)
+        self._id, self._identity = id_column, [id_column, *identity]
 
-    def read(self) -> DataFrame:
-        """All records."""
+    def append(self, rows: DataFrame) -> None:
+        """Add those of the records, each given once, that the log does not hold yet."""
+        self.append_unseen(rows.join(self.near(rows), self._identity, "left_anti"))
+
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add records that the caller has already looked for in the log."""
+
+        def span(written: DataFrame) -> dict | None:
+            lowest, highest = written.agg(F.min(self._id), F.max(self._id)).first()
+            return None if lowest is None else {"lowest": lowest, "highest": highest}
+
+        self._add_batch(rows.withColumn(_ADDED_IN, F.lit(self.commits() + 1)), span)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The schema's columns of stored records, among them all with the id of one of the rows."""
         parts = self._parts()
+        ranges = self._id_ranges(rows) if parts else []
+
+        def is_needed(part: Version) -> bool:
+            if part.path.endswith(_SNAPSHOT):
+                return bool(ranges)
+            return any(a <= part.note["highest"] and part.note["lowest"] <= b for a, b in ranges)
+
+        inside = F.lit(False)
+        for lowest, highest in ranges:
+            inside |= F.col(self._id).between(lowest, highest)
+        return self._scan(list(filter(is_needed, parts))).where(inside).drop(_ADDED_IN)
+
+    def commits(self) -> int:
+        """How many commits the log has had."""
+        return self._folder.count()
+
+    def added_after(self, commits: int) -> DataFrame:
+        """The schema's columns of the records that came after that many commits."""
+        later = takewhile(lambda part: part.number > commits, reversed(self._parts()))
+        return self._scan(list(later)).where(F.col(_ADDED_IN) > commits).drop(_ADDED_IN)
+
+    def _stored(self) -> DataFrame:
+        if not (paths := [part.path for part in self._parts()]):
+            return self._empty()
+        return union_all([self._empty(), self._spark.read.parquet(*paths, mergeSchema=True)])
+
+    def _save_snapshot(self, rows: DataFrame, note: dict) -> None:
+        super()._save_snapshot(rows.orderBy(*self._identity), {})
+
+    def _scan(self, parts: list[Version]) -> DataFrame:
         if not parts:
             return self._empty()
-        return union_all([self._empty(), self._spark.read.parquet(*parts, mergeSchema=True)])
+        return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add those of the records, each id given once, that the log does not hold yet.
+    def _id_ranges(self, rows: DataFrame) -> list[tuple[int, int]]:
+        """Tight ranges around the rows' ids, so that one very late row doesn't widen the rest."""
+        ids, ends = rows.select(self._id), (F.min(self._id), F.max(self._id))
+        lowest, highest = ids.agg(*ends).first()
+        if lowest is None:
+            return []
+        stretch = F.shiftright(self._id, ((highest - lowest) // (_ID_RANGES - 1)).bit_length())
+        return [tuple(row[1:]) for row in ids.groupBy(stretch).agg(*ends).collect()]
 
-        Only the batch's range of ids is looked up, which lets Parquet skip the rest of the log.
-        """
-        parts = self._parts()
-        if parts:
-            lowest, highest = rows.agg(F.min(self._id), F.max(self._id)).first()
-            stored = self._spark.read.schema(rows.select(self._id).schema).parquet(*parts)
-            nearby = stored.where(F.col(self._id).between(lowest, highest))
-            rows = rows.join(nearby, self._id, "left_anti")
-        self._add_batch(rows)
+
+class RunningTotals(_StoredTable):
+    """Sums per key over the records of a log, in which each record counts exactly once.
+
+    The schema's columns after the key are the sums. A batch holds what the newest records add,
+    and its commit notes how far the log has been read, so the two can't part in a crash.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, max_parts: int = 16):
+        super().__init__(spark, root, schema, max_parts)
+        self._key, *self._measures = self._empty().columns
+
+    def catch_up(self, log: AppendLog, amounts: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the records not yet counted; ``amounts`` gives each its key and what it adds."""
+        parts, commits = self._parts(), log.commits()
+        counted = parts[-1].note["through"] if parts else 0
+        if commits > counted:
+            added = self._summed(amounts(log.added_after(counted)))
+            self._add_batch(added, lambda _: {"through": commits})
+
+    def _stored(self) -> DataFrame:
+        if not (paths := [part.path for part in self._parts()]):
+            return self._empty()
+        stored = self._spark.read.schema(self._schema).parquet(*paths)
+        return self._summed(stored) if len(paths) > 1 else stored
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.zeroifnull(F.sum(F.col(n).cast("bigint"))).alias(n) for n in self._measures)
+        return rows.groupBy(self._key).agg(*sums)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from cohortwatch.errors import MissingArtifactError, SizeLimitError, StoreError
 from cohortwatch.execution import collect_at_most
 from cohortwatch.operators.reshaping import literal_table
+from cohortwatch.sources import storage
 from cohortwatch.sources.outputs import latest_run, new_run
 from cohortwatch.sources.storage import VersionedFolder
-from cohortwatch.sources.stores import AppendLog, KeyedTable
+from cohortwatch.sources.stores import AppendLog, KeyedTable, RunningTotals
 from tests.support import assert_same_rows
 
 SCHEMA = "name string, version bigint, note string"
@@ -43,6 +44,18 @@ def test_overruling_ignores_versions(table, rows):
     assert_same_rows(table.read(), [("a", None, "new"), ("b", 1, "kept")])
 
 
+def test_only_a_higher_version_replaces_an_overruling_row(spark, table, rows, output_dir):
+    table.upsert(rows(("a", 5, "old"), ("b", 1, "kept")))
+    for note in ("first", "second"):
+        table.overrule(rows(("a", None, note)))
+    assert spark.read.parquet(VersionedFolder(spark, output_dir).latest()).count() == 1
+    for _ in ("before compaction", "after compaction"):
+        table.upsert(rows(("a", 5, "old")))
+        assert_same_rows(table.read(), [("a", None, "second"), ("b", 1, "kept")])
+    table.upsert(rows(("a", 6, "newer")))
+    assert_same_rows(table.read(), [("a", 6, "newer"), ("b", 1, "kept")])
+
+
 def test_new_columns_widen_the_table(table, rows):
     table.upsert(rows(("a", 1, "x")))
     table.upsert(rows(("b", 2, "y")).drop("note").withColumn("room", F.lit("B12")))
@@ -77,6 +90,35 @@ def test_a_log_keeps_earlier_records_and_takes_no_id_twice(spark, rows, output_d
     assert_same_rows(log.read(), [("a", 1, "first"), ("a", 2, "first"), ("a", 9, "first")])
 
 
+def test_a_very_late_record_does_not_make_a_lookup_read_the_whole_log(spark, rows, output_dir):
+    log = AppendLog(spark, output_dir, SCHEMA, "version")
+    for start in range(-1_000, 3_000, 1_000):
+        log.append(rows(("a", start, "x"), ("a", start + 9, "x")).coalesce(1))
+    near = log.near(rows(("late", -1_000, "x"), ("new", 5_000, "x")))
+    assert len(near.inputFiles()) == 1
+    assert_same_rows(near, [("a", -1_000, "x")])
+
+
+def test_totals_count_each_record_once_across_compactions(spark, rows, output_dir):
+    log = AppendLog(spark, f"{output_dir}/log", SCHEMA, "version", max_parts=2)
+    totals = RunningTotals(spark, f"{output_dir}/sums", "name string, version bigint", max_parts=2)
+    for version in range(1, 6):
+        log.append(rows((None, version, "new"), (None, version - 1, "again")))
+        if version != 2:
+            totals.catch_up(log, lambda added: added)
+            totals.catch_up(log, lambda added: added)
+    assert_same_rows(totals.read(), [(None, 15)])
+
+
+def test_finding_the_newest_commit_does_not_list_them_all(spark, output_dir, monkeypatch):
+    writer = VersionedFolder(spark, output_dir)
+    for _ in range(100):
+        writer.commit(newest := writer.draft("run"))
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *args: listed.append(1) or list_names(*args))
+    assert VersionedFolder(spark, output_dir).latest() == newest and len(listed) <= 14
+
+
 def test_only_a_finished_run_is_visible(spark, output_dir):
     with pytest.raises(MissingArtifactError):
         latest_run(spark, output_dir)
