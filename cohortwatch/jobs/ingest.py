@@ -97,13 +97,10 @@ def ingest_upload_files(files: DataFrame, output_dir: str) -> Run:
 
 def as_uploads(ingested: Run) -> tuple[DataFrame, DataFrame]:
     """The output of ``ingest_upload_files`` as the uploads and rows that screening takes."""
-    headers = ingested.table("headers")
-    extra_names = csv_files.extra_column_names(headers, UPLOAD_TEXT_COLUMNS)
     rows = with_windows(ingested.table("records"), [], FILE_RECORD_KEY, row_id=row_number())
     renamed = {"file_id": "upload_id", "header": "header_names"}
-    return headers.withColumnsRenamed(renamed), csv_files.widen(
-        rows.withColumnsRenamed(renamed).drop("record_no"), extra_names
-    )
+    uploads = ingested.table("headers").withColumnsRenamed(renamed)
+    return uploads, rows.withColumnsRenamed(renamed).drop("record_no")
 
 
 def split_case_files(files: DataFrame) -> DataFrame:
@@ -114,8 +111,8 @@ def split_case_files(files: DataFrame) -> DataFrame:
 def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID_PREFIX) -> Run:
     """Fold saved case files into one watchlist; a student's last record wins, whole.
 
-    Saves ``watchlist``, with every column seen in any file, as a table and as CSV, and the table
-    ``rejected``.
+    Saves the tables ``watchlist``, with unexpected columns in a map, and ``rejected``. The
+    watchlist is also saved as CSV, with every column seen in any file.
     """
     student_id = F.when(
         F.array_contains("header", "student_id"), F.coalesce("student_id", F.lit(UNASSIGNED_ID))
@@ -126,15 +123,12 @@ def merge_case_files(files: DataFrame, output_dir: str, id_prefix: str = CASE_ID
     split = split_case_files(files)
     with new_run(files.sparkSession, output_dir) as run, cached(split):
         readable = split.where(F.col("problem").isNull())
-        extra_names = csv_files.extra_column_names(readable, UPLOAD_TEXT_COLUMNS)
+        others = F.explode(F.array_except("header", F.lit(list(UPLOAD_TEXT_COLUMNS))))
         records = csv_files.named_records(split, UPLOAD_TEXT_COLUMNS, keep=["header"])
         identified = records.withColumns(identity).drop("header")
         latest = latest_per_key(identified, ["student_id"], FILE_RECORD_KEY)
-        run.write_tables(
-            watchlist=csv_files.widen(latest, extra_names),
-            rejected=csv_files.unreadable_files(split),
-        )
-        run.write_csv("watchlist", run.table("watchlist"))
+        run.write_tables(watchlist=latest, rejected=csv_files.unreadable_files(split))
+        run.write_csv("watchlist", run.table("watchlist"), readable.select(others))
     return run
 
 

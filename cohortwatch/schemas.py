@@ -63,6 +63,9 @@ GPA_FEATURES = REGISTRY_FEATURES.only(REQUIRED_UPLOAD_FIELDS)
 
 UPLOAD_TEXT_COLUMNS = ("student_id", "student_name", *REGISTRY_FIELDS, "remark")
 
+# A map from heading to cell that holds whatever other columns a received file has.
+EXTRA_COLUMNS = "extra_columns"
+
 # What tells records apart in a table, and in the output of a file ingest.
 RECORD_KEY = ("record_id",)
 FILE_RECORD_KEY = ("file_id", "record_no")

@@ -1,10 +1,13 @@
 """CSV exports that spreadsheets open and that read back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.functions.text import column_named
-from cohortwatch.schemas import require_columns
+from cohortwatch.operators.reshaping import literal_table, union_all
+from cohortwatch.schemas import EXTRA_COLUMNS, require_columns
+from cohortwatch.sources.storage import change_extension
 
 # UTF-8 with a header, quotes doubled, and white space and line breaks in cells kept as they are.
 _DIALECT = {
@@ -20,10 +23,59 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder of CSV files. Null and empty text both become an empty cell."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(folder, quoteAll=True)
+def write_csv(rows: DataFrame, folder: str, headings: DataFrame | None = None) -> None:
+    """Write rows to a new folder of CSV files. Null and empty text both become an empty cell.
+
+    A map ``extra_columns`` becomes one column for each of its keys, or for each text in
+    ``headings``. There may be any number of them.
+    """
+    if dict(rows.dtypes).get(EXTRA_COLUMNS) == "map<string,string>":
+        keys = rows.select(F.explode(F.map_keys(EXTRA_COLUMNS)))
+        _write_spread(rows, folder, keys if headings is None else headings)
+    else:
+        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+        writer.csv(folder, quoteAll=True)
+
+
+def _line(cells: Column) -> Column:
+    doubled = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(doubled, '","', null_replacement=""), F.lit('"'))
+
+
+def _labelled(headings: DataFrame, fixed: list[str]) -> Column:
+    """The sorted headings as an array of (name, label).
+
+    Readers may ignore case, so a label gets underscores added until no other column has it.
+    """
+    taken = literal_table(headings.sparkSession, [(name,) for name in ["", *fixed]], "name string")
+    names = headings.toDF("name").distinct().withColumn("extra", F.lit(True))
+    stem = F.lower(F.rtrim("name", F.lit("_")))
+    alike = Window.partitionBy(stem).orderBy("extra", F.length("name"), "name")
+    width = F.col("place") + F.max(F.length("name") - F.col("place")).over(alike)
+    return (
+        union_all([taken, names])
+        .withColumn("place", F.row_number().over(alike))
+        .withColumn("label", F.rpad("name", width, "_"))
+        .where("extra")
+        .agg(F.sort_array(F.collect_list(F.struct("name", "label"))))
+        .scalar()
+    )
+
+
+def _write_spread(rows: DataFrame, folder: str, headings: DataFrame) -> None:
+    """Build the lines from arrays, so that the plan is no wider for more headings."""
+    fixed = [name for name in rows.columns if name != EXTRA_COLUMNS]
+    cells = F.concat(
+        F.array(*(column_named(name).cast("string") for name in fixed)),
+        F.transform("_extra.name", lambda name: F.try_element_at(EXTRA_COLUMNS, name)),
+    )
+    # The low 33 bits of this id count the rows of a task, which begins a new file at each limit.
+    begins_file = F.monotonically_increasing_id() % 2**33 % _RECORDS_PER_FILE == 0
+    header = F.when(F.col("_begins_file"), _line(F.concat(F.lit(fixed), "_extra.label")))
+    marked = rows.withColumns({"_extra": _labelled(headings, fixed), "_begins_file": begins_file})
+    lines = marked.select(F.concat_ws("\n", header, _line(cells)))
+    lines.write.options(maxRecordsPerFile=_RECORDS_PER_FILE).text(folder, lineSep="\n")
+    change_extension(rows.sparkSession, folder, ".txt", ".csv")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -11,10 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.execution import collect_at_most
 from cohortwatch.functions.text import null_if_missing
-
-MAX_COLUMNS = 2_000
+from cohortwatch.schemas import EXTRA_COLUMNS
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 
@@ -112,27 +110,5 @@ def named_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]
         (F.col("index") + 1).alias("record_no"),
         *keep,
         *(cell(F.col("positions")[index]).alias(name) for index, name in enumerate(columns)),
-        F.transform_values("extra_positions", lambda _, at: cell(at)).alias("extra_columns"),
+        F.transform_values("extra_positions", lambda _, at: cell(at)).alias(EXTRA_COLUMNS),
     )
-
-
-def extra_column_names(files: DataFrame, known: Sequence[str]) -> list[str]:
-    """The sorted headings in the files' headers that are not among the ``known`` ones."""
-    names = files.select(F.explode(F.array_except("header", F.lit(list(known))))).distinct()
-    return sorted(row[0] for row in collect_at_most(names, MAX_COLUMNS, "different headings"))
-
-
-def widen(records: DataFrame, extra_names: Sequence[str]) -> DataFrame:
-    """Replace the map ``extra_columns`` by one column for each of the names.
-
-    Spark ignores case in column names, so a name that is taken gets underscores added.
-    """
-    taken = {name.lower() for name in records.columns} | {""}
-    added = {}
-    for name in extra_names:
-        free = name
-        while free.lower() in taken:
-            free += "_"
-        taken.add(free.lower())
-        added[free] = F.try_element_at("extra_columns", F.lit(name))
-    return records.withColumns(added).drop("extra_columns")

@@ -52,12 +52,16 @@ def _parsed(runs: DataFrame) -> DataFrame:
     """Add ``document``: results_json as a variant if it is one complete JSON object, else null.
 
     The parser stops after the first value, so the text is put in a list to expose what trails it.
-    The generator keeps filters on the result from parsing it a second time.
+    That list ends with the text's own digest, which no text can hold. The generator keeps filters
+    on the result from parsing it a second time. Of a repeated key the last value counts.
     """
+    runs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("results_json")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).cast("array<variant>")
-    parsed = runs.withColumn("values", F.explode(F.array(listed)))
-    is_one_object = text.rlike(r"\A\s*\{") & (F.size("values") == 2)
+    listed = F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]'))
+    values = F.try_parse_json(listed).cast("array<variant>")
+    parsed = runs.withColumn("values", F.explode(F.array(values)))
+    ends_after_one = F.get("values", 1).cast("string") == F.sha2(text, 256)
+    is_one_object = text.rlike(r"\A\s*\{") & ends_after_one
     return parsed.withColumn("document", F.when(is_one_object, F.get("values", 0)))
 
 

@@ -1,15 +1,18 @@
 """The service's Parquet tables, kept side by side in one folder as ``NAME.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.execution import spread_over_cores
 from cohortwatch.functions.text import column_named
-from cohortwatch.operators.reshaping import literal_table
-from cohortwatch.operators.windows import row_number, with_windows
+from cohortwatch.operators.reshaping import literal_table, union_all
 from cohortwatch.schemas import WATCHLIST
 from cohortwatch.sources.storage import exists
 
+_FILES_PER_PART = 200_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; that may be a single file or a folder of files."""
@@ -50,17 +53,30 @@ def read_source_files(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     return spread_over_cores(files.select("file_id", "file_path", "file_bytes"))
 
 
-def read_file_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_file_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Files below a folder in the form of ``read_source_files``, numbered in path order.
 
-    Spark passes over files of zero bytes, so they appear neither as read nor as rejected.
+    The extension matches in any case, and a file of zero bytes is a row like any other. Spark
+    lists the files in the application's own process, so they are numbered there. The numbers
+    are broadcast to the scan in bounded parts, and no file's bytes are shuffled.
     """
-    listed = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
-    files = listed.load(folder, recursiveFileLookup=True)
-    numbers = with_windows(files.select("path"), [], ["path"], file_id=row_number())
-    return files.join(numbers, "path").select(
-        "file_id", F.col("path").alias("file_path"), F.col("content").alias("file_bytes")
-    )
+    pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
+    files = reader.load(folder, recursiveFileLookup=True)
+    # The listing spells a local path as file:///a, and the scan as file:/a.
+    uris = sorted(uri.replace(":///", ":/", 1) for uri in files.inputFiles())
+    uri = F.col("_metadata.file_path")
+
+    def read_part(start: int) -> DataFrame:
+        part = uris[start : start + _FILES_PER_PART]
+        listed = [(number, unquote(name), name) for number, name in enumerate(part, start + 1)]
+        numbers = literal_table(spark, listed, "file_id bigint, file_path string, uri string")
+        scanned = files.where(uri.between(min(part, default=""), max(part, default="")))
+        read = scanned.select(uri.alias("uri"), F.col("content").alias("file_bytes"))
+        empty = numbers.join(read, "uri", "left_anti").withColumn("file_bytes", F.lit(b""))
+        return F.broadcast(numbers).join(read, "uri").union(empty).drop("uri")
+
+    return union_all(map(read_part, range(0, max(len(uris), 1), _FILES_PER_PART)))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import csv
 import io
 import random
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -18,8 +19,9 @@ from cohortwatch.operators.reshaping import literal_table
 from cohortwatch.plans.cases.queries import decisions_csv_export
 from cohortwatch.plans.files import queries
 from cohortwatch.schemas import COURSE_FEATURES, UPLOAD_TEXT_COLUMNS
-from cohortwatch.sources import csv_export, csv_files
+from cohortwatch.sources import csv_export, csv_files, tables
 from cohortwatch.sources.outputs import latest_run
+from cohortwatch.sources.tables import read_file_folder
 from tests.support import assert_same_rows, connect, load, source_files
 
 COURSE_COLUMNS = sorted({*COURSE_FEATURES.names, "g3"} - {"subject"})
@@ -141,6 +143,33 @@ def test_course_files(spark, larger_dir, output_dir):
     assert run.metadata()["failed"] == sum(row[-1] for row in expected)
 
 
+def test_a_file_with_thousands_of_columns_merges(spark, output_dir):
+    names = [f'c "{number}", é' for number in range(2_001)]
+    wide = io.StringIO()
+    csv.writer(wide).writerows([["student_id", *names], ["A", *(f"{name}\n" for name in names)]])
+    contents = [b"student_id,gone,x,X,x_\nB,1,2,3,4\n", wide.getvalue().encode(), b"student_id\nB\n"]
+    run = ingest.merge_case_files(source_files(spark, contents), output_dir)
+
+    merged = {}
+    for path in Path(run.folder).glob("watchlist.csv/*.csv"):
+        with path.open(encoding="utf-8", newline="") as export:
+            merged |= {row["student_id"]: row for row in csv.DictReader(export)}
+    assert all(merged["A"][name] == f"{name}\n" and merged["B"][name] == "" for name in names)
+    assert {"gone", "X", "x_", "x__"} <= merged["B"].keys()
+
+
+def test_a_folder_is_read_whatever_the_case_or_size_of_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FILES_PER_PART", 2)
+    contents = {"a é%20.csv": b"remark\nfirst\n", "b.csv": b"", "c.CSV": b"remark\nlast\n", "d.txt": b"x"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = read_file_folder(spark, str(tmp_path), "csv")
+    run = ingest.ingest_upload_files(files, str(tmp_path / "output"))
+    assert_same_rows(run.table("records").select("file_id", "remark"), [(1, "first"), (3, "last")])
+    assert_same_rows(run.table("rejected"), [(2, f"file:{tmp_path}/b.csv", "EMPTY")])
+    assert read_file_folder(spark, str(tmp_path), "xlsx").isEmpty()
+
+
 def test_a_course_file_of_no_known_subject_is_rejected(spark, output_dir):
     content = ";".join(COURSE_COLUMNS).encode() + b"\n1;2\n"
     run = ingest.ingest_course_files(source_files(spark, [content]), output_dir)

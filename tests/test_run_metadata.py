@@ -15,11 +15,17 @@ def runs(spark, *documents):
 
 def test_only_one_complete_object_is_readable(spark):
     broken = ["", "[{}]", "7", "null", '{"a": 1', "{} {}", "{}}", '{}, "b": 1', "{'a': 1}"]
+    broken += ['{"records":1},2] junk', "{},0]"]
     found = run_metadata.unreadable_runs(runs(spark, None, *broken, " {}\n"))
     expected = enumerate(["MISSING"] + ["MALFORMED"] * len(broken))
     assert_same_rows(found.select("run_id", "reason"), expected)
 
 
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    settings = run_metadata.current_settings(runs(spark, '{"records": 1, "records": 2}'))
+    assert settings.first().records == 2
+
+
 def test_older_runs_never_fill_the_gaps_of_the_latest(spark):
     older = '{"median_cgpa": 3.5, "records": 9}'
     history = runs(spark, older, '{"records": null, "features": ["b", "a"]}', "{")
