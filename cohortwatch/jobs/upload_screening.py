@@ -1,15 +1,24 @@
 """Screening of current students with saved GPA models: whole class lists, or typed records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.execution import cached, run_concurrently
+from cohortwatch.functions.risk import is_flagged
+from cohortwatch.functions.text import clean_student_id
 from cohortwatch.jobs.case_management import CaseStore
 from cohortwatch.jobs.gpa_training import GpaModels
 from cohortwatch.operators import cases, screening
 from cohortwatch.operators import uploads as upload_checks
 from cohortwatch.operators.cohort import screening_summary
-from cohortwatch.schemas import PROBABILITY, REGISTRY_FIELDS, require_columns
+from cohortwatch.schemas import (
+    PROBABILITY,
+    REGISTRY_FIELDS,
+    REQUIRED_UPLOAD_FIELDS,
+    require_columns,
+)
 from cohortwatch.sources.outputs import Run, new_run
 
 
@@ -19,12 +28,14 @@ def screen_class_lists(
     models_dir: str,
     output_dir: str,
     cases_dir: str | None = None,
+    required: Sequence[str] = REQUIRED_UPLOAD_FIELDS,
 ) -> Run:
     """Check each upload, then score, band, explain and rank the rows of the accepted ones.
 
-    Saves ``results`` as a table and, with the advice also in sentences, as CSV; a ``summary``
-    per upload; every upload's ``quality``; and the ``rejected`` uploads, whose verdict is the
-    reason. Given ``cases_dir``, it puts the flagged students on the watchlist there.
+    An upload must have the ``required`` columns, whichever of them the models use. Saves
+    ``results`` as a table and, with the advice also in sentences, as CSV; a ``summary`` per
+    upload; every upload's ``quality``; and the ``rejected`` uploads, whose verdict is the reason.
+    Given ``cases_dir``, it puts each flagged student on the watchlist there under ``case_id``.
     """
     spark = rows.sparkSession
     models = GpaModels.load(spark, models_dir)
@@ -32,13 +43,14 @@ def screen_class_lists(
     require_columns(rows, ["row_id", "upload_id", "student_id", "student_name", *REGISTRY_FIELDS])
 
     with new_run(spark, output_dir) as run:
-        gate = upload_checks.quality_gate(uploads, rows, models.features)
+        gate = upload_checks.quality_gate(uploads, rows, required)
         quality = run.write_table("quality", gate)
         is_accepted = F.col("verdict").isin(*upload_checks.ACCEPTED_VERDICTS)
         accepted = uploads.join(quality.where(is_accepted), "upload_id", "left_semi")
 
-        students = upload_checks.parse_numbers(upload_checks.assign_identities(accepted, rows))
-        with cached(screening.screen_live(models.score(students))) as banded:
+        identified = upload_checks.assign_identities(accepted, rows).drop("row_no")
+        scored = models.score(upload_checks.parse_numbers(identified))
+        with cached(screening.screen_live(scored).withColumn("case_id", _case_id())) as banded:
             ranked = screening.with_review_position(banded, "row_id", by=["upload_id"])
             results = run.write_table("results", screening.with_advice(ranked, models.boundaries))
 
@@ -55,12 +67,17 @@ def screen_class_lists(
     return run
 
 
-def _as_cases(results: DataFrame) -> DataFrame:
+def _case_id() -> Column:
+    """The id of a flagged row's case on the watchlist; null for any other row."""
     # Generated ids restart in every upload; unqualified, one list's cases would erase another's.
     qualified = F.concat_ws("@", "student_id", "upload_id")
     student_id = F.when(F.col("id_is_generated"), qualified).otherwise(F.col("student_id"))
-    identified = cases.with_clean_identity(results.withColumn("student_id", student_id))
-    return identified.drop("id_is_generated", "row_no", "position")
+    return F.when(is_flagged(F.col("risk_level")), clean_student_id(student_id))
+
+
+def _as_cases(results: DataFrame) -> DataFrame:
+    identified = cases.with_clean_identity(results.withColumn("student_id", F.col("case_id")))
+    return identified.drop("case_id", "id_is_generated", "position")
 
 
 def screen_students(

@@ -18,17 +18,19 @@ from cohortwatch.functions.text import (
     running_id,
 )
 from cohortwatch.operators.joins import lookup
+from cohortwatch.operators.reshaping import union_all
 from cohortwatch.operators.windows import group_min, row_number, with_windows
-from cohortwatch.schemas import GPA_COLUMNS, REQUIRED_UPLOAD_FIELDS
+from cohortwatch.schemas import GPA_COLUMNS, REQUIRED_UPLOAD_FIELDS, has_column
 
 UPLOAD_ID_PREFIX = "UPLOAD-"
 PREVIEW_ROWS = 15
 ACCEPTED_VERDICTS = ("CLEAN", "WARNING")
 
 
-def content_columns(rows: DataFrame) -> list[str]:
-    """The columns that came from the file, as opposed to those that place a row."""
-    return [name for name in rows.columns if name not in ("row_id", "upload_id")]
+def content_digest(rows: DataFrame) -> Column:
+    """SHA-256 of the cells that came from the file, to compare rows without shuffling their text."""
+    cells = (column_named(name) for name in rows.columns if name not in ("row_id", "upload_id"))
+    return F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))
 
 
 def preview(rows: DataFrame, length: int = PREVIEW_ROWS) -> DataFrame:
@@ -57,9 +59,8 @@ def invalid_cells(rows: DataFrame) -> DataFrame:
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row of their upload: the ``first_row_id`` and a ``copy_no``."""
-    content = F.struct(*map(column_named, content_columns(rows))).alias("content")
     numbered = with_windows(
-        rows.select("row_id", "upload_id", content),
+        rows.select("row_id", "upload_id", content_digest(rows).alias("content")),
         by=["upload_id", "content"],
         order=["row_id"],
         first_row_id=group_min("row_id"),
@@ -102,15 +103,12 @@ def quality_gate(
     WARNING; otherwise it is CLEAN. Only columns that the file has are counted.
     """
     # The rows shrink to one per upload before they meet their header.
-    distinct = rows.groupBy("upload_id", *map(column_named, content_columns(rows))).agg(
-        F.count("*").alias("_copies")
-    )
     findings = cell_findings(required)
-    tallies = with_gpa_problems(distinct).groupBy("upload_id").agg(
-        F.sum("_copies").alias("row_count"),
-        (F.sum("_copies") - F.count("*")).alias("duplicate_rows"),
+    tallies = with_gpa_problems(rows).groupBy("upload_id").agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct(content_digest(rows))).alias("duplicate_rows"),
         *(
-            F.sum(F.when(found, F.col("_copies"))).alias(f"{count}_{name}")
+            F.count_if(found).alias(f"{count}_{name}")
             for count, by_column in findings.items()
             for name, found in by_column.items()
         ),
@@ -145,12 +143,18 @@ def quality_gate(
     return report.withColumn("verdict", verdict)
 
 
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``row_no``: the row's place in its upload, from 1."""
+    return with_windows(rows, ["upload_id"], ["row_id"], row_no=row_number())
+
+
 def assign_identities(
     uploads: DataFrame, rows: DataFrame, prefix: str = UPLOAD_ID_PREFIX
 ) -> DataFrame:
-    """The rows of the listed uploads with a ``row_no``, and with ids and names if files lack them.
+    """The rows of the listed uploads, with ids and names where their files lack them.
 
     ``id_is_generated`` marks the ids that were made here; they are unique only in their upload.
+    They follow ``row_no``. If the rows have none, just those that need an id are numbered.
     """
     lacks = {
         name: F.size(absent_names([name], F.col("header_names"))) > 0
@@ -161,8 +165,10 @@ def assign_identities(
         lacks["student_id"].alias("id_is_generated"),
         lacks["student_name"].alias("_lacks_name"),
     )
-    numbered = with_windows(rows, ["upload_id"], ["row_id"], row_no=row_number())
-    listed = lookup(numbered, headers, ["upload_id"], ["row_id"], how="inner", keys_like=rows)
+    listed = lookup(rows, headers, ["upload_id"], ["row_id"], how="inner")
+    if not has_column(rows, "row_no"):
+        anonymous = with_row_numbers(listed.where("id_is_generated"))
+        listed = union_all([anonymous, listed.where(~F.col("id_is_generated"))])
     generated = F.when(F.col("id_is_generated"), running_id(prefix, F.col("row_no")))
     unnamed = F.when(F.col("_lacks_name"), UNKNOWN_NAME)
     return listed.withColumns(

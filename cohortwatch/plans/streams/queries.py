@@ -45,7 +45,7 @@ def stream_interventions(
     """One current intervention per flagged student, kept while advisers' decisions stream in."""
     watchlist = read_live_cases(spark, data_dir)
     store = CaseStore(spark, output_dir or scratch_folder(spark, "streamed-cases"), watchlist)
-    wait_for(*cases.maintain_interventions(_stream(spark, data_dir, "adviser_decisions"), store))
+    wait_for(cases.maintain_interventions(_stream(spark, data_dir, "adviser_decisions"), store))
     return store.interventions.read().select(
         "student_id",
         "warning_level",
@@ -104,7 +104,7 @@ def stream_score_uploads(
     output_dir = output_dir or scratch_folder(spark, "streamed-scores")
     if models_dir is None:
         models_dir = f"{output_dir}/models"
-        if not VersionedFolder(spark, models_dir).versions():
+        if not VersionedFolder(spark, models_dir).count():
             refresh_gpa_models(read_table(spark, data_dir, "graduates"), models_dir)
     scorer = UploadScorer(spark, output_dir)
     wait_for(scorer.follow(_stream(spark, data_dir, "upload_rows"), models_dir))

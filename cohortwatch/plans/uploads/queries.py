@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.jobs.gpa_training import refresh_gpa_models
 from cohortwatch.jobs.upload_screening import screen_class_lists
-from cohortwatch.operators import uploads
+from cohortwatch.operators import drift, uploads
 from cohortwatch.schemas import PREDICTED_CGPA, PROBABILITY, REQUIRED_UPLOAD_FIELDS
 from cohortwatch.session import scratch_folder
 from cohortwatch.sources.tables import read_table
@@ -42,10 +42,17 @@ def upload_assign_ids(
     spark: SparkSession, data_dir: str, prefix: str = uploads.UPLOAD_ID_PREFIX
 ) -> DataFrame:
     """Uploaded rows with a running id and a default name where their file has no such column."""
-    identified = uploads.assign_identities(*_uploads_and_rows(spark, data_dir), prefix)
+    listed, rows = _uploads_and_rows(spark, data_dir)
+    identified = uploads.assign_identities(listed, uploads.with_row_numbers(rows), prefix)
     return identified.select("row_id", "upload_id", "row_no", "student_id", "student_name")
 
 
+def upload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each upload's programmes and GPAs lie from those that the models learned from."""
+    cohort = read_table(spark, data_dir, "graduates").dropna(subset="final_cgpa")
+    return drift.upload_drift(read_table(spark, data_dir, "upload_rows"), cohort)
+
+
 def screen_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:

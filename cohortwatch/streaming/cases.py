@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.execution import cached
+from cohortwatch.execution import run_concurrently
 from cohortwatch.jobs.case_management import CaseStore
 from cohortwatch.operators import cases
-from cohortwatch.streaming.deduplication import first_deliveries
+from cohortwatch.sources.stores import AppendLog, RunningTotals
 from cohortwatch.streaming.runtime import start
 
 
@@ -29,29 +29,30 @@ def maintain_watchlist(
 
 def maintain_interventions(
     decisions: DataFrame, store: CaseStore, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each flagged student's last decision, with the number of ``decisions`` so far.
 
-    A second stream sets aside the decisions on students who have no flagged case.
+    Decisions on students who have no flagged case are set aside.
     """
-    latest = F.max_by(F.struct(*cases.DECISION_FIELDS, "decision_id"), "decision_id")
-    per_student = (
-        first_deliveries(decisions, ["decision_id"])
-        .groupBy("student_id")
-        .agg(latest.alias("latest"), F.count("*").alias("decisions"))
-        .select("student_id", "latest.*", "decisions")
-    )
+    spark, folder = store.spark, f"{store.root}/decision_counts"
+    seen = AppendLog(spark, f"{folder}/seen", "decision_id bigint, student_id string", "decision_id")
+    counts = RunningTotals(spark, f"{folder}/totals", "student_id string, decisions bigint")
 
     def save_current(batch: DataFrame) -> None:
-        # A join may skip an input, but state is committed only for partitions that are computed.
-        with cached(batch.repartition("student_id")) as changed:
-            if changed.count():
-                store.save_current_decisions(changed)
-
-    return [
-        start(per_student, save_current, f"{store.root}/progress/interventions", every),
-        start(decisions, store.set_aside_unmatched, f"{store.root}/progress/unmatched", every),
-    ]
+        seen.append(batch.select("decision_id", "student_id").distinct())
+        counts.catch_up(seen, lambda added: added.withColumn("decisions", F.lit(1)))
+        # A late decision changes the count of a record that it must not replace.
+        arrived = cases.latest_decisions(batch)
+        stored = store.interventions.read().join(arrived, "student_id", "left_semi")
+        current = cases.latest_decisions(arrived.union(stored.select(arrived.columns)))
+        store.save_current_decisions(current.join(counts.read(), "student_id"))
+
+    def save(batch: DataFrame) -> None:
+        run_concurrently(
+            spark, lambda: save_current(batch), lambda: store.set_aside_unmatched(batch)
+        )
+
+    return start(decisions, save, f"{store.root}/progress/interventions", every)
 
 
 def maintain_followup_log(

@@ -1,21 +1,20 @@
 """Streams that keep running counts in a stored table.
 
-Each batch saves the new totals of the keys that it touched, not increments, so a batch that is
-delivered again after a stop overwrites them with the same numbers.
+Each batch adds what is new in it to a narrow log, and the counts then catch up with that log.
+Both steps can be repeated, so a batch that is delivered again after a stop counts once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.functions.risk import level_counts, probability_level
-from cohortwatch.operators.reshaping import union_all
-from cohortwatch.operators.uploads import cell_findings, content_columns, with_gpa_problems
+from cohortwatch.functions.risk import LEVELS, probability_level
+from cohortwatch.operators.uploads import cell_findings, content_digest, with_gpa_problems
 from cohortwatch.schemas import PROBABILITY
-from cohortwatch.sources.stores import KeyedTable
-from cohortwatch.streaming.deduplication import first_deliveries
+from cohortwatch.sources.stores import AppendLog, RunningTotals
 from cohortwatch.streaming.runtime import start
 
+_ASSESSED = "assessment_id bigint, assessed_on date, level string"
 _DAILY_RISK = """
     assessed_on date, low bigint, moderate bigint, high bigint, critical bigint, unscored bigint
 """
@@ -23,6 +22,7 @@ _UPLOAD_QUALITY = """
     upload_id bigint, row_count bigint, duplicate_rows bigint, missing_values bigint,
     out_of_range bigint, not_numeric bigint
 """
+_CHECKED_ROWS = f"{_UPLOAD_QUALITY}, digest binary, row_id bigint"
 
 
 class DailyRiskMonitor:
@@ -30,18 +30,23 @@ class DailyRiskMonitor:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self.counts = KeyedTable(spark, f"{root}/counts", _DAILY_RISK, ["assessed_on"])
+        self._seen = AppendLog(spark, f"{root}/seen", _ASSESSED, "assessment_id")
+        self.counts = RunningTotals(spark, f"{root}/counts", _DAILY_RISK)
 
     def follow(self, assessments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count a stream of assessments; one that is delivered again counts once."""
-        level = probability_level(F.col(PROBABILITY))
-        needed = assessments.select("assessment_id", "assessed_at", PROBABILITY)
-        daily = (
-            first_deliveries(needed, ["assessment_id"])
-            .groupBy(F.to_date("assessed_at").alias("assessed_on"))
-            .agg(*level_counts(level), F.count_if(level.isNull()).alias("unscored"))
+        banded = assessments.select(
+            "assessment_id",
+            F.to_date("assessed_at").alias("assessed_on"),
+            probability_level(F.col(PROBABILITY)).alias("level"),
         )
-        return start(daily, self.counts.upsert, f"{self._root}/progress", every)
+        return start(banded, self._count, f"{self._root}/progress", every)
+
+    def _count(self, batch: DataFrame) -> None:
+        level = F.col("level")
+        amounts = {name.lower(): level == name for name in LEVELS} | {"unscored": level.isNull()}
+        self._seen.append(batch.distinct())
+        self.counts.catch_up(self._seen, lambda added: added.withColumns(amounts))
 
 
 class UploadQualityMonitor:
@@ -49,24 +54,32 @@ class UploadQualityMonitor:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self.counts = KeyedTable(spark, f"{root}/counts", _UPLOAD_QUALITY, ["upload_id"])
+        self._seen = AppendLog(spark, f"{root}/seen", _CHECKED_ROWS, "upload_id", ["row_id"])
+        self.counts = RunningTotals(spark, f"{root}/counts", _UPLOAD_QUALITY)
 
     def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Count a stream of upload rows. Of each distinct row only a digest is remembered."""
-        findings = {
-            name: sum(F.when(found, 1).otherwise(0) for found in by_column.values())
-            for name, by_column in cell_findings().items()
-        }
-        arrivals = with_gpa_problems(rows).withColumns({"row_count": F.lit(1), **findings})
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*content_columns(rows))), 256))
-        digests = rows.select("upload_id", digest.alias("digest"))
-        first_sightings = first_deliveries(digests, digests.columns)
+        """Count a stream of upload rows. Of a row's text only a digest is shuffled and kept."""
+        return start(rows, self._count, f"{self._root}/progress", every)
 
-        # A stream can't count distinct values, so first sightings are summed beside the rows.
-        events = union_all([arrivals, first_sightings])
-        totals = events.groupBy("upload_id").agg(
-            F.count("row_count").alias("row_count"),
-            (F.count("row_count") - F.count("digest")).alias("duplicate_rows"),
-            *(F.sum(name).alias(name) for name in findings),
+    def _count(self, batch: DataFrame) -> None:
+        """Log one record for a batch's equal rows, under the first one's id."""
+        findings = (
+            sum(map(F.count_if, by_column.values())).alias(name)
+            for name, by_column in cell_findings().items()
+        )
+        content = ["upload_id", "digest"]
+        alike = (
+            with_gpa_problems(batch.withColumn("digest", content_digest(batch)))
+            .groupBy(*content)
+            .agg(F.min("row_id").alias("row_id"), F.count("*").alias("row_count"), *findings)
+        )
+        earlier = self._seen.near(batch)
+        known = earlier.select(*content).distinct().withColumn("known", F.lit(True))
+        repeats = F.col("row_count") - F.isnull("known").cast("int")
+        self._seen.append_unseen(
+            alike.join(known, content, "left")
+            .join(earlier, "row_id", "left_anti")
+            .withColumn("duplicate_rows", repeats)
+            .drop("known")
         )
-        return start(totals, self.counts.upsert, f"{self._root}/progress", every)
+        self.counts.catch_up(self._seen, lambda added: added)

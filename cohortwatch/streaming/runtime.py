@@ -1,28 +1,16 @@
 """Starting and draining streams.
 
 No stream here has a watermark, because a row must count however late it comes. What has to be
-remembered therefore grows with the data, and is kept on disk in RocksDB instead of on the heap.
+remembered therefore grows with the data, and is kept in stored logs instead of stream state.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 MAX_BYTES_PER_BATCH = 8 << 30
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# Those settings are on the session only while a stream starts, so starts must not overlap.
-_STARTING = threading.Lock()
-
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, max_bytes: int = MAX_BYTES_PER_BATCH
@@ -35,21 +23,19 @@ def read_stream(
 
 
 def start(
-    updates: DataFrame,
+    rows: DataFrame,
     save: Callable[[DataFrame], None],
     progress_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``save``, recording progress in ``progress_dir``.
+    """Hand each batch of new rows to ``save``, recording progress in ``progress_dir``.
 
     After a stop the last batch is delivered again, so saving it twice must be harmless. The
     stream ends when it has caught up, unless ``every`` names an interval such as '1 minute'.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").trigger(**trigger)
-    writer = writer.foreachBatch(lambda batch, _: save(batch))
-    with _STARTING, _state_on_disk(updates.sparkSession):
-        return writer.option("checkpointLocation", progress_dir).start()
+    writer = rows.writeStream.trigger(**trigger).foreachBatch(lambda batch, _: save(batch))
+    return writer.option("checkpointLocation", progress_dir).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -60,16 +46,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -5,22 +5,26 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortwatch import cli
 from cohortwatch.errors import MissingArtifactError, MissingColumnsError, UntrainableDataError
 from cohortwatch.jobs.case_management import CaseStore
 from cohortwatch.jobs.course_analysis import analyse_course
 from cohortwatch.jobs.course_training import train_course
-from cohortwatch.jobs.gpa_training import GpaModels, train_gpa
+from cohortwatch.jobs.gpa_training import GpaModels, refresh_gpa_models, train_gpa
+from cohortwatch.jobs.upload_screening import screen_class_lists
 from cohortwatch.learning.families import Boosting
 from cohortwatch.learning.presets import SearchPreset
+from cohortwatch.operators.reshaping import literal_table
 from cohortwatch.plans import catalogue, equivalent_sql
 from cohortwatch.plans.cases.queries import case_cycle
 from cohortwatch.plans.uploads.queries import screen_uploads, upload_assign_ids, upload_quality_gate
 from cohortwatch.schemas import GPA_COLUMNS, PREDICTED_CGPA, PROBABILITY
 from cohortwatch.sources.outputs import latest_run, new_run
 from cohortwatch.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, connect, load
+from tests.support import assert_matches_sql, assert_same_rows, connect, load
 
 
 def test_bulk_screening(spark, sample_dir, models_dir, output_dir):
@@ -56,6 +60,32 @@ def test_bulk_screening(spark, sample_dir, models_dir, output_dir):
     qualified = flagged.student_id + "@" + flagged.upload_id.astype(str)
     expected_cases = flagged.student_id.where(~generated, qualified).fillna("UNASSIGNED")
     assert sorted(stored.student_id) == sorted(set(expected_cases))
+    exported = run.csv("results", StructType.fromDDL("row_id bigint, case_id string")).dropna()
+    assert_same_rows(exported, expected_cases.items())
+
+
+def test_an_upload_needs_even_the_columns_that_the_models_do_not_use(spark, skewed_dir, output_dir):
+    models = refresh_gpa_models(read_table(spark, skewed_dir, "graduates"), f"{output_dir}/models")
+    assert "gpa_200" not in models.features
+    uploads = read_table(spark, skewed_dir, "uploads")
+    lacking = uploads.withColumn("header_names", F.array_remove("header_names", "gpa_200"))
+    rows = read_table(spark, skewed_dir, "upload_rows")
+    run = screen_class_lists(lacking, rows, f"{output_dir}/models", f"{output_dir}/again")
+    assert run.table("results").isEmpty()
+    assert_same_rows(run.table("rejected").select("verdict").distinct(), [("MISSING_COLUMNS",)])
+
+
+def test_replaying_assessments_does_not_undo_a_later_screening(spark, output_dir):
+    def level_after(assessment_id):
+        log = [(assessment_id, "S1", 0.4)]
+        schema = f"assessment_id bigint, student_id string, {PROBABILITY} double"
+        return store.update_watchlist(literal_table(spark, log, schema)).first().risk_level
+
+    store = CaseStore(spark, output_dir)
+    assert level_after(5) == "MODERATE"
+    schema = "row_id bigint, student_id string, risk_level string"
+    store.add_screened(literal_table(spark, [(1, "S1", "CRITICAL")], schema), last_by="row_id")
+    assert [level_after(5), level_after(6)] == ["CRITICAL", "MODERATE"]
 
 
 def test_missing_artifacts_are_named(spark, output_dir):
@@ -103,7 +133,8 @@ def test_command_screens_a_folder_of_class_lists(spark, models_dir, tmp_path, ou
     header = "gpa_300,gpa_200,gpa_100,programme,room\n"
     (inbox / "a.csv").write_text(f"{header}4.8,4.7,4.9,Weaving,007\n1.5,,2.1,,008\n")
     (inbox / "b.csv").write_text(f"{header}7,3,3,Weaving,009\n")
-    assert command("screen-files", files=inbox, models=models_dir, output=output_dir) == 0
+    options = {"models": models_dir, "cases": tmp_path / "cases", "output": output_dir}
+    assert command("screen-files", files=inbox, **options) == 0
 
     run = latest_run(spark, output_dir)
     files = Path(run.folder).glob("results.csv/*.csv")
