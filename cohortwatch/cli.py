@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from cohortwatch import schemas
 from cohortwatch.errors import CohortWatchError
-from cohortwatch.jobs import ingest
+from cohortwatch.jobs import gpa_validation, ingest
 from cohortwatch.jobs.case_management import CaseStore
 from cohortwatch.jobs.course_analysis import analyse_course
 from cohortwatch.jobs.course_training import screen_new_pupils, train_course
@@ -27,12 +27,12 @@ from cohortwatch.streaming.monitors import DailyRiskMonitor, UploadQualityMonito
 from cohortwatch.streaming.runtime import read_stream, wait_for
 from cohortwatch.streaming.scoring import UploadScorer
 
-# For each kind of received file: the names to pick up, and the job that reads them.
+# For each kind of received file: the extension to pick up, and the job that reads them.
 _INGEST_JOBS = {
-    "course": ("*.csv", ingest.ingest_course_files),
-    "upload": ("*.csv", ingest.ingest_upload_files),
-    "cases": ("*.csv", ingest.merge_case_files),
-    "workbook": ("*.xlsx", ingest.extract_workbooks),
+    "course": ("csv", ingest.ingest_course_files),
+    "upload": ("csv", ingest.ingest_upload_files),
+    "cases": ("csv", ingest.merge_case_files),
+    "workbook": ("xlsx", ingest.extract_workbooks),
 }
 
 _OPTIONS = {
@@ -71,8 +71,8 @@ def _command(name: str, *options: str) -> Callable[[_Handler], _Handler]:
 @_command("ingest", "kind", "files")
 def _ingest(spark: SparkSession, args: Namespace) -> Run:
     """Read a folder of received files into tables."""
-    pattern, job = _INGEST_JOBS[args.kind]
-    return job(read_file_folder(spark, args.files, pattern), args.output)
+    extension, job = _INGEST_JOBS[args.kind]
+    return job(read_file_folder(spark, args.files, extension), args.output)
 
 
 @_command("train-course", "records", "key")
@@ -103,7 +103,7 @@ def _train_gpa(spark: SparkSession, args: Namespace) -> Run:
 @_command("train-gpa-workbooks", "files", "preset")
 def _train_gpa_workbooks(spark: SparkSession, args: Namespace) -> Run:
     """Run train-gpa on a folder of XLSX workbooks; the models go to OUTPUT/models."""
-    files = read_file_folder(spark, args.files, "*.xlsx")
+    files = read_file_folder(spark, args.files, "xlsx")
     return train_from_workbooks(files, args.output, SEARCH_PRESETS[args.preset])
 
 
@@ -113,6 +113,26 @@ def _train_institutions(spark: SparkSession, args: Namespace) -> Run:
     return train_per_institution(read_input(spark, args.records), args.output, args.key)
 
 
+@_command("validate-gpa", "records", "key", "preset")
+def _validate_gpa(spark: SparkSession, args: Namespace) -> Run:
+    """Tune every GPA model family and measure it on held-out students."""
+    records, preset = read_input(spark, args.records), SEARCH_PRESETS[args.preset]
+    return gpa_validation.validate_on_holdout(records, args.output, preset, args.key)
+
+
+@_command("validate-institutions", "records", "key")
+def _validate_institutions(spark: SparkSession, args: Namespace) -> Run:
+    """Measure at each institution the GPA models that were learned at others."""
+    records = read_input(spark, args.records)
+    return gpa_validation.validate_across_institutions(records, args.output, args.key)
+
+
+@_command("backtest", "records", "key")
+def _backtest(spark: SparkSession, args: Namespace) -> Run:
+    """Show after which year past students' low performance could have been flagged."""
+    return gpa_validation.backtest_by_year(read_input(spark, args.records), args.output, args.key)
+
+
 @_command("screen-students", "records", "models", "cases")
 def _screen_students(spark: SparkSession, args: Namespace) -> Run:
     """Assess typed student records, one or many, with saved GPA models."""
@@ -129,7 +149,7 @@ def _screen_uploads(spark: SparkSession, args: Namespace) -> Run:
 @_command("screen-files", "files", "models", "cases")
 def _screen_files(spark: SparkSession, args: Namespace) -> Run:
     """Run screen-uploads on a folder of CSV class lists."""
-    files = read_file_folder(spark, args.files, "*.csv")
+    files = read_file_folder(spark, args.files, "csv")
     uploads, rows = ingest.as_uploads(ingest.ingest_upload_files(files, f"{args.output}/files"))
     return screen_class_lists(uploads, rows, args.models, args.output, args.cases)
 
@@ -161,7 +181,7 @@ def _follow_advisers(spark: SparkSession, args: Namespace) -> None:
     decisions = read_stream(spark, args.decisions, schemas.ADVISER_DECISIONS)
     followups = read_stream(spark, args.followups, schemas.FOLLOWUPS)
     wait_for(
-        *case_streams.maintain_interventions(decisions, store, args.every),
+        case_streams.maintain_interventions(decisions, store, args.every),
         case_streams.maintain_followup_log(followups, store, args.every),
     )
 

@@ -13,10 +13,6 @@ from cohortwatch.schemas import Features, require_columns
 
 VECTOR = "_features"
 
-# Every task holds a copy of the model, so its width must not grow with the data. A category with
-# more values than this is hashed into this many slots instead of being listed.
-MAX_SLOTS_PER_CATEGORY = 4_096
-
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -24,29 +20,47 @@ class FeatureEncoder:
 
     MLlib's own imputer and scaler use an approximate median and the sample deviation, so the
     statistics come from ``operators.features``. A feature that was never filled is left out.
-    ``listed`` holds the sorted values of the categories that have a slot for each; a value that
-    is not among them is all zeros.
+    ``listed`` holds each category's sorted values, one per slot of the sparse vector; a value
+    that is not among them is all zeros.
     """
 
     preparation: Preparation
     listed: dict[str, list[str]]
-    max_slots: int
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Features, max_slots: int = MAX_SLOTS_PER_CATEGORY
-    ) -> "FeatureEncoder":
+    def fit(cls, rows: DataFrame, features: Features) -> "FeatureEncoder":
         """Learn fill values, scales and categories from these rows alone."""
-        with cached(value_counts(require_columns(rows, features.names), features)) as counts:
-            preparation = Preparation.from_statistics(feature_statistics(counts), features)
-            sizes = preparation.category_counts
-            listed: dict[str, list[str]] = {name: [] for name in sizes if sizes[name] <= max_slots}
-            values = counts.where(F.col("feature").isin(list(listed)) & F.col("text").isNotNull())
-            for feature, text in sorted(values.select("feature", "text").collect()):
-                listed[feature].append(text)
-        if not preparation.scalings and not sizes:
-            raise UntrainableDataError("no feature has a value in the rows to be fitted")
-        return cls(preparation, listed, max_slots)
+        counts = value_counts(require_columns(rows, features.names), features)
+        return cls._from_counts(counts.withColumn("encoder", F.lit(0)), features, 1)[0]
+
+    @classmethod
+    def fit_folds(cls, rows: DataFrame, features: Features, folds: int) -> list["FeatureEncoder"]:
+        """For each ``fold``, the encoder learned from all the other folds, from a single scan."""
+        by_fold = value_counts(require_columns(rows, features.names), features, by=["fold"])
+        others = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
+        counts = (
+            by_fold.withColumn("encoder", F.explode(others))
+            .groupBy("encoder", "feature", "kind", "value", "text")
+            .agg(F.sum("rows").alias("rows"))
+        )
+        return cls._from_counts(counts, features, folds)
+
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, features: Features, n: int) -> list["FeatureEncoder"]:
+        with cached(counts):
+            statistics = feature_statistics(counts, by=["encoder"]).collect()
+            values = counts.select("encoder", "feature", "text").dropna().collect()
+
+        encoders = []
+        for number in range(n):
+            learned = [row for row in statistics if row.encoder == number]
+            if not learned:
+                raise UntrainableDataError("no feature has a value in the rows to be fitted")
+            preparation = Preparation.from_statistics(learned, features)
+            encoders.append(cls(preparation, {name: [] for name in preparation.commonest}))
+        for number, feature, text in sorted(values):
+            encoders[number].listed[feature].append(text)
+        return encoders
 
     @property
     def features(self) -> Features:
@@ -58,8 +72,7 @@ class FeatureEncoder:
         """A name for each place in the vector: the column's, plus the value for a category."""
         names = list(self.features.numeric)
         for category in self.features.categorical:
-            values = self.listed.get(category) or [f"#{slot}" for slot in range(self.max_slots)]
-            names += [f"{category}_{value}" for value in values]
+            names += [f"{category}_{value}" for value in self.listed[category]]
         return names
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -71,10 +84,9 @@ class FeatureEncoder:
         indicators = [f"_is_{name}" for name in features.categorical]
 
         prepared = require_columns(rows, features.names).withColumns({**numbers, **texts})
-        if self.listed:
-            prepared = self._indexer().transform(prepared)
         if slots:
-            prepared = prepared.select("*", *map(self._slot, features.categorical))
+            indexed = self._indexer().transform(prepared)
+            prepared = indexed.select("*", *map(self._slot, features.categorical))
             # The last slot stands for unseen values; dropping it leaves them all zeros.
             one_hot = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True)
             prepared = one_hot.fit(prepared).transform(prepared)
@@ -104,10 +116,5 @@ class FeatureEncoder:
 
     def _slot(self, category: str) -> Column:
         """A row's slot within a category, declaring their number so that no scan must find it."""
-        if category in self.listed:
-            slot, count = F.col(f"_index_{category}"), len(self.listed[category])
-        else:
-            count = self.max_slots
-            slot = F.pmod(F.xxhash64(f"_text_{category}"), F.lit(count)).cast("double")
-        declared = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-        return slot.alias(f"_slot_{category}", metadata=declared)
+        declared = {"ml_attr": {"type": "nominal", "num_vals": len(self.listed[category]) + 1}}
+        return F.col(f"_index_{category}").alias(f"_slot_{category}", metadata=declared)

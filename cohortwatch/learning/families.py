@@ -1,6 +1,5 @@
 """What can be predicted, the three model families, and how their settings map onto MLlib."""
 
-import logging
 import math
 from dataclasses import dataclass, replace
 from itertools import product
@@ -12,17 +11,12 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from cohortwatch.operators.sampling import SEED
 
-_LOG = logging.getLogger(__name__)
-
 CLASSIFIER, REGRESSOR = "classifier", "regressor"
 
+# A tree of unlimited depth has about one leaf per row, so its size grows with the data.
 UNLIMITED_DEPTH = 0
 _DEEPEST_MLLIB_TREE = 30
 
-# A fully grown tree has about one leaf per row, yet a forest must fit in every executor. So on
-# more rows than this, the least leaf size of deep trees rises in step with the rows.
-MAX_LEAVES = 8_192
-
 # Forests grow in blocks of this many trees, which are fitted side by side and then averaged.
 TREES_PER_BLOCK = 50
 
@@ -141,17 +135,6 @@ class Boosting:
 Settings = Logistic | Forest | Boosting
 
 
-def bounded(settings: Settings, rows: int) -> Settings:
-    """The settings to use on that many rows, so that no tree gets over ``MAX_LEAVES`` leaves."""
-    least_leaf = math.ceil(rows / MAX_LEAVES)
-    if not isinstance(settings, Forest) or settings.min_leaf >= least_leaf:
-        return settings
-    if 2 ** (settings.max_depth or _DEEPEST_MLLIB_TREE) <= MAX_LEAVES:
-        return settings
-    _LOG.warning("on %d rows, min_leaf is raised to %d for %s", rows, least_leaf, settings)
-    return replace(settings, min_leaf=least_leaf)
-
-
 def is_start_of(smaller: Settings, larger: Settings) -> bool:
     """Whether fitting ``larger`` yields the model for ``smaller`` along the way."""
     if smaller == larger:

@@ -1,6 +1,8 @@
 """Fitting models to encoded rows, and scoring with them."""
 
+import json
 import math
+import re
 import threading
 import warnings
 from collections.abc import Iterator, Mapping, Sequence
@@ -11,30 +13,27 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import UntrainableDataError
 from cohortwatch.execution import cached, checkpointed, map_concurrently
 from cohortwatch.learning.encoder import VECTOR, FeatureEncoder
-from cohortwatch.learning.families import (
-    Forest,
-    Logistic,
-    Settings,
-    Target,
-    bounded,
-    is_start_of,
-)
+from cohortwatch.learning.families import Boosting, Forest, Logistic, Settings, Target, is_start_of
 from cohortwatch.operators.sampling import balanced_weight
 from cohortwatch.schemas import Features, require_columns
 
 # Fitting makes hundreds of short passes, so its tasks should be neither tiny nor huge.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 8_000, 2_000_000
 
-# Searches and forests start fits from many threads. Each running fit caches its own binned copy
-# of the rows, so only this many run at a time.
-MAX_RUNNING_FITS = 8
-_RUNNING_FITS = threading.BoundedSemaphore(MAX_RUNNING_FITS)
+# Searches start fits from many threads, and each running fit caches its own copy of the rows.
+# Forests keep cores busy while the other families mostly wait between passes, so each family has
+# its own number of turns.
+_TURNS = {
+    Forest.family: threading.BoundedSemaphore(8),
+    Boosting.family: threading.BoundedSemaphore(8),
+    Logistic.family: threading.BoundedSemaphore(4),
+}
 
 
 class ConvergenceWarning(UserWarning):
@@ -58,13 +57,11 @@ class FittedModel:
         return np.average(shares, axis=0, weights=self.part_weights)
 
     def first_trees(self, trees: int) -> "FittedModel":
-        """The model that the same fit would have given had it stopped after ``trees`` trees."""
+        """A model that scores as the same fit would have, had it stopped after ``trees`` trees."""
         settings = replace(self.settings, trees=trees)
         if not is_start_of(settings, self.settings):
             raise ValueError(f"{settings} is not the start of {self.settings}")
-        if isinstance(settings, Forest):
-            return replace(self, settings=settings, parts=self.parts[: settings.parts])
-        return replace(self, settings=settings, parts=(_first_stages(self.parts[0], trees),))
+        return replace(self, settings=settings, parts=self.parts[: settings.parts])
 
     @property
     def part_weights(self) -> list[int]:
@@ -81,11 +78,12 @@ def score_with(encoded: DataFrame, models: Mapping[str, FittedModel]) -> DataFra
     """
     scored, part_scores, totals = encoded, {}, {}
     for output, model in models.items():
+        stages = model.settings.trees if isinstance(model.settings, Boosting) else None
         for part in model.parts:
-            if part not in part_scores:
+            if (part, stages) not in part_scores:
                 name = f"_part_{len(part_scores)}"
-                scored, part_scores[part] = _apply(part, scored, name)
-        scores = [part_scores[part] for part in model.parts]
+                scored, part_scores[part, stages] = _apply(part, stages, scored, name)
+        scores = [part_scores[part, stages] for part in model.parts]
         is_forest = isinstance(model.settings, Forest)
         totals[output] = _average(model, scores) if is_forest else scores[0]
     return scored.withColumns(totals).drop(*scored.columns[len(encoded.columns) :])
@@ -98,20 +96,36 @@ def _average(forest: FittedModel, block_scores: list[Column]) -> Column:
     return F.least(F.greatest(total / sum(weights), F.lit(lowest)), F.lit(highest))
 
 
-def _apply(part: Model, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
-    """The rows with an MLlib model's one needed output as ``name``, and the score in it."""
-    if not part.hasParam("probabilityCol"):
-        return part.transform(rows, {part.predictionCol: name}), F.col(name)
-    outputs = {part.probabilityCol: name, part.predictionCol: "", part.rawPredictionCol: ""}
-    return part.transform(rows, outputs), vector_to_array(name)[1]
+def _apply(part: Model, stages: int | None, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    """The rows with an MLlib model's one needed output as ``name``, and the score from it."""
+    is_class = part.hasParam("probabilityCol")
+    offered = ["predictionCol", *(["probabilityCol", "rawPredictionCol"] if is_class else [])]
 
+    def with_output(wanted: str) -> DataFrame:
+        outputs = dict.fromkeys(offered, "") | {wanted: name}
+        return part.transform(rows, {part.getParam(key): to for key, to in outputs.items()})
 
-def _first_stages(boosted: Model, stages: int) -> Model:
-    """MLlib can build a boosted model from given trees, but only through its Java constructor."""
-    fitted = boosted._java_obj
-    constructor = getattr(SparkSession.active()._jvm, fitted.getClass().getName())
-    shorter = constructor(fitted.uid(), fitted.trees()[:stages], fitted.treeWeights()[:stages])
-    return type(boosted)(shorter).setFeaturesCol(VECTOR)
+    if stages is not None and stages < part.getNumTrees:
+        total = _sum_of_first_stages(part, stages, vector_to_array(name))
+        return with_output("leafCol"), 1 / (1 + F.exp(-2 * total)) if is_class else total
+    if is_class:
+        return with_output("probabilityCol"), vector_to_array(name)[1]
+    return with_output("predictionCol"), F.col(name)
+
+
+def _sum_of_first_stages(boosted: Model, stages: int, leaves: Column) -> Column:
+    """Add up the leaves that a row reaches. A model describes them in the order of their numbers."""
+    trees = re.split(r"Tree \d+ \(weight", boosted.toDebugString)[1 : stages + 1]
+    values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        for tree, weight in zip(trees, boosted.treeWeights)
+    ]
+    reached = F.zip_with(
+        F.from_json(F.lit(json.dumps(values)), "array<array<double>>"),
+        F.slice(leaves, 1, stages),
+        lambda tree, leaf: tree[leaf.cast("int")],
+    )
+    return F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
 
 
 class LabelSummary(NamedTuple):
@@ -133,7 +147,7 @@ class TrainingSet:
 
     def fit(self, target: Target, settings: Settings) -> FittedModel:
         """Fit one model. With ``settings.balanced`` both classes weigh the same in total."""
-        settings, label = bounded(settings, self.size), self.labels[target]
+        label = self.labels[target]
         rows, columns = self.encoded, {"featuresCol": VECTOR, "labelCol": target.column}
         if target.is_class and settings.balanced:
             sizes = [self.size - label.positives, label.positives]
@@ -141,7 +155,7 @@ class TrainingSet:
             columns["weightCol"] = "_weight"
 
         def fit_part(estimator: Estimator) -> Model:
-            with _RUNNING_FITS:
+            with _TURNS[settings.family]:
                 return estimator.setParams(**columns).fit(rows)
 
         estimators = settings.estimators(target, self.size)
@@ -158,20 +172,19 @@ def training_set(
     features: Features,
     key: Sequence[str],
     targets: Sequence[Target],
-    running_fits: int = MAX_RUNNING_FITS,
+    encoder: FeatureEncoder | None = None,
 ) -> Iterator[TrainingSet]:
     """Learn the encoding from labelled rows and keep them encoded for the length of a block.
 
     The rows are spread and ordered by their unique ``key``. Bootstrap samples follow that order,
-    so a model depends neither on how the rows are stored nor on whether a task was rerun.
-    ``running_fits`` says how many fits are going to share the cores.
+    so a model depends neither on how the rows are stored, nor on the cluster's size, nor on
+    whether a task was rerun. An ``encoder`` that was learned from these same rows saves a scan.
     """
     labels = [target.column for target in targets]
     rows = require_columns(rows, [*features.names, *labels]).select(*key, *features.names, *labels)
     size, summaries = _summarise_labels(rows, targets)
-    encoder = FeatureEncoder.fit(rows, features)
-    tasks = _fitting_tasks(rows.sparkSession, size, running_fits)
-    arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    encoder = encoder or FeatureEncoder.fit(rows, features)
+    arranged = rows.repartition(_fitting_tasks(size), *key).sortWithinPartitions(*key)
     # Without the checkpoint, each of the many short tasks would carry the whole encoding plan.
     with cached(checkpointed(encoder.encode(arranged).select(VECTOR, *labels))) as encoded:
         yield TrainingSet(encoder, encoded, size, summaries)
@@ -200,8 +213,6 @@ def require_both_classes(target: Target, class_sizes: Sequence[int]) -> None:
         raise UntrainableDataError(f"no row to be fitted has {target.column} = {absent}")
 
 
-def _fitting_tasks(spark: SparkSession, rows: int, running_fits: int) -> int:
-    """Tasks per pass that keep all cores busy, as far as their sizes stay within bounds."""
-    # A fit spends about half its time between passes, so two of them can share a core.
-    share = spark.sparkContext.defaultParallelism / max(min(running_fits, MAX_RUNNING_FITS) / 2, 1)
-    return math.ceil(min(max(share, rows / _MOST_ROWS_PER_TASK), rows / _FEWEST_ROWS_PER_TASK))
+def _fitting_tasks(rows: int) -> int:
+    """Tasks per pass: their number and size grow alike, until the size reaches its bound."""
+    return math.ceil(max(math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))

@@ -27,7 +27,11 @@ class SearchPreset(Candidates):
     folds: int
 
 
-COURSE_FAILURE_FOREST = Forest(trees=300, balanced=True)
+# At this depth a tree has at most 1,024 leaves, however many pupils it is fitted to.
+COURSE_FOREST_DEPTH = 10
+
+COURSE_FAILURE_FOREST = Forest(trees=300, max_depth=COURSE_FOREST_DEPTH, balanced=True)
+COURSE_GRADE_FOREST = Forest(trees=300, max_depth=COURSE_FOREST_DEPTH, max_features="all")
 COURSE_BOOSTING = Boosting(trees=200)
 COURSE_CANDIDATES = Candidates(
     classifiers=(
@@ -35,7 +39,7 @@ COURSE_CANDIDATES = Candidates(
         COURSE_FAILURE_FOREST,
         COURSE_BOOSTING,
     ),
-    regressors=(Forest(trees=300, max_features="all"), COURSE_BOOSTING),
+    regressors=(COURSE_GRADE_FOREST, COURSE_BOOSTING),
 )
 
 # Settings that do well on yearly GPAs, for fitting without a search.
@@ -106,7 +110,7 @@ FAST = SearchPreset(
     ),
 )
 
-# Two points per family, for routine retraining.
+# Two points per family, with trees whose size is bounded, for routine retraining.
 QUICK = SearchPreset(
     folds=2,
     classifiers=(

@@ -5,11 +5,11 @@ commonest value and get one slot per value. Everything is derived from one table
 counts, so the records are scanned once however many features there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import translate
@@ -86,18 +86,18 @@ def numeric_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def feature_statistics(counts: DataFrame) -> DataFrame:
+def feature_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per feature with a value; the columns of the other kind are null.
 
     Numeric features have the columns of ``numeric_statistics``. Categories have ``fill_text``,
     the commonest value or the smallest on a tie, and the number of ``categories``.
     """
-    numbers = numeric_statistics(counts).select(
-        "feature", F.lit("numeric").alias("kind"), "fill_number", "mean", "scale"
+    numbers = numeric_statistics(counts, by).select(
+        *by, "feature", F.lit("numeric").alias("kind"), "fill_number", "mean", "scale"
     )
     categories = (
         counts.where(F.col("text").isNotNull())
-        .groupBy("feature", "kind")
+        .groupBy(*by, "feature", "kind")
         .agg(
             F.min_by("text", F.struct(-F.col("rows"), "text")).alias("fill_text"),
             F.count("*").alias("categories"),
@@ -131,8 +131,8 @@ class Preparation:
     category_counts: dict[str, int]
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame, features: Features) -> "Preparation":
-        learned = {row.feature: row for row in statistics.collect()}
+    def from_statistics(cls, statistics: Iterable[Row], features: Features) -> "Preparation":
+        learned = {row.feature: row for row in statistics}
         features = features.only(learned)
         numbers = [learned[name] for name in features.numeric]
         return cls(

@@ -99,7 +99,8 @@ def course_feature_matrix(
     records = read_table(spark, data_dir, "course_records")
     output_dir = output_dir or scratch_folder(spark, "course-preparation")
     learned = course_analysis.learn_course_preparation(records, output_dir)
-    preparation = Preparation.from_statistics(learned.table("statistics"), COURSE_FEATURES)
+    saved = learned.table("statistics").collect()
+    preparation = Preparation.from_statistics(saved, COURSE_FEATURES)
     return sparse_matrix(records, "record_id", preparation, learned.table("categories"))
 
 

@@ -80,7 +80,7 @@ def gpa_features_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_table(spark, data_dir, "graduates").where(F.col("final_cgpa").isNotNull())
     counts = checkpointed(features.value_counts(labelled, GPA_FEATURES))
     statistics = features.feature_statistics(counts)
-    learned = features.Preparation.from_statistics(statistics, GPA_FEATURES)
+    learned = features.Preparation.from_statistics(statistics.collect(), GPA_FEATURES)
     slots = features.category_places(counts).select(
         F.col("text").alias("programme_filled"), F.col("place").alias("programme_slot")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.execution import checkpointed, spread_over_cores
 from cohortwatch.functions.course import clamp_grade
-from cohortwatch.jobs import course_training, gpa_training
+from cohortwatch.jobs import course_training, gpa_training, gpa_validation
 from cohortwatch.jobs.course_analysis import TOP_FEATURES
 from cohortwatch.jobs.gpa_training import GpaModels
 from cohortwatch.jobs.institution_training import train_per_institution
@@ -258,15 +258,39 @@ def train_course_models(
     )
 
 
+def screen_new_pupils(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """The pupils who have no final grade yet, screened with saved course models.
+
+    Without ``models_dir``, models are first fitted to the graded records and saved.
+    """
+    records = read_table(spark, data_dir, "course_records")
+    output_dir = output_dir or scratch_folder(spark, "new-pupils")
+    if models_dir is None:
+        models_dir = f"{output_dir}/models"
+        course_training.refresh_course_models(records, models_dir)
+    pupils = records.where(F.col("g3").isNull()).drop("g3")
+    run = course_training.screen_new_pupils(pupils, models_dir, f"{output_dir}/screenings")
+    return run.table("predictions").select(
+        "record_id",
+        "predicted_grade",
+        "risk_score",
+        "early_warning",
+        "intervention_priority",
+        "risk_factors",
+    )
+
+
 def train_gpa_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    preset: presets.SearchPreset = presets.QUICK,
+    preset: presets.SearchPreset = presets.FAST,
 ) -> DataFrame:
     """The whole GPA job; returns the training cohort as screened by the winning models.
 
-    Pass ``presets.FAST`` or ``presets.FULL`` for a wider search.
+    ``presets.FULL`` searches more widely, and ``presets.QUICK`` less.
     """
     graduates = read_table(spark, data_dir, "graduates")
     output_dir = output_dir or scratch_folder(spark, "gpa-models")
@@ -278,7 +302,7 @@ def train_gpa_from_workbooks(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    preset: presets.SearchPreset = presets.QUICK,
+    preset: presets.SearchPreset = presets.FAST,
 ) -> DataFrame:
     """The whole GPA job from raw workbooks; returns their students, each with its sheet and row."""
     files = read_source_files(spark, data_dir, "workbook")
@@ -286,3 +310,33 @@ def train_gpa_from_workbooks(
     return run.table("screening").select(
         "file_id", "sheet_no", "row_no", *_SCREENING, "risk_level", "intervention_priority"
     )
+
+
+def gpa_holdout_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    preset: presets.SearchPreset = presets.FAST,
+) -> DataFrame:
+    """Each tuned GPA model family's threshold and measures on the held-out fifth."""
+    graduates = read_table(spark, data_dir, "graduates")
+    output_dir = output_dir or scratch_folder(spark, "gpa-holdout")
+    return gpa_validation.validate_on_holdout(graduates, output_dir, preset).table("report")
+
+
+def revalidate_across_institutions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How models learned at other institutions perform on each institution's own graduates."""
+    graduates = read_table(spark, data_dir, "graduates")
+    output_dir = output_dir or scratch_folder(spark, "revalidation")
+    return gpa_validation.validate_across_institutions(graduates, output_dir).table("report")
+
+
+def early_warning_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each past student's risk as known after every year, and the year of the first flag."""
+    graduates = read_table(spark, data_dir, "graduates")
+    output_dir = output_dir or scratch_folder(spark, "backtest")
+    return gpa_validation.backtest_by_year(graduates, output_dir).table("students")

@@ -56,12 +56,20 @@ def test_nothing_to_learn_from(spark):
         FeatureEncoder.fit(rows_of(spark, FITTED), Features(("blank",), ("unused",)))
 
 
-def test_a_category_with_too_many_values_is_hashed(spark):
-    rows = spark.range(500).selectExpr("concat('school ', id) AS school")
-    encoder = FeatureEncoder.fit(rows, Features((), ("school",)), max_slots=16)
-    found = vectors(encoder, rows)
-    assert not encoder.listed and found.shape == (500, len(encoder.slot_names)) == (500, 16)
-    assert (found.sum(axis=1) == 1).all() and (found.sum(axis=0) > 0).all()
+def test_every_one_of_thousands_of_values_has_its_own_named_slot(spark):
+    schools = spark.range(5_001).selectExpr("format_string('%04d', id) AS school")
+    encoder = FeatureEncoder.fit(schools.where("school < '5000'"), Features((), ("school",)))
+    assert encoder.slot_names == [f"school_{number:04d}" for number in range(5_000)]
+    slots = [row[VECTOR].indices.tolist() for row in encoder.encode(schools).collect()]
+    assert slots == [*([number] for number in range(5_000)), []]
+
+
+def test_each_folds_encoder_is_learned_from_the_other_folds(spark):
+    rows = rows_of(spark, FITTED).selectExpr("*", "int(coalesce(size, 0)) % 3 AS fold")
+    for fold, shared in enumerate(FeatureEncoder.fit_folds(rows, FEATURES, 3)):
+        alone = FeatureEncoder.fit(rows.where(f"fold <> {fold}"), FEATURES)
+        assert shared.slot_names == alone.slot_names
+        np.testing.assert_allclose(vectors(shared, rows), vectors(alone, rows))
 
 
 def test_vectors_equal_the_sparse_matrix(spark, sample_dir):

@@ -11,13 +11,11 @@ from cohortwatch.learning import presets, selection
 from cohortwatch.learning.bundle import ModelBundle
 from cohortwatch.learning.families import (
     CLASSIFIER,
-    MAX_LEAVES,
     REGRESSOR,
     Boosting,
     Forest,
     Logistic,
     Target,
-    bounded,
     grid,
 )
 from cohortwatch.learning.fitting import ConvergenceWarning, TrainingSet, score_with, training_set
@@ -56,7 +54,7 @@ def scores(model, data):
 
 @pytest.mark.parametrize("target", [CLASS, NUMBER])
 @pytest.mark.parametrize(
-    ("larger", "trees"), [(Boosting(trees=5, max_depth=1), 3), (Forest(60, max_depth=2), 50)]
+    ("larger", "trees"), [(Boosting(trees=5, max_depth=3), 3), (Forest(60, max_depth=2), 50)]
 )
 def test_the_start_of_an_ensemble_is_the_smaller_ensemble(data, target, larger, trees):
     full = data.fit(target, larger)
@@ -79,11 +77,14 @@ def test_balanced_classes_weigh_the_same(data):
     assert balanced == pytest.approx(0.5, abs=0.02)
 
 
-def test_leaves_grow_only_once_a_tree_would_be_too_large():
-    deep, shallow = Forest(1), Forest(1, max_depth=13)
-    assert bounded(deep, MAX_LEAVES) == deep
-    assert bounded(deep, 1000 * MAX_LEAVES).min_leaf == 1000
-    assert bounded(shallow, 1000 * MAX_LEAVES) == shallow
+def test_the_requested_leaf_size_is_fitted_on_many_rows(spark):
+    many = spark.range(17_000).selectExpr(
+        "id", "sin(id) AS a", "cos(id * id) AS b", "sin(id * id * 3) AS c", "sin(id * 77) AS outcome"
+    )
+    wanted = {leaf: (NUMBER, Forest(1, min_leaf=leaf, max_features="all")) for leaf in (1, 2)}
+    models = ModelBundle.fit(many, Features(("a", "b", "c")), ["id"], wanted).models
+    assert [model.settings.min_leaf for model in models.values()] == [1, 2]
+    assert models[1].parts[0].totalNumNodes > 1.2 * models[2].parts[0].totalNumNodes
 
 
 def test_running_out_of_iterations_is_reported(data):

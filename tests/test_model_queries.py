@@ -10,9 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortwatch.errors import UntrainableDataError
 from cohortwatch.jobs.course_analysis import analyse_course
 from cohortwatch.jobs.course_training import screen_new_pupils
 from cohortwatch.jobs.gpa_training import GpaModels
+from cohortwatch.jobs.gpa_validation import validate_across_institutions
 from cohortwatch.learning.bundle import ModelBundle
 from cohortwatch.learning.families import Boosting, Forest, Logistic, grid
 from cohortwatch.learning.presets import Candidates, SearchPreset
@@ -81,6 +83,19 @@ def exact_probabilities(fitted, applied):
     return 1 / (1 + np.exp(-intercept - inputs(applied) @ coefficients))
 
 
+def best_threshold(labels, scores):
+    def f1(threshold):
+        hits = labels.to_numpy()[scores.to_numpy() >= threshold]
+        precision, recall = hits.mean(), hits.sum() / labels.sum()
+        return 2 * precision * recall / (precision + recall + 1e-12)
+
+    return max(sorted(scores), key=f1)
+
+
+def confusion(labels, flags):
+    return np.bincount(2 * labels + flags, minlength=4).tolist()
+
+
 def assert_rivals_the_mean_gpa(rows, probability, prediction):
     assert rows[probability].between(0, 1).all() and rows[prediction].notna().all()
     known = rows.dropna(subset=["mean_gpa", "final_cgpa"])
@@ -104,12 +119,7 @@ def test_out_of_fold_scores_and_threshold(spark, larger_dir, graduates):
         expected = exact_probabilities(rows[rows.fold != fold], part)
         np.testing.assert_allclose(part.probability, expected, atol=2e-3)
 
-    def f1(threshold):
-        hits = rows.low.to_numpy()[rows.probability.to_numpy() >= threshold]
-        precision, recall = hits.mean(), hits.sum() / rows.low.sum()
-        return 2 * precision * recall / (precision + recall + 1e-12)
-
-    assert set(rows.threshold) == {max(sorted(rows.probability), key=f1)}
+    assert set(rows.threshold) == {best_threshold(rows.low, rows.probability)}
 
 
 @sizes(settings=FOREST)
@@ -301,3 +311,70 @@ def test_workbook_job_resumes_after_a_stop(spark, larger_dir, output_dir, monkey
     assert len(rows) == latest_run(spark, f"{output_dir}/history").table("history").count()
     assert pairwise_auc(rows.low_performance, rows[PROBABILITY]) > 0.9
     assert rmse(rows.final_cgpa, rows[PREDICTED_CGPA]) < 0.5 * rows.final_cgpa.std()
+
+
+@sizes(preset=SMALL_SEARCH)
+def test_holdout_report_follows_from_the_held_out_scores(spark, sample_dir, output_dir, options):
+    report = queries.gpa_holdout_report(spark, sample_dir, output_dir, **options).toPandas()
+    run, labelled = latest_run(spark, output_dir), load(sample_dir, "graduates").final_cgpa.count()
+    for row in report.itertuples():
+        scores = run.table(f"{row.task}_scores").toPandas()
+        assert row.test_rows == len(scores) == math.ceil(labelled / 5)
+        rivals, own = report.cv_score[report.task == row.task], scores[row.family]
+        if row.task == "classifier":
+            labels = scores.low_performance
+            assert row.threshold == best_threshold(labels, own) and math.isnan(row.rmse)
+            assert [row.tn, row.fp, row.fn, row.tp] == confusion(labels, own >= row.threshold)
+            assert row.roc_auc == pytest.approx(pairwise_auc(labels, own))
+            assert row.selected == (row.cv_score == rivals.max())
+        else:
+            error = rmse(scores.final_cgpa, own)
+            r2 = 1 - error**2 / scores.final_cgpa.var(ddof=0)
+            expected = (r2, error, (own - scores.final_cgpa).abs().mean())
+            assert (row.r2, row.rmse, row.mae) == pytest.approx(expected) and math.isnan(row.f1)
+            assert row.selected == (row.cv_score == rivals.min())
+
+
+def test_institutions_are_scored_by_models_from_elsewhere(spark, larger_dir, graduates, output_dir):
+    report = queries.revalidate_across_institutions(spark, larger_dir, output_dir).toPandas()
+    run = latest_run(spark, output_dir)
+    students = beside(run.table("scores"), graduates)
+    assert len(students) == graduates.final_cgpa.count()
+    assert np.ptp(np.bincount(report.fold, minlength=5)) <= 1
+    unlabelled = set(graduates.institution) - set(report.institution)
+    assert set(run.table("without_outcomes").toPandas().institution) == unlabelled
+
+    for row in report.itertuples():
+        own = students[students.institution == row.institution]
+        boundary = students.final_cgpa[students.fold != row.fold].quantile(0.25)
+        labels, errors = own.final_cgpa <= boundary, own[PREDICTED_CGPA] - own.final_cgpa
+        expected = [
+            *(len(own), own.final_cgpa.quantile(0.25), boundary, labels.sum()),
+            *confusion(labels, own[PROBABILITY] >= 0.5),
+            pairwise_auc(labels, own[PROBABILITY]),
+            *(rmse(errors, 0), errors.abs().mean(), errors.mean()),
+        ]
+        assert list(row[3:]) == pytest.approx(expected)
+    assert_rivals_the_mean_gpa(students, PROBABILITY, PREDICTED_CGPA)
+
+
+def test_revalidation_needs_two_institutions(spark, skewed_dir, output_dir):
+    one = read_table(spark, skewed_dir, "graduates").where("institution = 'HOT'")
+    with pytest.raises(UntrainableDataError, match="two institutions"):
+        validate_across_institutions(one, output_dir)
+
+
+def test_the_backtest_uses_only_what_was_known_by_then(spark, larger_dir, graduates, output_dir):
+    rows = beside(queries.early_warning_backtest(spark, larger_dir, output_dir), graduates)
+    levels = latest_run(spark, output_dir).table("levels").toPandas().set_index("level")
+    flags = {level: rows[f"probability_{level}"] >= 0.35 for level in (100, 200, 300)}
+    assert (rows.first_flagged.fillna(0) == np.select(list(flags.values()), list(flags))).all()
+
+    for years, level in enumerate(flags, start=1):
+        score, known = f"probability_{level}", GPAS[:years]
+        assert rows.groupby(["programme", *known], dropna=False)[score].nunique().max() == 1
+        test = held_out(rows.assign(so_far=rows[known].mean(axis=1)), "final_cgpa", "so_far")
+        assert pairwise_auc(test.low, test[score]) >= pairwise_auc(test.low, -test.so_far) - 0.03
+        test = rows[rows.split == "test"]
+        assert levels.recall[level] == pytest.approx(flags[level][test.index][test.low == 1].mean())
+        assert levels.first_flagged[level] == (test.first_flagged == level).sum()
