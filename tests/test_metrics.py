@@ -21,6 +21,20 @@ def test_ratios_follow_from_the_confusion_counts(spark):
     assert tuple(classify(spark, rows)) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("counts", "ratios"),
+    [
+        ((264, 13, 4, 88), (0.95392954, 0.87128713, 0.95652174, 0.95306859, 0.91191710)),
+        ((268, 9, 10, 82), (0.94850949, 0.90109890, 0.89130435, 0.96750903, 0.89617486)),
+        ((270, 7, 9, 83), (0.95663957, 0.92222222, 0.90217391, 0.97472924, 0.91208791)),
+    ],
+)
+def test_known_confusion_counts_give_their_known_ratios(spark, counts, ratios):
+    cells = zip([(0, 0.0), (0, 1.0), (1, 0.0), (1, 1.0)], counts, strict=True)
+    rows = [cell for cell, count in cells for _ in range(count)]
+    assert tuple(classify(spark, rows)) == pytest.approx((*counts, *ratios), abs=1e-8)
+
+
 def test_without_predicted_positives_precision_and_f1_are_zero(spark):
     found = classify(spark, [(1, 0.6), (0, 0.2)], threshold=0.7)
     assert (found.precision, found.recall, found.f1) == (0, 0, 0)

@@ -1,5 +1,7 @@
 """The decision rules at their boundaries. All students here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,25 @@ def test_advice_works_on_a_table_that_lacks_a_year(spark):
     )
 
 
+def test_known_cases_get_their_level_priority_evidence_and_actions(spark):
+    reviews = "REVIEW_DECLINE | REVIEW_LOW_GPA"
+    urgent = ("CRITICAL", "URGENT", f"IMMEDIATE_REVIEW | SUPPORT_PLAN | {reviews}")
+    watched = ("MODERATE", "MONITOR", f"MONITOR_NEXT | SUPPORT_WEAK_COURSES | {reviews}")
+    known = {
+        (2.5, 2.2, 1.95, 0.9982590352963409): (*urgent, ["1.95", "3.10", "0.55"]),
+        (2.9, 2.55, 2.2, 0.9815132636699874): (*urgent, ["2.20", "3.10", "0.70"]),
+        (3.6, 3.1, 2.7, 0.4246513655190058): (*watched, ["2.70", "3.10", "0.90"]),
+    }
+    boundaries = Boundaries(q25=3.10087719298246, q50=3.60352422907489)
+    scored = literal_table(spark, list(known), f"{GPAS}, low_performance_probability double")
+    advised = screening.with_advice(screening.screen_live(scored), boundaries)
+    rows = screening.with_advice_in_words(advised, boundaries).collect()
+    for row, expected in zip(rows, known.values(), strict=True):
+        figures = re.findall(r"\d\.\d\d", row.risk_evidence_text)
+        assert (row.risk_level, row.intervention_priority, row.recommended_action) == expected[:3]
+        assert (row.risk_evidence, figures) == ("AT_OR_BELOW_Q25 | DECLINING", expected[3])
+
+
 def test_the_catalogue_can_be_replaced(spark):
     sentences = messages.describe(F.col("codes"), {"ROUTINE": "Rien à signaler."})
     found = evaluate(spark, sentences, "codes array<string>", [["ROUTINE", "OTHER"]])
