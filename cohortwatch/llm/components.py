@@ -62,6 +62,8 @@ def _contract(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
         links.select(F.inline(F.array(F.struct("left", "right"), reverse)))
         # This gathers each node's links, but divides a hub's among several tasks.
         .hint("rebalance", "left")
+        # A task that is run again must form the same stars, as others may have read some already.
+        .sortWithinPartitions("left", "right")
         .withColumns({"left_rank": rank("left"), "right_rank": rank("right")})
         .mapInArrow(merge, "node bigint, centre bigint")
     )
