@@ -23,6 +23,9 @@ _STEPS = 1_000
 _ACCURACY = 2 * _STEPS
 _WIDEST = 4
 
+# One task merges the sketches of all the others, so a scan is shared among no more than these.
+_MOST_SKETCHES = 4_096
+
 
 @dataclass(frozen=True)
 class _Bracket:
@@ -80,7 +83,7 @@ class OrderStatistics:
     """Finds the values at given ranks in the numeric columns of a table, ignoring nulls."""
 
     def __init__(self, columns: DataFrame, listable_values: int = LISTABLE_VALUES):
-        self._columns = columns
+        self._columns = columns.coalesce(_MOST_SKETCHES)
         self._listable_values = listable_values
         self._seen: dict[_Bracket, Row] = {}
         self._scan(_Bracket(name) for name in columns.columns)
