@@ -28,7 +28,7 @@ SAMPLE_TEXTS = 12_000
 TRAINING_STEPS = 600
 MAX_LANGUAGES = 2_000
 
-_WINDOWS_PER_SAMPLED_TEXT = 4
+_WINDOWS_PER_SAMPLE = 4
 _WINDOWS_AT_ONCE = 32
 # ASCII letters, and the bytes of all longer characters.
 _LETTER_BYTES = np.array([0x80 <= byte < 0xF8 or bytes([byte]).isalpha() for byte in range(256)])
@@ -85,7 +85,7 @@ def _sample_windows(labelled: DataFrame, sample_texts: int, seed: int) -> list[t
     quota = sample_texts // len(sizes)
     cutoffs = {language: (2 * quota + 50) / size for language, size in sizes.items()}
     count = F.ceil(F.length("bytes") / WINDOW_STEP)
-    shares = ((index + 0.5) / _WINDOWS_PER_SAMPLED_TEXT for index in range(_WINDOWS_PER_SAMPLED_TEXT))
+    shares = ((index + 0.5) / _WINDOWS_PER_SAMPLE for index in range(_WINDOWS_PER_SAMPLE))
     starts = F.array(*((count * share).cast("int") * WINDOW_STEP + 1 for share in shares))
     windows = F.transform(
         F.array_distinct(starts), lambda start: F.substring("bytes", start, WINDOW_BYTES)

@@ -32,7 +32,7 @@ _MATCH_SCORE, _EDIT_COST = 2, 1
 
 # Words are made of ASCII letters and digits, and of all beyond ASCII but the two blocks of
 # punctuation and spaces. The first pattern finds them in text, the others strip UTF-8 to them.
-_WORD = re.compile("[0-9A-Za-zÀ-῿₀-\U0010ffff]+")
+_WORD = re.compile(r"[0-9A-Za-z\u00c0-\u1fff\u2080-\U0010ffff]+")
 _WIDE_MARKS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 _ASCII_MARKS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 

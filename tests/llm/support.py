@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "42",
     "one",
     "Two  WORDS",
-    "naïve ÉCOLE 中文，没有空格。𓀀😀   \x1c\x00 it's we'll",
+    "naïve ÉCOLE 中文，没有空格。𓀀😀 \u00a0\u2003\x1c\x00 it's we'll",
     "<s> </s> <unk> <|endoftext|> ▁▁ <0x0A>",
     "same text twice",
     "same text twice",

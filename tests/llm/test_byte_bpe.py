@@ -22,7 +22,8 @@ from cohortwatch.operators.reshaping import literal_table
 from tests.llm.support import ODD_TEXTS, documents_of, with_clashing_columns
 from tests.support import assert_same_rows, load
 
-FRAGMENTS = [*" \n\t\r'stl7.,_é中，。²\x1c\x85\xa0 ́", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r'stl7.,_é中，。²\x1c\x85\xa0\u2003\u0301"
+FRAGMENTS = [*CHARACTERS, "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 

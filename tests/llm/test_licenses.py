@@ -1,4 +1,4 @@
-"""Licence scans. The documents here, and the changes to licence texts, are made up for the tests."""
+"""Licence scans. The documents here and the changes to licence texts are made up."""
 
 import random
 
@@ -103,5 +103,5 @@ def test_the_query_agrees_with_searching_for_each_notice(spark, larger_dir):
         return sorted({template.license_id for template in TEMPLATES if template.text in text})
 
     expected = load(larger_dir, "documents").set_index("doc_id").text.map(plain).to_dict()
-    found = {row.doc_id: row.licenses for row in queries.document_licenses(spark, larger_dir).collect()}
+    found = dict(queries.document_licenses(spark, larger_dir)["doc_id", "licenses"].collect())
     assert found == expected and any(expected.values())

@@ -52,7 +52,7 @@ def test_sizes_count_runs_between_ascii_spaces(spark):
 
 
 def test_schedules_cycle_in_code_point_order_with_null_last(spark, as_if_large):
-    ordered = ["", "B", "a", "src10", "src2", "￮", "😀", None]
+    ordered = ["", "B", "a", "src10", "src2", "\uffee", "😀", None]
     rows = literal_table(spark, [(name,) for name in ordered[::-1] * 2], "source string")
     dealt = dict(tuples(mixing.cycling_schedules(rows, [[5], [2], [1]])))
     assert [dealt[name][0] for name in ordered] == [5, 2, 1, 5, 2, 1, 5, 2]

@@ -69,7 +69,8 @@ def test_the_grid_join_finds_every_near_pair_once(spark, distance, segment_bits)
         for _ in range(60):
             values.add(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))))
     values = sorted(map(signed, values))
-    near = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    near = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
     table = literal_table(spark, [(value,) for value in values], "fingerprint bigint")
     assert_same_rows(simhash.near_fingerprints(table, distance, segment_bits), near)
 

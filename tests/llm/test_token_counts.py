@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, load, physical_plan
 FILES = [queries.PIECE_MODEL, "byte_bpe_50k.json", "word_bpe_49k.json"]
 
 # Made-up texts from runs of fragments that merge, fall back to bytes or are special.
-FRAGMENTS = [" ", "  ", "\n", "a", "ab", "the", "'ll", "'", "=", "7", "é", "中", "𓀀", "▁", "<|endoftext|>"]
+FRAGMENTS = [*" \na'=7é中𓀀▁", "  ", "ab", "the", "'ll", "<|endoftext|>"]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 50, 301]))
 TEXTS = st.lists(RUNS, min_size=10, max_size=80).map("".join)
 

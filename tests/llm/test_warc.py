@@ -131,4 +131,5 @@ def test_odd_and_much_copied_pages_match_the_sql(spark, tmp_path, as_if_large, s
 
 
 def test_stored_pages_match_the_sql(spark, larger_dir):
-    assert_matches_sql(queries.archived_pages(spark, larger_dir), queries.archived_pages, larger_dir)
+    result = queries.archived_pages(spark, larger_dir)
+    assert_matches_sql(result, queries.archived_pages, larger_dir)
