@@ -114,7 +114,7 @@ def _apply(part: Model, stages: int | None, rows: DataFrame, name: str) -> tuple
 
 
 def _sum_of_first_stages(boosted: Model, stages: int, leaves: Column) -> Column:
-    """Add up the leaves that a row reaches. A model describes them in the order of their numbers."""
+    """Add up the leaves that a row reaches. A model describes its leaves in numbered order."""
     trees = re.split(r"Tree \d+ \(weight", boosted.toDebugString)[1 : stages + 1]
     values = [
         [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]

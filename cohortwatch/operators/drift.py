@@ -59,7 +59,8 @@ def upload_drift(rows: DataFrame, cohort: DataFrame) -> DataFrame:
         so_far=running_sum(usable),
         total=group_sum(usable),
     )
-    compared = lookup(ranked, _training_counts(training, uploaded), ["point"], ["upload_id", "point"])
+    in_cohort = _training_counts(training, uploaded)
+    compared = lookup(ranked, in_cohort, ["point"], ["upload_id", "point"])
 
     def excess(own: Column, trained: Column) -> Column:
         return F.try_divide(own, "total") - F.try_divide(trained, trained_total)

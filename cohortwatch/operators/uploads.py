@@ -28,7 +28,7 @@ ACCEPTED_VERDICTS = ("CLEAN", "WARNING")
 
 
 def content_digest(rows: DataFrame) -> Column:
-    """SHA-256 of the cells that came from the file, to compare rows without shuffling their text."""
+    """SHA-256 of the cells that came from the file, to compare rows without shuffling text."""
     cells = (column_named(name) for name in rows.columns if name not in ("row_id", "upload_id"))
     return F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256))
 

@@ -76,7 +76,7 @@ class _StoredTable(ABC):
         self._folder.commit(draft, note)
 
     def _add_batch(self, rows: DataFrame, describe: Callable[[DataFrame], dict | None]) -> None:
-        """Save rows with the note that ``describe`` gives of them as written; without one, don't."""
+        """Save rows with the note that ``describe`` gives of them, unless it gives none."""
         draft = self._folder.draft(_BATCH)
         if (note := describe(write_table(rows, draft))) is not None:
             self._folder.commit(draft, note)

@@ -10,6 +10,9 @@ from cohortwatch.operators import cases
 from cohortwatch.sources.stores import AppendLog, RunningTotals
 from cohortwatch.streaming.runtime import start
 
+_SEEN_DECISIONS = "decision_id bigint, student_id string"
+_DECISION_COUNTS = "student_id string, decisions bigint"
+
 
 def maintain_watchlist(
     assessments: DataFrame, store: CaseStore, every: str | None = None
@@ -35,8 +38,8 @@ def maintain_interventions(
     Decisions on students who have no flagged case are set aside.
     """
     spark, folder = store.spark, f"{store.root}/decision_counts"
-    seen = AppendLog(spark, f"{folder}/seen", "decision_id bigint, student_id string", "decision_id")
-    counts = RunningTotals(spark, f"{folder}/totals", "student_id string, decisions bigint")
+    seen = AppendLog(spark, f"{folder}/seen", _SEEN_DECISIONS, "decision_id")
+    counts = RunningTotals(spark, f"{folder}/totals", _DECISION_COUNTS)
 
     def save_current(batch: DataFrame) -> None:
         seen.append(batch.select("decision_id", "student_id").distinct())

@@ -147,7 +147,8 @@ def test_a_file_with_thousands_of_columns_merges(spark, output_dir):
     names = [f'c "{number}", é' for number in range(2_001)]
     wide = io.StringIO()
     csv.writer(wide).writerows([["student_id", *names], ["A", *(f"{name}\n" for name in names)]])
-    contents = [b"student_id,gone,x,X,x_\nB,1,2,3,4\n", wide.getvalue().encode(), b"student_id\nB\n"]
+    clashing = b"student_id,gone,x,X,x_\nB,1,2,3,4\n"
+    contents = [clashing, wide.getvalue().encode(), b"student_id\nB\n"]
     run = ingest.merge_case_files(source_files(spark, contents), output_dir)
 
     merged = {}
@@ -160,8 +161,8 @@ def test_a_file_with_thousands_of_columns_merges(spark, output_dir):
 
 def test_a_folder_is_read_whatever_the_case_or_size_of_its_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_FILES_PER_PART", 2)
-    contents = {"a é%20.csv": b"remark\nfirst\n", "b.csv": b"", "c.CSV": b"remark\nlast\n", "d.txt": b"x"}
-    for name, content in contents.items():
+    contents = {"a é%20.csv": b"remark\nfirst\n", "b.csv": b"", "c.CSV": b"remark\nlast\n"}
+    for name, content in (*contents.items(), ("d.txt", b"x")):
         (tmp_path / name).write_bytes(content)
     files = read_file_folder(spark, str(tmp_path), "csv")
     run = ingest.ingest_upload_files(files, str(tmp_path / "output"))

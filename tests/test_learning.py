@@ -79,7 +79,9 @@ def test_balanced_classes_weigh_the_same(data):
 
 def test_the_requested_leaf_size_is_fitted_on_many_rows(spark):
     many = spark.range(17_000).selectExpr(
-        "id", "sin(id) AS a", "cos(id * id) AS b", "sin(id * id * 3) AS c", "sin(id * 77) AS outcome"
+        "id",
+        *("sin(id) AS a", "cos(id * id) AS b", "sin(id * id * 3) AS c"),
+        "sin(id * 77) AS outcome",
     )
     wanted = {leaf: (NUMBER, Forest(1, min_leaf=leaf, max_features="all")) for leaf in (1, 2)}
     models = ModelBundle.fit(many, Features(("a", "b", "c")), ["id"], wanted).models

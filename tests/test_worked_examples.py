@@ -65,7 +65,8 @@ TABLES = {
         current_gpa double""",
         [
             *((2, "A", "tutor", None, 2.5), (1, "A", "tutor", 4.0, 1.0)),
-            *((3, "B", "tutor", None, 1.3), (4, "Z", "tutor", 2.0, 2.3), (5, "A", "plan", 3.0, 3.0)),
+            *((3, "B", "tutor", None, 1.3), (4, "Z", "tutor", 2.0, 2.3)),
+            (5, "A", "plan", 3.0, 3.0),
         ],
     ),
     "upload_rows": (
@@ -95,7 +96,8 @@ EXPECTED = {
         (5, 4, "B", "Art", 2.5, 0.35, "HIGH"),
     ],
     "gpa_risk_factors": [
-        *((1, 1, "GPA_LOW", 100, 1.5), (1, 2, "GPA_LOW", 300, 1.0), (1, 3, "DECLINING", None, None)),
+        *((1, 1, "GPA_LOW", 100, 1.5), (1, 2, "GPA_LOW", 300, 1.0)),
+        (1, 3, "DECLINING", None, None),
         *((4, 1, "GPA_LOW", 200, 1.75), (4, 2, "IMPROVING", None, None)),
         (5, 1, "DECLINING", None, None),
         *((number, 1, "NONE", None, None) for number in (2, 3, 6, 7, 8, 9, 10)),
