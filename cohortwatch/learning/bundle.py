@@ -45,8 +45,8 @@ class ModelBundle:
     ) -> "ModelBundle":
         """Learn the encoding from labelled rows, and fit the named models to them side by side."""
         targets = list(dict.fromkeys(target for target, _ in wanted.values()))
-        with training_set(rows, features, key, targets) as data:
-            models = map_concurrently(rows.sparkSession, lambda x: data.fit(*x), wanted.values())
+        data = training_set(rows, features, key, targets)
+        models = map_concurrently(rows.sparkSession, lambda x: data.fit(*x), wanted.values())
         return cls(data.encoder, dict(zip(wanted, models, strict=True)))
 
     def score(self, rows: DataFrame, **outputs: str) -> DataFrame:

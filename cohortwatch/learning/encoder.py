@@ -1,9 +1,10 @@
 """Feature preparation that is learned once and then travels with a model."""
 
+import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import UntrainableDataError
@@ -11,7 +12,7 @@ from cohortwatch.execution import cached
 from cohortwatch.operators.features import Preparation, Scaling, feature_statistics, value_counts
 from cohortwatch.schemas import Features, require_columns
 
-VECTOR = "_features"
+VECTOR, PAIRED_VECTOR = "_features", "_paired_features"
 
 
 @dataclass(frozen=True)
@@ -75,25 +76,25 @@ class FeatureEncoder:
             names += [f"{category}_{value}" for value in self.listed[category]]
         return names
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column. This is a projection, so it works on a stream as well."""
+    def encode(self, rows: DataFrame, paired: bool = False) -> DataFrame:
+        """Add the vector column. This is a projection, so it works on a stream as well.
+
+        With ``paired``, add a second vector in which two values of a category share a slot, as
+        -1 and 1. It offers a tree the same splits, one value against the rest, in half the slots.
+        """
         features = self.features
         numbers = {f"_z_{name}": self.preparation.standardised(name) for name in features.numeric}
         texts = {f"_text_{name}": self.preparation.filled(name) for name in features.categorical}
-        slots = [f"_slot_{name}" for name in features.categorical]
-        indicators = [f"_is_{name}" for name in features.categorical]
-
         prepared = require_columns(rows, features.names).withColumns({**numbers, **texts})
-        if slots:
-            indexed = self._indexer().transform(prepared)
-            prepared = indexed.select("*", *map(self._slot, features.categorical))
-            # The last slot stands for unseen values; dropping it leaves them all zeros.
-            one_hot = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=True)
-            prepared = one_hot.fit(prepared).transform(prepared)
+        if self.listed:
+            prepared = self._one_hot(self._indexer().transform(prepared), "_is", values_per_slot=1)
+            prepared = self._pair_values(prepared) if paired else prepared
 
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
-        encoded = assembler.transform(prepared).drop(*prepared.columns[len(rows.columns) :])
-        return encoded.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(self.slot_names)}})
+        working = prepared.columns[len(rows.columns) :]
+        prepared = self._assemble(prepared, VECTOR, "_is", values_per_slot=1)
+        if paired:
+            prepared = self._assemble(prepared, PAIRED_VECTOR, "_signed", values_per_slot=2)
+        return prepared.drop(*working)
 
     def to_dict(self) -> dict:
         """Everything learned, as plain values for JSON."""
@@ -114,7 +115,36 @@ class FeatureEncoder:
             handleInvalid="keep",
         )
 
-    def _slot(self, category: str) -> Column:
-        """A row's slot within a category, declaring their number so that no scan must find it."""
-        declared = {"ml_attr": {"type": "nominal", "num_vals": len(self.listed[category]) + 1}}
-        return F.col(f"_index_{category}").alias(f"_slot_{category}", metadata=declared)
+    def _slot_counts(self, values_per_slot: int) -> dict[str, int]:
+        return {name: math.ceil(len(self.listed[name]) / values_per_slot) for name in self.listed}
+
+    def _one_hot(self, indexed: DataFrame, prefix: str, values_per_slot: int) -> DataFrame:
+        """Add each category's indicators, declaring their number so that no scan must find it."""
+        slots = {}
+        for name, count in self._slot_counts(values_per_slot).items():
+            index, column = F.col(f"_index_{name}"), f"{prefix}_slot_{name}"
+            slot = F.when(index < len(self.listed[name]), F.floor(index / values_per_slot))
+            declared = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            slots[column] = slot.otherwise(count).alias(column, metadata=declared)
+        # The last slot stands for unseen values; dropping it leaves them all zeros.
+        outputs = [f"{prefix}_{name}" for name in self.listed]
+        one_hot = OneHotEncoder(inputCols=list(slots), outputCols=outputs, dropLast=True)
+        slotted = indexed.select("*", *slots.values())
+        return one_hot.fit(slotted).transform(slotted)
+
+    def _pair_values(self, indexed: DataFrame) -> DataFrame:
+        signs = {f"_sign_{name}": F.col(f"_index_{name}") % 2 * 2 - 1 for name in self.listed}
+        paired = self._one_hot(indexed, "_pair", values_per_slot=2).withColumns(signs)
+        for name in self.listed:
+            inputs = [f"_sign_{name}", f"_pair_{name}"]
+            paired = Interaction(inputCols=inputs, outputCol=f"_signed_{name}").transform(paired)
+        return paired
+
+    def _assemble(
+        self, rows: DataFrame, vector: str, prefix: str, values_per_slot: int
+    ) -> DataFrame:
+        numbers = [f"_z_{name}" for name in self.features.numeric]
+        inputs = [*numbers, *(f"{prefix}_{name}" for name in self.listed)]
+        size = len(numbers) + sum(self._slot_counts(values_per_slot).values())
+        assembled = VectorAssembler(inputCols=inputs, outputCol=vector).transform(rows)
+        return assembled.withMetadata(vector, {"ml_attr": {"num_attrs": size}})

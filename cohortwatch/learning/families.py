@@ -6,9 +6,9 @@ from itertools import product
 from typing import ClassVar
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression
 
+from cohortwatch.learning.ensembles import GBTClassifier, GBTRegressor, RandomForestRegressor
 from cohortwatch.operators.sampling import SEED
 
 CLASSIFIER, REGRESSOR = "classifier", "regressor"
@@ -20,6 +20,9 @@ _DEEPEST_MLLIB_TREE = 30
 # Forests grow in blocks of this many trees, which are fitted side by side and then averaged.
 TREES_PER_BLOCK = 50
 
+# MLlib cuts its lineage after so many tree levels or boosting stages; each cut costs a job.
+_LEVELS_PER_CHECKPOINT, _STAGES_PER_CHECKPOINT = 11, 20
+
 
 @dataclass(frozen=True)
 class Target:
@@ -99,6 +102,7 @@ class Forest:
                 seed=self.seed + first_tree * 100_003,
                 # Without this, every pass would send the growing trees to every task.
                 cacheNodeIds=True,
+                checkpointInterval=_LEVELS_PER_CHECKPOINT,
             )
             for first_tree in range(0, self.trees, TREES_PER_BLOCK)
         ]
@@ -128,6 +132,7 @@ class Boosting:
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf or 1,
             seed=self.seed,
+            checkpointInterval=_STAGES_PER_CHECKPOINT,
         )
         return [model]
 
@@ -135,6 +140,12 @@ class Boosting:
 Settings = Logistic | Forest | Boosting
 
 
+def tries_every_split(settings: Settings) -> bool:
+    """Whether the model is made of trees that consider all features at every node."""
+    is_forest = isinstance(settings, Forest)
+    return settings.max_features == "all" if is_forest else isinstance(settings, Boosting)
+
+
 def is_start_of(smaller: Settings, larger: Settings) -> bool:
     """Whether fitting ``larger`` yields the model for ``smaller`` along the way."""
     if smaller == larger:

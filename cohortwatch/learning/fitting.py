@@ -5,8 +5,7 @@ import math
 import re
 import threading
 import warnings
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,9 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import UntrainableDataError
-from cohortwatch.execution import cached, checkpointed, map_concurrently
-from cohortwatch.learning.encoder import VECTOR, FeatureEncoder
-from cohortwatch.learning.families import Boosting, Forest, Logistic, Settings, Target, is_start_of
+from cohortwatch.execution import checkpointed, map_concurrently
+from cohortwatch.learning.encoder import PAIRED_VECTOR, VECTOR, FeatureEncoder
+from cohortwatch.learning.families import (
+    Boosting,
+    Forest,
+    Logistic,
+    Settings,
+    Target,
+    is_start_of,
+    tries_every_split,
+)
 from cohortwatch.operators.sampling import balanced_weight
 from cohortwatch.schemas import Features, require_columns
 
@@ -30,8 +37,8 @@ _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 8_000, 2_000_000
 # Forests keep cores busy while the other families mostly wait between passes, so each family has
 # its own number of turns.
 _TURNS = {
-    Forest.family: threading.BoundedSemaphore(8),
-    Boosting.family: threading.BoundedSemaphore(8),
+    Forest.family: threading.BoundedSemaphore(7),
+    Boosting.family: threading.BoundedSemaphore(24),
     Logistic.family: threading.BoundedSemaphore(4),
 }
 
@@ -138,7 +145,7 @@ class LabelSummary(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached, encoded rows and the encoder learned from them, shared by any number of fits."""
+    """Encoded rows and the encoder learned from them, shared by any number of fits."""
 
     encoder: FeatureEncoder
     encoded: DataFrame
@@ -148,7 +155,9 @@ class TrainingSet:
     def fit(self, target: Target, settings: Settings) -> FittedModel:
         """Fit one model. With ``settings.balanced`` both classes weigh the same in total."""
         label = self.labels[target]
-        rows, columns = self.encoded, {"featuresCol": VECTOR, "labelCol": target.column}
+        paired = PAIRED_VECTOR in self.encoded.columns and tries_every_split(settings)
+        vector = PAIRED_VECTOR if paired else VECTOR
+        rows, columns = self.encoded, {"featuresCol": vector, "labelCol": target.column}
         if target.is_class and settings.balanced:
             sizes = [self.size - label.positives, label.positives]
             rows = rows.withColumn("_weight", balanced_weight(F.col(target.column), sizes))
@@ -166,28 +175,29 @@ class TrainingSet:
         return FittedModel(target, settings, tuple(parts), (label.lowest, label.highest))
 
 
-@contextmanager
 def training_set(
     rows: DataFrame,
     features: Features,
     key: Sequence[str],
     targets: Sequence[Target],
     encoder: FeatureEncoder | None = None,
-) -> Iterator[TrainingSet]:
-    """Learn the encoding from labelled rows and keep them encoded for the length of a block.
+    paired: bool = False,
+) -> TrainingSet:
+    """Learn the encoding from labelled rows and store them encoded.
 
     The rows are spread and ordered by their unique ``key``. Bootstrap samples follow that order,
     so a model depends neither on how the rows are stored, nor on the cluster's size, nor on
     whether a task was rerun. An ``encoder`` that was learned from these same rows saves a scan.
+    With ``paired``, trees that can use the narrower vector do; they suit measuring, not saving.
     """
     labels = [target.column for target in targets]
     rows = require_columns(rows, [*features.names, *labels]).select(*key, *features.names, *labels)
     size, summaries = _summarise_labels(rows, targets)
     encoder = encoder or FeatureEncoder.fit(rows, features)
     arranged = rows.repartition(_fitting_tasks(size), *key).sortWithinPartitions(*key)
+    vectors = encoder.encode(arranged, paired).drop(*key, *features.names)
     # Without the checkpoint, each of the many short tasks would carry the whole encoding plan.
-    with cached(checkpointed(encoder.encode(arranged).select(VECTOR, *labels))) as encoded:
-        yield TrainingSet(encoder, encoded, size, summaries)
+    return TrainingSet(encoder, checkpointed(vectors), size, summaries)
 
 
 def _summarise_labels(

@@ -44,8 +44,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def data(rows):
-    with training_set(rows, FEATURES, ["id"], [CLASS, NUMBER]) as prepared:
-        yield prepared
+    return training_set(rows, FEATURES, ["id"], [CLASS, NUMBER])
 
 
 def scores(model, data):
@@ -64,6 +63,17 @@ def test_the_start_of_an_ensemble_is_the_smaller_ensemble(data, target, larger,
     assert full.importances().sum() == pytest.approx(1) and full.importances().argmax() == 0
 
 
+@pytest.mark.parametrize("settings", [Forest(5, max_depth=3, max_features="all"), Boosting(4)])
+def test_trees_are_the_same_on_paired_slots(rows, settings):
+    teams = rows.selectExpr("id", "signal", "noise", "concat('t', id % 7) AS team", "outcome")
+    teams = teams.withColumn("outcome", F.expr("outcome + pow(id % 7, 2) / 9"))
+    plain = training_set(teams, FEATURES, ["id"], [NUMBER])
+    paired = training_set(teams, FEATURES, ["id"], [NUMBER], paired=True)
+    model = paired.fit(NUMBER, settings)
+    assert model.parts[0].numFeatures == 6
+    np.testing.assert_allclose(scores(model, paired), scores(plain.fit(NUMBER, settings), plain))
+
+
 def test_a_forest_cannot_stop_inside_a_block(data):
     with pytest.raises(ValueError, match="not the start"):
         data.fit(NUMBER, SMALL_FOREST).first_trees(2)
