@@ -20,6 +20,10 @@ _DEEPEST_MLLIB_TREE = 30
 # Forests grow in blocks of this many trees, which are fitted side by side and then averaged.
 TREES_PER_BLOCK = 50
 
+# MLlib examines a node again unless its variance is below 2e-16, which rounding often exceeds in a
+# pure node. Forests therefore learn the label in these units: a power of two changes no split.
+FOREST_LABEL_UNIT = 64
+
 # MLlib cuts its lineage after so many tree levels or boosting stages; each cut costs a job.
 _LEVELS_PER_CHECKPOINT, _STAGES_PER_CHECKPOINT = 11, 20
 
@@ -97,7 +101,7 @@ class Forest:
                 minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy=self.max_features,
                 # A smaller gain is floating-point noise in a node that is already pure.
-                minInfoGain=1e-12,
+                minInfoGain=1e-12 / FOREST_LABEL_UNIT**2,
                 # MLlib seeds partition i with seed + i, so the blocks' seeds lie far apart.
                 seed=self.seed + first_tree * 100_003,
                 # Without this, every pass would send the growing trees to every task.

@@ -19,6 +19,7 @@ from cohortwatch.errors import UntrainableDataError
 from cohortwatch.execution import checkpointed, map_concurrently
 from cohortwatch.learning.encoder import PAIRED_VECTOR, VECTOR, FeatureEncoder
 from cohortwatch.learning.families import (
+    FOREST_LABEL_UNIT,
     Boosting,
     Forest,
     Logistic,
@@ -100,24 +101,27 @@ def _average(forest: FittedModel, block_scores: list[Column]) -> Column:
     """The mean over all trees, kept from leaving the labels' range by floating-point error."""
     weights, (lowest, highest) = forest.part_weights, forest.label_range
     total = sum(score * weight for score, weight in zip(block_scores, weights, strict=True))
-    return F.least(F.greatest(total / sum(weights), F.lit(lowest)), F.lit(highest))
+    mean = total / sum(weights) * FOREST_LABEL_UNIT
+    return F.least(F.greatest(mean, F.lit(lowest)), F.lit(highest))
+
+
+def _with_output(part: Model, rows: DataFrame, parameter: str, name: str) -> DataFrame:
+    """The rows with just one of an MLlib model's outputs, as ``name``."""
+    offered = filter(part.hasParam, ["predictionCol", "probabilityCol", "rawPredictionCol"])
+    outputs = dict.fromkeys(offered, "") | {parameter: name}
+    return part.transform(rows, {part.getParam(key): to for key, to in outputs.items()})
 
 
 def _apply(part: Model, stages: int | None, rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
     """The rows with an MLlib model's one needed output as ``name``, and the score from it."""
     is_class = part.hasParam("probabilityCol")
-    offered = ["predictionCol", *(["probabilityCol", "rawPredictionCol"] if is_class else [])]
-
-    def with_output(wanted: str) -> DataFrame:
-        outputs = dict.fromkeys(offered, "") | {wanted: name}
-        return part.transform(rows, {part.getParam(key): to for key, to in outputs.items()})
-
     if stages is not None and stages < part.getNumTrees:
         total = _sum_of_first_stages(part, stages, vector_to_array(name))
-        return with_output("leafCol"), 1 / (1 + F.exp(-2 * total)) if is_class else total
+        score = 1 / (1 + F.exp(-2 * total)) if is_class else total
+        return _with_output(part, rows, "leafCol", name), score
     if is_class:
-        return with_output("probabilityCol"), vector_to_array(name)[1]
-    return with_output("predictionCol"), F.col(name)
+        return _with_output(part, rows, "probabilityCol", name), vector_to_array(name)[1]
+    return _with_output(part, rows, "predictionCol", name), F.col(name)
 
 
 def _sum_of_first_stages(boosted: Model, stages: int, leaves: Column) -> Column:
@@ -162,6 +166,8 @@ class TrainingSet:
             sizes = [self.size - label.positives, label.positives]
             rows = rows.withColumn("_weight", balanced_weight(F.col(target.column), sizes))
             columns["weightCol"] = "_weight"
+        if isinstance(settings, Forest):
+            rows = rows.withColumn(target.column, F.col(target.column) / FOREST_LABEL_UNIT)
 
         def fit_part(estimator: Estimator) -> Model:
             with _TURNS[settings.family]:
@@ -174,6 +180,12 @@ class TrainingSet:
             warnings.warn(f"{settings} did not converge", ConvergenceWarning, stacklevel=2)
         return FittedModel(target, settings, tuple(parts), (label.lowest, label.highest))
 
+    def smallest_leaf(self, model: FittedModel) -> int:
+        """The fewest of these rows that any leaf of a boosted model holds."""
+        reached = _with_output(model.parts[0], self.encoded, "leafCol", "_leaves")
+        leaves = reached.select(F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
+        return leaves.groupBy("tree", "leaf").count().agg(F.min("count")).first()[0]
+
 
 def training_set(
     rows: DataFrame,

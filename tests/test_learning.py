@@ -141,6 +141,15 @@ def test_shared_fits_score_like_separate_fits(rows, monkeypatch):
     assert search.trials[0].fold_scores[0] == pytest.approx(rmse(validation.outcome, validation.y))
 
 
+def test_a_leaf_size_shares_a_fit_only_where_it_would_change_nothing(data, monkeypatch):
+    points = grid(Boosting, trees=[3], max_depth=[1], min_leaf=[1, 2, 299])
+    holdout, fitted, fit = selection.Holdout(CLASS, data, data.encoded), [], TrainingSet.fit
+    separate = {point: holdout.measure([point])[point] for point in points}
+    monkeypatch.setattr(TrainingSet, "fit", lambda *args: fitted.append(args[2]) or fit(*args))
+    assert holdout.measure(points) == separate
+    assert fitted == [points[0], points[2]]
+
+
 def test_ties_go_to_the_first_listed_and_errors_are_minimised():
     trials = (
         Trial(Forest(1), (0.25, 0.25)),
