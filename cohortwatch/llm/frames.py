@@ -27,6 +27,15 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+def stored_key(**fields: Column) -> Column:
+    """A struct to join with its stored copy, in which null fields match like any others.
+
+    Its fields are declared nullable, as they are once stored. Otherwise the join would cast the
+    key, and the rows would be shuffled again for the next step on the same key.
+    """
+    return F.struct(*(F.when(value.isNotNull(), value).alias(n) for n, value in fields.items()))
+
+
 def whole_text(name: str) -> Column:
     """A text column with null as empty, and U+FFFD for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(column_named(name).cast("string"), F.lit("")))

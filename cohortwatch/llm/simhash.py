@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import column_named
 from cohortwatch.llm.components import with_smallest_label
-from cohortwatch.llm.frames import BatchFunction, staged, whole_text, with_computed
+from cohortwatch.llm.frames import BatchFunction, staged, stored_key, whole_text, with_computed
 from cohortwatch.operators.joins import lookup, match_many
 
 SHINGLE_WORDS = 3
@@ -138,7 +138,7 @@ def _row_label(id_column: str, text_column: str) -> Column:
     """Orders rows by id with nulls last, and tells apart different texts under one id."""
     doc_id = column_named(id_column)
     text_hash = F.xxhash64(column_named(text_column))
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), text_hash.alias("text"))
+    return stored_key(unnamed=doc_id.isNull(), id=doc_id, text=text_hash)
 
 
 def _group(
