@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import column_named
-from cohortwatch.llm.frames import other_columns, staged
+from cohortwatch.llm.frames import other_columns, staged, stored_key
 from cohortwatch.operators.windows import row_number, with_windows
 
 MAX_REPEATS = 3
@@ -117,18 +117,17 @@ def place_documents(
     """
     if max_repeats < 1 or budget_share < 0:
         raise ValueError("max_repeats must be positive, and budget_share not negative")
-    # Inside a struct, a null source joins and groups like a named one.
-    origin = F.struct(column_named(source_column).alias("source"))
     draw = F.xxhash64(F.lit(seed), column_named(id_column))
+    bucket = stored_key(source=column_named(source_column), no=F.pmod(draw, F.lit(_BUCKETS)))
     rows = documents.select(
-        F.struct(origin.alias("origin"), F.pmod(draw, F.lit(_BUCKETS)).alias("no")).alias("bucket"),
+        bucket.alias("bucket"),
         draw.alias("draw"),
         F.greatest(column_named(size_column).cast("bigint"), F.lit(0)).alias("size"),
         F.struct(*other_columns(documents, _PLACEMENT)).alias("row"),
     )
 
     buckets = staged(rows.groupBy("bucket").agg(F.sum("size").alias("bucket_size")), "mix")
-    buckets = buckets.withColumn("origin", F.col("bucket.origin"))
+    buckets = buckets.withColumn("origin", F.struct("bucket.source"))
     sources = (
         buckets.groupBy("origin")
         .agg(F.sum("bucket_size").alias("source_size"))
