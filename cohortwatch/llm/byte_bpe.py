@@ -102,24 +102,27 @@ def encode_texts(
     text_column: str = "text",
     splitting: Splitting = GPT2_SPLITTING,
     part_chars: int = PART_CHARS,
+    decode_again: bool = False,
 ) -> DataFrame:
     """Add each whole text's ``token_ids``, packed as ``TOKEN_TYPE``, and its ``n_tokens``.
 
     Null and empty texts have no tokens. Every row stays, repeated or not, and columns with the
-    outputs' names are replaced. There is no shuffle.
+    outputs' names are replaced. There is no shuffle. ``decode_again`` adds the result of
+    ``decode_tokens`` in the same pass, which spares every task a second Python worker.
     """
     content = broadcast_vocabulary(documents.sparkSession, ranks_path)
 
     def prepare() -> BatchFunction:
         codec = ByteCodec(content.value, splitting)
 
-        def encode(texts: pa.Array) -> tuple[list[bytes], list[int]]:
+        def encode(texts: pa.Array) -> list[list]:
             packed = [codec.encode(text, part_chars) for text in texts.to_pylist()]
-            return packed, [len(ids) // TOKEN_TYPE.itemsize for ids in packed]
+            columns = [packed, [len(ids) // TOKEN_TYPE.itemsize for ids in packed]]
+            return [*columns, list(map(codec.decode, packed))] if decode_again else columns
 
         return encode
 
-    outputs = "token_ids binary, n_tokens bigint"
+    outputs = "token_ids binary, n_tokens bigint" + (", decoded binary" if decode_again else "")
     return with_computed(documents, whole_text(text_column), outputs, prepare)
 
 

@@ -122,7 +122,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, digests of the ids and of their decoding, and the ids."""
     ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
-    return byte_bpe.decode_tokens(byte_bpe.encode_texts(documents, ranks), ranks).select(
+    return byte_bpe.encode_texts(documents, ranks, decode_again=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
