@@ -5,10 +5,8 @@ import sys
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 
 _MAGIC, _GZIP_MAGIC = b"WARC/", b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -22,13 +20,6 @@ _READ_AHEAD = 1 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and name through which a task reaches a path as Hadoop writes it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in fields.items())]
     return "\r\n".join(lines).encode() + _BLANK_LINE

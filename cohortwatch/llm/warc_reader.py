@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.frames import BATCH_BYTES, arrow_schema, staged
-from cohortwatch.llm.warc_format import ArchiveRange, Record, locate
+from cohortwatch.llm.shared_files import locate
+from cohortwatch.llm.warc_format import ArchiveRange, Record
 
 RANGE_BYTES = 8 << 20
 

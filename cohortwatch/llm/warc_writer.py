@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cohortwatch.errors import StoreError
 from cohortwatch.functions.text import column_named
 from cohortwatch.llm.frames import limit_arrow_batches, staged, whole_text
-from cohortwatch.llm.warc_format import encode_record, http_response_head, locate
+from cohortwatch.llm.shared_files import locate
+from cohortwatch.llm.warc_format import encode_record, http_response_head
 from cohortwatch.operators.joins import lookup
 from cohortwatch.sources.storage import list_names, qualified, write_text
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortwatch.errors import StoreError
 from cohortwatch.llm import queries
-from cohortwatch.llm.warc_format import ArchiveRange, locate
+from cohortwatch.llm.shared_files import locate
+from cohortwatch.llm.warc_format import ArchiveRange
 from cohortwatch.llm.warc_reader import read_archives
 from cohortwatch.llm.warc_writer import page_id_in, write_archives
 from cohortwatch.operators.reshaping import literal_table
