@@ -3,11 +3,13 @@
 Unit vectors are rotated so that the leading dimensions carry most of a product. What the others
 can still add is at most the product of their norms, so most pairs are given up early. Tiles are
 slabs along the first axis; two slabs that lie too far apart on it are never brought together.
-Neither bound loses a link. A task reports how many links each vector has and which vectors hang
-together, not the links themselves, so a crowd of near copies gives no quadratic output.
+Neither bound loses a link. Tiles are stored once, and only their numbers are paired and shuffled.
+A task reports how many links each vector has and which vectors hang together, not the links
+themselves, so a crowd of near copies is never written out pair by pair.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.llm.components import merge_sets, with_smallest_label
 from cohortwatch.llm.frames import staged, with_computed
+from cohortwatch.llm.shared_files import read_batches, staged_by
 from cohortwatch.llm.vectors import (
     as_matrix,
     by_length,
@@ -37,6 +40,7 @@ _ENERGY_STEPS = (0.5, 0.75, 0.9)
 # Rounding in the rotated coordinates must not rule out a pair that the exact test accepts.
 _SLACK = 1e-9
 _NARROWEST_BAND = 0.01
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -106,13 +110,12 @@ def _blocks(start: int, end: int) -> list[np.ndarray]:
     return [np.arange(at, min(at + _BLOCK_ROWS, end)) for at in range(start, end, _BLOCK_ROWS)]
 
 
-def _compare_tiles(tiles: pa.Table, axes: Axes, threshold: float) -> pa.Table:
+def _compare_tiles(tiles: list[pa.Table], axes: Axes, threshold: float) -> pa.RecordBatch:
     """For one tile or between two: each linked node, its links, and a node it is connected to."""
-    tiles = tiles.sort_by("node")
-    nodes, copies, tile = (tiles[name].to_numpy() for name in ("node", "copies", "tile"))
-    comparer = Comparer(as_matrix(tiles["vector"]), axes, threshold)
-    second_start = int(np.searchsorted(tile, tile[-1]))
-    first, second = _blocks(0, second_start or len(nodes)), _blocks(second_start, len(nodes))
+    members = pa.concat_tables(tile.sort_by("node") for tile in tiles)
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    comparer = Comparer(as_matrix(members["vector"]), axes, threshold)
+    first, second = _blocks(0, len(tiles[0])), _blocks(len(nodes) - len(tiles[-1]), len(nodes))
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows in first:
@@ -122,8 +125,7 @@ def _compare_tiles(tiles: pa.Table, axes: Axes, threshold: float) -> pa.Table:
                 np.add.at(links, left, copies[right])
                 np.add.at(links, right, copies[left])
                 merge_sets(roots, left, right)
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]})
+    return pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
 def _principal_axes(vectors: DataFrame) -> dict[int, dict]:
@@ -154,7 +156,7 @@ def _tiled(vectors: DataFrame, count: int, axes: Broadcast, tile_bytes: int) ->
     sized = projected.withColumn("length", F.size("vector"))
     numbered = with_windows(sized, [], ["length", "lead", "key"], node=row_number())
 
-    # Each tile is copied once per partner, so tiles are as large as memory and idle cores allow.
+    # Each tile is read once per partner, so tiles are as large as memory and idle cores allow.
     fewest_tiles = 2 * math.sqrt(vectors.sparkSession.sparkContext.defaultParallelism)
     shared_out = max(math.ceil(count / fewest_tiles), _BLOCK_ROWS)
     tile_rows = F.least(F.ceil(tile_bytes / (8 * F.col("length"))), F.lit(shared_out))
@@ -162,7 +164,7 @@ def _tiled(vectors: DataFrame, count: int, axes: Broadcast, tile_bytes: int) ->
 
 
 def _partners(tiled: DataFrame, threshold: float) -> DataFrame:
-    """Per tile, the range of tiles that come near enough on the first axis, by a band join."""
+    """Each tile with itself and every later ``partner`` that is near enough on the first axis."""
     reach = math.sqrt(max(2 - 2 * threshold, 0) + _SLACK)
     width = max(reach, _NARROWEST_BAND)
     slabs = tiled.groupBy("length", "tile").agg(
@@ -177,30 +179,25 @@ def _partners(tiled: DataFrame, threshold: float) -> DataFrame:
     return (
         in_bands(reach, "own")
         .join(in_bands(0.0, "other"), ["length", "band"])
-        .where(gap <= reach)
-        .groupBy("length", "own.tile")
-        .agg(F.min("other.tile").alias("first_partner"), F.max("other.tile").alias("last_partner"))
+        .where((gap <= reach) & (F.col("own.tile") <= F.col("other.tile")))
+        .select("length", "own.tile", F.col("other.tile").alias("partner"))
+        .distinct()
     )
 
 
-def _findings(tiled: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
-    """The rows of ``_compare_tiles`` for every pair of partner tiles."""
+def _findings(tiled: DataFrame, folder: str, axes: Broadcast, threshold: float) -> DataFrame:
+    """The rows of ``_compare_tiles`` for every pair of partners among the tiles in ``folder``."""
 
-    def compare(tiles: pa.Table) -> pa.Table:
-        return _compare_tiles(tiles, Axes(**axes.value[tiles["length"][0].as_py()]), threshold)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (row for batch in batches for row in batch.to_pylist()):
+            length, numbers = pair["length"], sorted({pair["tile"], pair["partner"]})
+            places = (f"{folder}/length={length}/tile={number}" for number in numbers)
+            tiles = [pa.Table.from_batches(read_batches(place)) for place in places]
+            yield _compare_tiles(tiles, Axes(**axes.value[length]), threshold)
 
-    paired = (
-        tiled.join(staged(_partners(tiled, threshold), "tile-partners"), ["length", "tile"])
-        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
-        .select(
-            F.least("tile", "partner").alias("first"),
-            F.greatest("tile", "partner").alias("second"),
-            *("length", "tile", "node", "copies", "vector"),
-        )
-    )
-    return paired.groupBy("length", "first", "second").applyInArrow(
-        compare, "node bigint, links bigint, root bigint"
-    )
+    pairs = staged(_partners(tiled, threshold), "tile-partners")
+    tasks = min(max(pairs.count(), 1), _MOST_TASKS)
+    return pairs.repartition(tasks).mapInArrow(compare, "node bigint, links bigint, root bigint")
 
 
 def embedding_groups(
@@ -227,8 +224,8 @@ def embedding_groups(
     )
     count = sum(count_by_length(distinct).values())
     axes = embeddings.sparkSession.sparkContext.broadcast(_principal_axes(distinct))
-    tiled = staged(_tiled(distinct, count, axes, tile_bytes), "tiles")
-    findings = staged(_findings(tiled, axes, threshold), "tile-findings")
+    tiled, folder = staged_by(_tiled(distinct, count, axes, tile_bytes), "tiles", "length", "tile")
+    findings = staged(_findings(tiled, folder, axes, threshold), "tile-findings")
 
     stars = findings.select(F.col("node").alias("left"), F.col("root").alias("right"))
     groups = (

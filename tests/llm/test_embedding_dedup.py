@@ -55,7 +55,7 @@ def test_tiles_agree_with_comparing_all_pairs(spark, as_if_large, tile_rows):
 def test_distant_tiles_are_not_partners(spark):
     leads = [(2, tile, lead) for tile, lead in enumerate([-0.9, -0.5, -0.1, 0.8, 0.9])]
     tiled = literal_table(spark, leads, "length int, tile bigint, lead double")
-    expected = [(2, 0, 0, 1), (2, 1, 0, 2), (2, 2, 1, 2), (2, 3, 3, 4), (2, 4, 3, 4)]
+    expected = [*((2, tile, tile) for tile in range(5)), (2, 0, 1), (2, 1, 2), (2, 3, 4)]
     assert_same_rows(embedding_dedup._partners(tiled, 0.9), expected)
 
 
