@@ -8,14 +8,16 @@ for the vectors that, given this bound, could still be among the nearest.
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.frames import arrow_schema, staged, with_computed
+from cohortwatch.llm.shared_files import read_batches, staged_by
 from cohortwatch.llm.vectors import (
     as_matrix,
     by_length,
@@ -29,7 +31,11 @@ SHARD_BYTES = 64 << 20
 # The error bound in standard deviations; a true neighbour falls outside it under 1% of the time.
 CONFIDENCE = 2.4
 
+# With this many queries a task spends far longer on searching a shard than on reading it.
+_QUERIES_PER_TASK = 2_048
 _QUERIES_AT_ONCE = 32
+# Bounds the work that is lost with a task.
+_SHARDS_PER_TASK = 64
 # So many vectors per wanted neighbour are measured first, to set the distance to beat.
 _SEEDS_PER_NEIGHBOUR = 8
 _ROUNDING = 1e-9
@@ -41,14 +47,23 @@ class CodeIndex:
     """Every usable vector with its code, and per vector length the (centre, rotation) used.
 
     ``entries`` has id, vector, ``code`` (a sign bit per dimension), ``radius`` (distance from the
-    centre) and ``alignment`` (cosine between the rotated vector and its signs).
+    centre) and ``alignment`` (cosine between the rotated vector and its signs). They lie in
+    ``folder``, divided by ``length``.
     """
 
     entries: DataFrame
+    folder: str
     bases: Broadcast
     counts: dict[int, int]
 
 
+class Nearest(NamedTuple):
+    """The best entries found for one query so far, nearest first, with their exact distances."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    distances: np.ndarray = np.empty(0)
+
+
 def _searchable(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable_vectors(embeddings, id_column, vector_column).dropna()
 
@@ -94,13 +109,14 @@ def build_index(
 
     outputs = "code binary, radius double, alignment double"
     entries = with_computed(vectors.distinct(), F.col("vector"), outputs, lambda: encode)
-    return CodeIndex(staged(entries, "one-bit-codes"), bases, counts)
+    stored, folder = staged_by(entries.withColumn("length", F.size("vector")), "codes", "length")
+    return CodeIndex(stored, folder, bases, counts)
 
 
 class Shard:
     """Index entries of one vector length, as a task searches them."""
 
-    def __init__(self, entries: pa.Table, confidence: float):
+    def __init__(self, entries: pa.RecordBatch | pa.Table, confidence: float):
         self.ids, self._vectors = entries["id"].to_numpy(), as_matrix(entries["vector"])
         length = self._vectors.shape[1]
         radius, alignment = entries["radius"].to_numpy(), entries["alignment"].to_numpy()
@@ -119,27 +135,44 @@ class Shard:
         return squares, squares - 2 * radius * self._errors
 
     def rerank(
-        self, query_id: int, query: np.ndarray, estimates: np.ndarray, bounds: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact distances of the nearest entries that the bounds leave in doubt."""
+        self,
+        so_far: Nearest,
+        query_id: int,
+        query: np.ndarray,
+        estimates: np.ndarray,
+        bounds: np.ndarray,
+        k: int,
+    ) -> Nearest:
+        """Improve on ``so_far`` by measuring the entries that the bounds leave in doubt."""
 
         def distances(places: np.ndarray) -> np.ndarray:
             return np.sqrt(np.square(self._vectors[places] - query).sum(axis=1))
 
-        chosen, wanted = np.flatnonzero(self.ids != query_id), _SEEDS_PER_NEIGHBOUR * k
+        to_beat = so_far.distances[-1] if len(so_far.ids) == k else np.inf
+        # A bound that overflowed to NaN rules nothing out.
+        chosen = np.flatnonzero(~(bounds > to_beat**2))
+        chosen, wanted = chosen[self.ids[chosen] != query_id], _SEEDS_PER_NEIGHBOUR * k
         if len(chosen) > wanted:
-            seeds = chosen[np.argpartition(estimates[chosen], wanted)[:wanted]]
-            to_beat = np.partition(distances(seeds), k - 1)[k - 1]
-            in_doubt = bounds <= to_beat**2
+            seeds = np.argpartition(estimates[chosen], wanted)[:wanted]
+            to_beat = np.partition(distances(chosen[seeds]), k - 1)[k - 1]
+            in_doubt = ~(bounds[chosen] > to_beat**2)
             in_doubt[seeds] = True
-            chosen = chosen[in_doubt[chosen]]
-        ids, exact = self.ids[chosen], distances(chosen)
+            chosen = chosen[in_doubt]
+        ids = np.concatenate([so_far.ids, self.ids[chosen]])
+        exact = np.concatenate([so_far.distances, distances(chosen)])
         nearest = np.lexsort((ids, exact))[:k]
-        return ids[nearest], exact[nearest]
+        return Nearest(ids[nearest], exact[nearest])
 
 
-def _parts(counts: dict[int, int], part_bytes: int) -> int:
-    return max(math.ceil(sum(8 * length * n for length, n in counts.items()) / part_bytes), 1)
+def _division(index: CodeIndex, queries: int, shard_bytes: int) -> tuple[int, int]:
+    """Into how many blocks the queries are dealt, and into how many shares the index's files."""
+    cores = index.entries.sparkSession.sparkContext.defaultParallelism
+    shards = sum(8 * length * count for length, count in index.counts.items()) / shard_bytes
+    blocks = max(math.ceil(queries / _QUERIES_PER_TASK), 1)
+    # Long runs of shards prune best, so a share is not made smaller than a shard to fill cores.
+    shares = math.ceil(max(min(cores / blocks, shards), shards / _SHARDS_PER_TASK))
+    shares = max(min(shares, len(index.entries.inputFiles())), 1)
+    return max(blocks, math.ceil(cores / shares)), shares
 
 
 def nearest_neighbours(
@@ -157,45 +190,39 @@ def nearest_neighbours(
     meets every entry of its own length except those with its own id, and gets fewer rows if there
     are fewer. Queries take part on the same terms as the rows of ``build_index``.
 
-    Both sides are dealt by id into parts of about ``shard_bytes``, so copies of one vector spread
-    evenly, and each task searches one shard of the index for one block of the queries.
+    The index is not shuffled. A task takes one block of the queries through a share of its files,
+    ``shard_bytes`` at a time, and what it has found so far prunes each later shard. Both sides
+    are dealt by id, so copies of one vector spread evenly.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    bases, schema = index.bases, arrow_schema(_FOUND)
+    asked = staged(_searchable(queries, id_column, vector_column).distinct(), "queries")
+    blocks, shares = _division(index, asked.count(), shard_bytes)
+    folder, bases, schema = index.folder, index.bases, arrow_schema(_FOUND)
 
-    def search(block: pa.Table, entries: pa.Table) -> pa.Table:
-        if not len(block) or not len(entries):
-            return schema.empty_table()
-        shard, found = Shard(entries, confidence), []
+    def search(block: pa.Table) -> pa.Table:
         query_ids, vectors = block["id"].to_numpy(), as_matrix(block["vector"])
-        centre, rotation = bases.value[vectors.shape[1]]
-        for start in range(0, len(block), _QUERIES_AT_ONCE):
-            part = slice(start, start + _QUERIES_AT_ONCE)
-            estimated = shard.estimate((vectors[part] - centre) @ rotation)
-            for query_id, *known in zip(query_ids[part], vectors[part], *estimated, strict=True):
-                ids, scores = shard.rerank(query_id, *known, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.hash("id", "vector"), F.lit(parts))
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def dealt(rows: DataFrame, block: Column, shard: Column):
-        cell = {"length": F.size("vector"), "block": block, "shard": shard}
-        return rows.withColumns(cell).groupBy(*cell)
-
-    asked = staged(_searchable(queries, id_column, vector_column).distinct(), "queries")
-    shards = _parts(index.counts, shard_bytes)
-    # Large shards prune best, so it is the queries that are divided further to fill idle cores.
-    idle = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / shards)
-    blocks = max(_parts(count_by_length(asked), shard_bytes), idle)
+        length, share = vectors.shape[1], block["task"][0].as_py() % shares
+        centre, rotation = bases.value[length]
+        rotated, found = (vectors - centre) @ rotation, [Nearest()] * len(block)
+        shard_rows = math.ceil(shard_bytes / (8 * length))
+        for entries in read_batches(f"{folder}/length={length}", shard_rows, share, shares):
+            shard = Shard(entries, confidence)
+            for start in range(0, len(block), _QUERIES_AT_ONCE):
+                part = slice(start, start + _QUERIES_AT_ONCE)
+                known = found[part], query_ids[part], vectors[part], *shard.estimate(rotated[part])
+                found[part] = [shard.rerank(*query, k) for query in zip(*known, strict=True)]
+        asking = np.repeat(query_ids, [len(nearest.ids) for nearest in found])
+        return pa.table([asking, *map(np.concatenate, zip(*found))], schema=schema)
+
+    first_task = F.pmod(F.hash("id", "vector"), F.lit(blocks)) * shares
     candidates = (
-        dealt(asked, own(blocks), every(shards))
-        .cogroup(dealt(index.entries, every(blocks), own(shards)))
+        asked.withColumn("length", F.size("vector"))
+        .where(F.col("length").isin(list(index.counts)))
+        .withColumn("task", F.explode(F.sequence(first_task, first_task + shares - 1)))
+        # A few bytes of queries stand for much work, so Spark must not merge these partitions.
+        .repartitionById(blocks * shares, "task")
+        .groupBy("task", "length")
         .applyInArrow(search, _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

@@ -5,7 +5,7 @@ from cohortwatch.llm import queries
 from cohortwatch.llm.neighbours import CONFIDENCE, Shard, build_index, nearest_neighbours
 from cohortwatch.operators.reshaping import literal_table
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, load
+from tests.support import assert_same_rows, configured, load
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -49,6 +49,15 @@ def test_recall_against_brute_force(index, table, vectors, shard_bytes):
     assert share >= 0.98 and answered == 300
 
 
+def test_an_index_of_many_files_is_searched_in_shares_and_not_shuffled(spark, table, vectors):
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "450"}):
+        divided = build_index(table)
+    result = nearest_neighbours(divided, table.where("vec_id % 100 = 0"), shard_bytes=2_800)
+    share, answered = recall(result, vectors)
+    assert share >= 0.98 and answered == 60
+    assert not set(result.inputFiles()) & set(divided.entries.inputFiles())
+
+
 def test_estimates_are_unbiased_and_their_bounds_hold_and_prune(index, vectors):
     shard = Shard(index.entries.where("id BETWEEN 100 AND 3999").toArrow(), CONFIDENCE)
     centre, rotation = index.bases.value[50]
