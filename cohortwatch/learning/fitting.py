@@ -6,6 +6,7 @@ import re
 import threading
 import warnings
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -38,11 +39,14 @@ _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 8_000, 2_000_000
 # Forests keep cores busy while the other families mostly wait between passes, so each family has
 # its own number of turns.
 _TURNS = {
-    Forest.family: threading.BoundedSemaphore(7),
+    Forest.family: threading.BoundedSemaphore(12),
     Boosting.family: threading.BoundedSemaphore(24),
     Logistic.family: threading.BoundedSemaphore(4),
 }
 
+# A forest's blocks stay in memory until the last one is done, so only a few are begun at a time.
+_UNFINISHED_FORESTS = threading.BoundedSemaphore(4)
+
 
 class ConvergenceWarning(UserWarning):
     """A solver used up its iterations before it converged."""
@@ -174,7 +178,8 @@ class TrainingSet:
                 return estimator.setParams(**columns).fit(rows)
 
         estimators = settings.estimators(target, self.size)
-        parts = map_concurrently(rows.sparkSession, fit_part, estimators)
+        with _UNFINISHED_FORESTS if isinstance(settings, Forest) else nullcontext():
+            parts = map_concurrently(rows.sparkSession, fit_part, estimators)
         is_iterative = isinstance(settings, Logistic)
         if is_iterative and parts[0].summary.totalIterations >= settings.max_iterations:
             warnings.warn(f"{settings} did not converge", ConvergenceWarning, stacklevel=2)
