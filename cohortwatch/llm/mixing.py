@@ -7,12 +7,13 @@ over and over; each copy gets the time at which demand reaches its middle, and t
 by that time. Everything is DataFrame operations, and only single totals leave the executors.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.text import column_named
 from cohortwatch.llm.frames import other_columns, staged, stored_key
-from cohortwatch.operators.windows import row_number, with_windows
+from cohortwatch.operators.windows import row_number, running_sum, with_windows
 
 MAX_REPEATS = 3
 
@@ -150,11 +151,40 @@ def place_documents(
     return laid_out.select("row.*", "source_size", "target", positions.alias("positions"))
 
 
-def training_order(placed: DataFrame) -> DataFrame:
+def training_order(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row per copy from ``place_documents``, with its ``epoch``, sorted by ``position``.
 
     The sort is by ranges, so the files that Spark writes follow each other in training order.
+    Ties go by id, null first, which also divides a position that many small sources share.
     """
     kept = other_columns(placed, ["positions", "epoch", "position"])
     copies = placed.select(*kept, F.posexplode("positions").alias("epoch", "position"))
-    return copies.repartitionByRange("position").sortWithinPartitions("position")
+    order = ["position", column_named(id_column)]
+    return copies.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _with_file_places(rows: DataFrame) -> DataFrame:
+    stored = rows.metadataColumn("_metadata")
+    return rows.select(
+        stored["file_path"].alias("file"),
+        stored["row_index"].alias("index"),
+        F.struct(*other_columns(rows, ["sequence"])).alias("row"),
+    )
+
+
+def with_sequence(mix: DataFrame) -> DataFrame:
+    """Add ``sequence``: each row's place, from 0, in a mix that was saved as Parquet and reread.
+
+    Spark reads the largest files first, so a saved order survives only in the files' names and
+    the rows' indexes in them. Rows that don't come straight from Parquet files are first stored
+    in their present order. Every row stays, and a column of that name is replaced.
+    """
+    try:
+        rows = _with_file_places(mix)
+    except AnalysisException:
+        rows = _with_file_places(staged(mix, "mix"))
+    files = staged(rows.groupBy("file").agg((F.max("index") + 1).alias("rows")), "mix")
+    # Part numbers are padded to five digits only, so a longer name is a later one.
+    ends = with_windows(files, [], [F.length("file"), "file"], end=running_sum("rows"))
+    sequence = (F.col("end") - F.col("rows") + F.col("index")).alias("sequence")
+    return rows.join(staged(ends, "mix"), "file", "left").select("row.*", sequence)

@@ -4,6 +4,8 @@ Each query is a function of ``(spark, data_dir)``. Tokenizer files are taken fro
 ``tokenizer_dir``, or else from the folder that TOKENIZER_DIR names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,8 +121,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: its number of tokens, digests of the ids and of their decoding, and the ids."""
+def token_round_trip(
+    documents: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per document: its number of tokens, digests of the ids and of their decoding, and the ids.
+
+    The columns named in ``keep`` follow those.
+    """
     ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
     return byte_bpe.encode_texts(documents, ranks, decode_again=True).select(
         "doc_id",
@@ -128,6 +135,7 @@ def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) ->
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
+        *keep,
     )
 
 

@@ -103,6 +103,27 @@ def test_the_mix_is_native_balanced_and_independent_of_storage(spark, corpus):
     assert "rangepartitioning" in plan and not re.search("Python|Arrow|Pandas|SinglePart", plan)
 
 
+def test_a_position_shared_by_many_sources_is_divided_and_ordered_by_id(spark):
+    rows = spark.range(2_000).selectExpr("id AS doc_id", "string(id) AS source", "7L AS size")
+    mix = mixing.training_order(mixing.place_documents(rows, mixing.cycling_schedules(rows, [[1]])))
+    assert largest_task_share(mix) < 0.3
+    assert tuples(mix.select("doc_id", "position")) == [(n, 0.5) for n in range(2_000)]
+
+
+def test_a_saved_order_is_recovered_although_larger_files_are_read_first(
+    spark, output_dir, as_if_large
+):
+    growing = "repeat(sha2(string(id), 256), int(id)) AS text"
+    rows = with_clashing_columns(spark.range(0, 400, 1, 12).selectExpr("id AS doc_id", growing))
+    rows.withColumns({"sequence": F.lit(-1), "_metadata": F.lit(0)}).write.parquet(output_dir)
+    reread = spark.read.parquet(output_dir)
+    assert not reread.toPandas().doc_id.is_monotonic_increasing
+    for mix in (reread, rows):
+        numbered = mixing.with_sequence(mix).select("doc_id", "sequence")
+        assert_same_rows(numbered, [(n, n) for n in range(400)])
+    assert mixing.with_sequence(rows.limit(0)).isEmpty()
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 10), (2, "a", None), (3, "a", -4), (4, "b", 30)]
     documents = with_clashing_columns(literal_table(spark, rows, DOCUMENTS))
