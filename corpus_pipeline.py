@@ -42,8 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids per row of the mix, with digests of the ids and of their decoding."""
-    return queries.token_round_trip(docs)
+    """One row of token ids per row of the mix, with digests of the ids and of their decoding.
+
+    A trainer follows the curriculum by reading the rows in order of ``sequence``.
+    """
+    numbered = mixing.with_sequence(docs.select("doc_id", "text"))
+    return queries.token_round_trip(numbered, keep=["sequence"])
 
 
 STAGES = [
