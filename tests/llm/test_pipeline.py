@@ -51,6 +51,12 @@ def test_every_row_of_the_mix_is_encoded(tables):
     assert sorted((r.doc_id, r.decoded_sha256) for r in tables[4].collect()) == sorted(expected)
 
 
+def test_the_tokens_are_numbered_in_the_order_of_the_curriculum(spark, sample_dir, tables):
+    mixed = corpus_pipeline.mix_sources(spark, tables[2], sample_dir).collect()
+    numbered = sorted((row.sequence, row.doc_id) for row in tables[4].collect())
+    assert numbered == list(enumerate(row.doc_id for row in mixed))
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, sample_dir, tmp_path):
     nothing = read_table(spark, sample_dir, "documents").limit(0)
     nothing.write.parquet(f"{tmp_path}/documents.parquet")
