@@ -150,7 +150,12 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least ``min_score``."""
+    """The rows, unchanged, whose language is determined with at least ``min_score``.
+
+    A model that knows no language has nothing to judge by, and rejects only letterless texts.
+    """
+    if not model.languages:
+        return documents.where(F.length(_lettered_bytes(text_column)) > 0)
     packed = documents.select(column_named(text_column).alias("text"), F.struct("*").alias("row"))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(packed, model).where(accepted).select("row.*")

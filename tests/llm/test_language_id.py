@@ -77,6 +77,12 @@ def test_odd_rows_have_defined_results(spark, model):
     assert identify_languages(rows.limit(0), model).isEmpty()
 
 
+def test_an_unlabelled_corpus_loses_only_its_letterless_texts(spark):
+    rows = documents_of(spark, [None, "", "42", "some text", "中文"])
+    model = fit_language_model(rows.withColumn("lang", F.lit(None)))
+    assert tuples(keep_identified(rows, model, min_score=0.4)) == [(3, "some text"), (4, "中文")]
+
+
 @pytest.mark.parametrize(("label", "expected"), [(None, ("und", 0.0)), ("xx", ("xx", 1.0))])
 def test_no_label_or_a_single_one(spark, label, expected):
     rows = documents_of(spark, ["some text"]).withColumn("lang", F.lit(label).cast("string"))
