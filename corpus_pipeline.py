@@ -18,8 +18,8 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labels, and drop the texts that are clearly in none of them.
 
-    Null and letterless texts go. An unlabelled document is judged like any other, but if no
-    document has a label to learn from, none stays.
+    Null and letterless texts go. An unlabelled document is judged like any other. If no
+    document has a label to learn from, every text with a letter stays.
     """
     model = language_id.fit_language_model(docs.where(~queries.is_held_out(F.col("doc_id"))))
     return language_id.keep_identified(docs, model, MIN_LANGUAGE_SCORE)
