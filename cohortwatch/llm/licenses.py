@@ -7,7 +7,7 @@ fingerprints tells which template may lie where, and only there are words aligne
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple
 from typing import NamedTuple
@@ -103,6 +103,11 @@ def winnow(squeezed: bytes, wanted: np.ndarray | None = None) -> Iterator[tuple[
 
 def align(template: Sequence[bytes], words: Sequence[bytes], low: int, high: int) -> Alignment:
     """The best Smith-Waterman alignment in which text minus template index stays in the band."""
+    # Licences are mostly quoted word for word, and nothing scores higher than that.
+    for first in range(max(low, 0), high + 1):
+        if words[first : (end := first + len(template))] == template:
+            return Alignment(_MATCH_SCORE * len(template), len(template), first, end)
+
     best, nothing = Alignment(0, 0, 0, 0), (0, 0, 0)
     # Per diagonal: (score, matched, first) of the best alignment that ends in the latest row.
     cells = [nothing] * (high - low + 3)
@@ -126,6 +131,7 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float, band: int):
         self._templates, self._min_coverage, self._band = templates, min_coverage, band
         self._words = [_words(template.text) for template in templates]
+        self._counts = [Counter(words) for words in self._words]
         self._keys = [_words(template.key) for template in templates]
         self._postings: dict[int, dict[int, list[int]]] = defaultdict(dict)
         for number, words in enumerate(self._words):
@@ -178,7 +184,7 @@ class TemplateIndex:
 
     def _verify(self, number: int, words: list[bytes], diagonals: set[int]) -> Iterator[Alignment]:
         """A template's alignments near the diagonals that cover enough and hold its key phrase."""
-        template, key = self._words[number], b" ".join([b"", *self._keys[number], b""])
+        template = self._words[number]
         # Two copies of the template lie a whole length apart, so one band never holds both.
         reach = len(template) // 3
         margin = min(self._band, reach)
@@ -190,10 +196,17 @@ class TemplateIndex:
                 bands.append([diagonal, diagonal])
 
         for low, high in bands:
-            alignment = align(template, words, low - margin, high + margin)
-            covered = alignment.matched / len(template) >= self._min_coverage
-            if covered and key in b" ".join([b"", *words[alignment.first : alignment.end], b""]):
-                yield alignment
+            near = words[max(low - margin, 0) : high + margin + len(template)]
+            # No alignment matches more words than the two sides share in any order.
+            if self._suffices(number, (self._counts[number] & Counter(near)).total(), near):
+                found = align(template, words, low - margin, high + margin)
+                if self._suffices(number, found.matched, words[found.first : found.end]):
+                    yield found
+
+    def _suffices(self, number: int, matched: int, words: list[bytes]) -> bool:
+        key = b" ".join([b"", *self._keys[number], b""])
+        covered = matched / len(self._words[number]) >= self._min_coverage
+        return covered and key in b" ".join([b"", *words, b""])
 
 
 def scan_licenses(

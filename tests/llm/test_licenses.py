@@ -50,6 +50,13 @@ def test_a_wide_band_gives_the_full_alignment():
         assert align(template, words, -25, 25).score == full_alignment_score(template, words)
 
 
+def test_a_verbatim_copy_counts_only_inside_the_band():
+    template, words = list("abc"), list("xxabcxxabc")
+    assert align(template, words, -3, 9) == (6, 3, 2, 5)
+    assert align(template, words, 3, 9) == (6, 3, 7, 10)
+    assert align(template, words, 3, 6).score == 0
+
+
 def test_every_template_is_found_whole_and_alone(scan):
     for template in TEMPLATES:
         text = f"{FILLER}\n{template.text}\n{FILLER}"
