@@ -21,6 +21,9 @@ from cohortwatch.schemas import (
 )
 from cohortwatch.sources.outputs import Run, new_run
 
+# The advice repeats a few sentences in every row, which as plain text outweigh all other output.
+_MOST_ROWS_UNCOMPRESSED = 100_000
+
 
 def screen_class_lists(
     uploads: DataFrame,
@@ -36,6 +39,7 @@ def screen_class_lists(
     ``results`` as a table and, with the advice also in sentences, as CSV; a ``summary`` per
     upload; every upload's ``quality``; and the ``rejected`` uploads, whose verdict is the reason.
     Given ``cases_dir``, it puts each flagged student on the watchlist there under ``case_id``.
+    The CSV files of more than 100,000 results are compressed with gzip.
     """
     spark = rows.sparkSession
     models = GpaModels.load(spark, models_dir)
@@ -55,8 +59,9 @@ def screen_class_lists(
             results = run.write_table("results", screening.with_advice(ranked, models.boundaries))
 
         worded = screening.with_advice_in_words(results, models.boundaries)
+        is_large = results.count() > _MOST_ROWS_UNCOMPRESSED
         steps = [
-            lambda: run.write_csv("results", worded),
+            lambda: run.write_csv("results", worded, compressed=is_large),
             lambda: run.write_table("summary", screening_summary(results, "upload_id")),
             lambda: run.write_table("rejected", quality.where(~is_accepted)),
         ]

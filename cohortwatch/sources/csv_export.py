@@ -1,6 +1,6 @@
 """CSV exports that spreadsheets open and that read back without loss."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,18 +23,24 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, headings: DataFrame | None = None) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, headings: DataFrame | None = None, compressed: bool = False
+) -> None:
     """Write rows to a new folder of CSV files. Null and empty text both become an empty cell.
 
     A map ``extra_columns`` becomes one column for each of its keys, or for each text in
-    ``headings``. There may be any number of them.
+    ``headings``. There may be any number of them. ``compressed`` files end in ``.csv.gz``.
     """
     if dict(rows.dtypes).get(EXTRA_COLUMNS) == "map<string,string>":
         keys = rows.select(F.explode(F.map_keys(EXTRA_COLUMNS)))
-        _write_spread(rows, folder, keys if headings is None else headings)
+        _write_spread(rows, folder, keys if headings is None else headings, compressed)
     else:
-        writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-        writer.csv(folder, quoteAll=True)
+        _writer(rows, compressed).options(**_DIALECT).csv(folder, quoteAll=True)
+
+
+def _writer(rows: DataFrame, compressed: bool) -> DataFrameWriter:
+    codec = "gzip" if compressed else "none"
+    return rows.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, compression=codec)
 
 
 def _line(cells: Column) -> Column:
@@ -62,7 +68,7 @@ def _labelled(headings: DataFrame, fixed: list[str]) -> Column:
     )
 
 
-def _write_spread(rows: DataFrame, folder: str, headings: DataFrame) -> None:
+def _write_spread(rows: DataFrame, folder: str, headings: DataFrame, compressed: bool) -> None:
     """Build the lines from arrays, so that the plan is no wider for more headings."""
     fixed = [name for name in rows.columns if name != EXTRA_COLUMNS]
     cells = F.concat(
@@ -74,8 +80,9 @@ def _write_spread(rows: DataFrame, folder: str, headings: DataFrame) -> None:
     header = F.when(F.col("_begins_file"), _line(F.concat(F.lit(fixed), "_extra.label")))
     marked = rows.withColumns({"_extra": _labelled(headings, fixed), "_begins_file": begins_file})
     lines = marked.select(F.concat_ws("\n", header, _line(cells)))
-    lines.write.options(maxRecordsPerFile=_RECORDS_PER_FILE).text(folder, lineSep="\n")
-    change_extension(rows.sparkSession, folder, ".txt", ".csv")
+    _writer(lines, compressed).text(folder, lineSep="\n")
+    ending = ".gz" if compressed else ""
+    change_extension(rows.sparkSession, folder, f".txt{ending}", f".csv{ending}")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -39,9 +39,15 @@ class Run:
             return self._written[name]
         return read_table(self.spark, self.folder, name)
 
-    def write_csv(self, name: str, rows: DataFrame, headings: DataFrame | None = None) -> None:
-        """Save a folder of UTF-8 CSV files, each with a header."""
-        csv_export.write_csv(rows, f"{self.folder}/{name}.csv", headings)
+    def write_csv(
+        self,
+        name: str,
+        rows: DataFrame,
+        headings: DataFrame | None = None,
+        compressed: bool = False,
+    ) -> None:
+        """Save a folder of UTF-8 CSV files, each with a header; with gzip if ``compressed``."""
+        csv_export.write_csv(rows, f"{self.folder}/{name}.csv", headings, compressed)
 
     def csv(self, name: str, schema: StructType) -> DataFrame:
         """The schema's columns from a saved export."""

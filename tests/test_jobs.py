@@ -1,5 +1,6 @@
 """Screening jobs, their guards, and the command line. The students written here are made up."""
 
+import gzip
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +65,22 @@ def test_bulk_screening(spark, sample_dir, models_dir, output_dir):
     assert_same_rows(exported, expected_cases.items())
 
 
+def test_a_large_export_is_compressed_without_loss(
+    spark, sample_dir, models_dir, output_dir, monkeypatch
+):
+    def export(ending):
+        result = screen_uploads(spark, sample_dir, output_dir, models_dir)
+        run = latest_run(spark, f"{output_dir}/screenings")
+        assert run.csv("results", result.schema).count() == result.count()
+        return [path.read_bytes() for path in Path(run.folder).glob(f"results.csv/*{ending}")]
+
+    plain = b"".join(export(".csv"))
+    monkeypatch.setattr("cohortwatch.jobs.upload_screening._MOST_ROWS_UNCOMPRESSED", 10)
+    compressed = b"".join(export(".csv.gz"))
+    assert sorted(gzip.decompress(compressed).splitlines()) == sorted(plain.splitlines())
+    assert len(compressed) < len(plain) / 4
+
+
 def test_an_upload_needs_even_the_columns_that_the_models_do_not_use(spark, skewed_dir, output_dir):
     models = refresh_gpa_models(read_table(spark, skewed_dir, "graduates"), f"{output_dir}/models")
     assert "gpa_200" not in models.features
