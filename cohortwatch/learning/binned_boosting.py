@@ -5,22 +5,16 @@ gradient. A class is learned as -1 or 1, so the stages add up to half its log od
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
-
-from cohortwatch.learning.binned_trees import (
-    BinnedTrees,
-    Tree,
-    best_splits,
-    cell_totals,
-    summable,
-    used_columns,
-)
-from cohortwatch.learning.binning import BinnedRows, Bins, Block
+from pyspark import RDD, cloudpickle
+
+from cohortwatch.learning.binned_trees import BinnedTrees, Tree, best_splits, summable
+from cohortwatch.learning.binning import BLOCK_STORAGE, BinnedRows, Bins, Block
+from cohortwatch.learning.block_rows import BlockRows
 from cohortwatch.learning.families import Boosting, Target
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,21 +37,32 @@ class _Stage(NamedTuple):
     bound: float
 
     def totals(self, tree: Tree, block: Block) -> np.ndarray:
-        _, codes, labels = block
-        binned = self.bins.unpack(codes, used_columns(self.bins, [tree, *self.recent]))
-        wanted = self._wanted(labels[self.label], self._scores(labels, binned))
-        amounts = np.ones(len(wanted), complex)
-        amounts.imag = summable(wanted, self.bound, self.size)
-        return cell_totals(self.bins, tree, tree.reached(self.bins, binned), codes, amounts)
+        _, codes, by_name = block
+        rows, labels = BlockRows(self.bins, codes), by_name[self.label]
+        scores_of = self._scorer(rows, by_name)
+
+        def amounts_of(chosen: np.ndarray) -> np.ndarray:
+            wanted = self._wanted(labels.take(chosen).astype(float), scores_of(chosen))
+            amounts = np.ones(len(chosen), complex)
+            amounts.imag = summable(wanted, self.bound, self.size)
+            return amounts
+
+        return rows.totals(tree, tree.open_nodes, amounts_of)
 
     def scored(self, block: Block) -> Block:
-        number, codes, labels = block
-        binned = self.bins.unpack(codes, used_columns(self.bins, self.recent))
-        return number, codes, {self.label: labels[self.label], _SCORE: self._scores(labels, binned)}
+        number, codes, by_name = block
+        scores = self._scorer(BlockRows(self.bins, codes), by_name)(slice(None))
+        return number, codes, {self.label: by_name[self.label], _SCORE: scores}
+
+    def _scorer(self, rows: BlockRows, by_name: dict) -> Callable:
+        """A function that gives the sum of all earlier stages for chosen rows."""
+        recent = [(x.value[x.leaves], rows.places(x, x.leaves) - 1) for x in self.recent]
+
+        def scores_of(chosen: np.ndarray | slice) -> np.ndarray | float:
+            cached = by_name[_SCORE][chosen] if _SCORE in by_name else 0.0
+            return sum((values.take(places[chosen]) for values, places in recent), cached)
 
-    def _scores(self, labels: dict, binned: np.ndarray) -> np.ndarray | float:
-        recent = (tree.predict(self.bins, binned) for tree in self.recent)
-        return sum(recent, labels.get(_SCORE, 0.0))
+        return scores_of
 
     def _wanted(self, labels: np.ndarray, scores: np.ndarray | float) -> np.ndarray:
         if not self.is_class:
@@ -79,7 +84,7 @@ def fit_boosting(
             bound = 4 if target.is_class else 2 * largest_error
             stage = _Stage(*shared, stages[included:], number == 0, bound)
             if len(stage.recent) == _STAGES_PER_CACHE:
-                blocks = blocks.map(stage.scored).persist(StorageLevel.MEMORY_AND_DISK)
+                blocks = blocks.map(stage.scored).persist(BLOCK_STORAGE)
                 kept.append(blocks)
                 if number % _STAGES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()

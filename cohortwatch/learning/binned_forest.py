@@ -1,38 +1,35 @@
 """A random forest over binned rows, in one Spark job per level for all of its trees.
 
 Every block totals its bootstrap sample by tree, node and cell. The totals are shuffled by tree,
-the tasks that add them up choose the splits, and only those are collected.
+the tasks that add them up choose the splits, and only those are collected. Only the smaller side of
+a split is counted: the other is the rest of their parent, whose totals stay with those tasks.
 """
 
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast, cloudpickle
-
-from cohortwatch.learning.binned_trees import (
-    BinnedTrees,
-    Splits,
-    Tree,
-    best_splits,
-    cell_totals,
-    summable,
-    used_columns,
-)
+from pyspark import Broadcast, StorageLevel, cloudpickle
+
+from cohortwatch.learning.binned_trees import LEAF, BinnedTrees, Splits, Tree, best_splits, summable
 from cohortwatch.learning.binning import BinnedRows, Bins, Block
+from cohortwatch.learning.block_rows import BlockRows
 from cohortwatch.learning.families import Forest
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LEAST_GAIN = 1e-12
+LEAST_GAIN = 1e-12
 _MOST_CELLS_PER_TASK = 8_000_000
 
 # How often a row is drawn, for each 16-bit random number: Poisson with mean 1, as in MLlib.
 _POISSON_SHARES = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)])
 _TIMES_DRAWN = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+_FIRST_DRAWN = int(np.count_nonzero(_TIMES_DRAWN == 0))
 
 
 def fit_forest(
@@ -43,26 +40,34 @@ def fit_forest(
     class_weights: Sequence[float] | None,
 ) -> BinnedTrees:
     """Grow the forest on all rows. ``class_weights`` are those of a 0/1 label's two classes."""
-    context, cells = rows.blocks.context, rows.bins.starts[-1]
-    rules = settings.seed % 2**64, settings.min_leaf, settings.max_features, class_weights
-    level = _Level(rows.bins, rows.size, label, label_range, *rules)
-    trees = [Tree.root()] * settings.trees
-    for _ in range(settings.max_depth):
-        growing = {
-            number: tuple(tree._replace(value=None, gain=None, rows=None))
+    trees = grow_levels(rows, Growth.of(rows, label, label_range, settings, class_weights))
+    return BinnedTrees(rows.bins, trees)
+
+
+def grow_levels(rows: BinnedRows, growth: "Growth") -> list[Tree]:
+    """Split the open nodes of all trees, a level at a time, for as long as ``growth`` allows."""
+    context = rows.blocks.context
+    widest = min(2 ** (growth.max_depth - 1), 2 * rows.size / (growth.largest_unsplit + 1))
+    needed = math.ceil(growth.trees * widest * rows.bins.starts[-1] / _MOST_CELLS_PER_TASK)
+    tasks = min(growth.trees, max(context.defaultParallelism, needed))
+    trees, parents = [Tree.root()._replace(rows=np.array([rows.size], float))] * growth.trees, None
+    with ExitStack() as releases:
+        while growing := {
+            number: tuple(tree._replace(value=None, gain=None))
             for number, tree in enumerate(trees)
-            if tree.open
-        }
-        if not growing:
-            break
-        needed = math.ceil(sum(tree.open for tree in trees) * cells / _MOST_CELLS_PER_TASK)
-        tasks = min(len(trees), max(context.defaultParallelism, needed))
-        shapes = context.broadcast(growing)
-        totals = rows.blocks.flatMap(partial(level.totals, shapes)).partitionBy(tasks, int)
-        for number, splits in totals.mapPartitions(level.splits).collect():
-            trees[number] = trees[number].split(Splits(*splits))
-        shapes.destroy()
-    return BinnedTrees(rows.bins, [x._replace(value=x.value + label_range[0]) for x in trees])
+            if growth.goes_on(tree)
+        }:
+            shapes = context.broadcast(growing)
+            releases.callback(shapes.destroy)
+            totals = rows.blocks.flatMap(partial(growth.totals, shapes)).partitionBy(tasks, int)
+            if parents:
+                totals = totals.union(parents).partitionBy(tasks, int)
+            level = totals.mapPartitions(partial(growth.splits, shapes), preservesPartitioning=True)
+            releases.callback(level.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+            parents = level.mapValues(itemgetter(1))
+            for number, splits in level.mapValues(itemgetter(0)).collect():
+                trees[number] = trees[number].split(Splits(*splits))
+    return [tree._replace(value=tree.value + growth.label_range[0]) for tree in trees]
 
 
 def _slots_per_node(max_features: str, slots: int) -> int:
@@ -74,62 +79,107 @@ def _slots_per_node(max_features: str, slots: int) -> int:
     return math.ceil(named.get(max_features.lower()) or float(max_features) * slots)
 
 
-class _Level(NamedTuple):
-    """The two sides of a level's shuffle. Labels are counted from the lowest one."""
+def _amounts(labels: np.ndarray, draws: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    amounts = _TIMES_DRAWN.take(draws.take(rows, mode="wrap"), mode="wrap").astype(complex)
+    np.multiply(amounts.real, labels.take(rows, mode="wrap"), out=amounts.imag)
+    return amounts
+
+
+class Growth(NamedTuple):
+    """What tasks need to grow a forest. Labels are counted from the lowest one.
+
+    The levels leave a node alone if it has at most ``largest_unsplit`` rows.
+    """
 
     bins: Bins
     size: int
     label: str
     label_range: tuple[float, float]
-    seed: int
-    min_leaf: int
-    max_features: str
     class_weights: Sequence[float] | None
+    trees: int
+    max_depth: float
+    min_leaf: int
+    slots_per_node: int
+    seed: int
+    largest_unsplit: int = 0
+
+    @classmethod
+    def of(
+        cls,
+        rows: "BinnedRows",
+        label: str,
+        label_range: tuple[float, float],
+        settings: "Forest",
+        class_weights: Sequence[float] | None,
+    ) -> "Growth":
+        shape = settings.trees, settings.max_depth or math.inf, settings.min_leaf
+        draws = _slots_per_node(settings.max_features, rows.bins.slot_count), settings.seed % 2**64
+        return cls(rows.bins, rows.size, label, label_range, class_weights, *shape, *draws)
+
+    @property
+    def tries_all(self) -> bool:
+        return self.slots_per_node >= self.bins.slot_count
+
+    def goes_on(self, tree: Tree) -> bool:
+        is_large = tree.rows[tree.open_nodes] > self.largest_unsplit
+        return tree.depth < self.max_depth and is_large.any()
 
     def totals(self, shapes: Broadcast, block: Block) -> Iterator[tuple[int, tuple]]:
-        """Per tree: its open nodes' totals, and the filled ones of the cells that they try."""
-        bins, (lowest, highest), (place, packs, by_name) = self.bins, self.label_range, block
-        trees = {number: Tree(*shape) for number, shape in shapes.value.items()}
-        labels = summable(by_name[self.label] - lowest, highest - lowest, self.size)
-        amounts = 1 + 1j * labels
-        binned = bins.unpack(packs, used_columns(bins, list(trees.values())))
+        """Per tree: which cells of its smaller nodes are filled, and their totals."""
+        rows, labels = BlockRows(self.bins, block[1]), self.labels(block)
+        for number, shape in shapes.value.items():
+            tree, draws = Tree(*shape), self._draws(number, block)
+            amounts_of = partial(_amounts, labels, draws)
+            totals = rows.totals(tree, tree.smaller_nodes, amounts_of, draws >= _FIRST_DRAWN)
+            filled = totals.real > 0
+            yield number, (np.packbits(filled), totals[filled])
+
+    def splits(self, shapes: Broadcast, received: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
+        """For some trees: their splits, and the totals that their next level needs of this one.
+
+        ``received`` holds the blocks' ``totals``, and those that the level before has passed on.
+        """
+        trees, sums, parents = {}, {}, {}
+        for number, totals in received:
+            if not isinstance(totals, tuple):
+                parents[number] = totals
+                continue
+            if number not in trees:
+                tree = trees[number] = Tree(*shapes.value[number])
+                sums[number] = np.zeros((len(tree.smaller_nodes), self.bins.starts[-1]), complex)
+            filled = np.flatnonzero(np.unpackbits(totals[0]).view(bool))
+            np.add.at(sums[number].ravel(), filled, totals[1].astype(complex))
+        rules = self.min_leaf, LEAST_GAIN, self.class_weights, self.largest_unsplit
         for number, tree in trees.items():
-            random = np.random.default_rng([self.seed, number, 0, place])
-            times = _TIMES_DRAWN.take(random.integers(2**16, size=len(labels), dtype=np.uint16))
-            drawn = np.flatnonzero(times > 0)
-            nodes = tree.reached(bins, binned, drawn)
-            codes = [packed.take(drawn, mode="wrap") for packed in packs]
-            totals = cell_totals(bins, tree, nodes, codes, amounts.take(drawn) * times.take(drawn))
-            filled = (totals.real > 0) & self._tried(number, tree)
-            whole = totals[:, : bins.starts[1]].sum(axis=1)
-            yield number, (whole, np.packbits(filled), totals[filled])
-
-    def splits(self, totals: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
-        """Add up the blocks' totals of some trees, and choose their splits."""
-        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for number, (whole, filled, amounts) in totals:
-            if number not in sums:
-                shape = len(whole), self.bins.starts[-1]
-                sums[number] = np.zeros(shape, complex), np.zeros_like(whole)
-            by_cell, by_node = sums[number]
-            np.add.at(by_cell.ravel(), np.flatnonzero(np.unpackbits(filled).view(bool)), amounts)
-            by_node += whole
-        rules = self.min_leaf, _LEAST_GAIN, self.class_weights
-        for number, (by_cell, by_node) in sums.items():
-            yield number, tuple(best_splits(self.bins, by_cell, by_node, *rules))
-
-    def _tried(self, number: int, tree: Tree) -> np.ndarray | bool:
-        """By open node and cell, whether its slot is drawn; every block draws the same."""
-        slots = self.bins.slots
-        count = slots[-1] + 1
-        wanted = _slots_per_node(self.max_features, count)
-        if wanted >= count:
-            return True
-        random = np.random.default_rng([self.seed, number, 1, tree.depth])
-        chosen, nodes = np.zeros((tree.open, count), bool), np.arange(tree.open)
+            tried = totals = tree.with_siblings(sums.pop(number), parents.pop(number, None))
+            if not self.tries_all:
+                tried = totals * self._tried_cells(number, tree)
+            whole = totals[:, : self.bins.starts[1]].sum(axis=1)
+            splits = best_splits(self.bins, tried, whole, *rules)
+            is_last = tree.depth + 1 == self.max_depth
+            yield number, (tuple(splits), None if is_last else totals[splits.cell != LEAF])
+
+    def labels(self, block: Block) -> np.ndarray:
+        lowest, highest = self.label_range
+        return summable(block[2][self.label].astype(float) - lowest, highest - lowest, self.size)
+
+    def tried_slots(self, nodes: int, number: int, *level: int) -> np.ndarray:
+        """By node of a tree's level and by slot, whether it is drawn; every task draws the same."""
+        count, wanted = self.bins.slot_count, self.slots_per_node
+        random = np.random.default_rng([self.seed, number, 1, *level])
+        chosen, lines = np.zeros((nodes, count), bool), np.arange(nodes)
         # Floyd's sampling without replacement, which takes one draw per wanted slot.
         lasts = np.arange(count - wanted, count)
-        draws = random.integers(lasts[:, None] + 1, size=(wanted, tree.open))
+        draws = random.integers(lasts[:, None] + 1, size=(wanted, nodes))
         for last, draw in zip(lasts, draws, strict=True):
-            chosen[nodes, np.where(chosen[nodes, draw], last, draw)] = True
-        return chosen.take(slots, axis=1)
+            chosen[lines, np.where(chosen[lines, draw], last, draw)] = True
+        return chosen
+
+    def _tried_cells(self, number: int, tree: Tree) -> np.ndarray:
+        return self.tried_slots(tree.open, number, tree.depth).take(self.bins.slots, axis=1)
+
+    def _draws(self, number: int, block: Block) -> np.ndarray:
+        """A 16-bit random number for each row, which decides how often the tree draws it."""
+        place, size = block[0], len(block[2][self.label])
+        words = np.random.PCG64([self.seed, number, 0, place]).random_raw(math.ceil(size / 4))
+        return words.astype("<u8", copy=False).view("<u2")[:size]

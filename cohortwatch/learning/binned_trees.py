@@ -1,4 +1,4 @@
-"""Trees over binned rows: their nodes, the totals from which they grow, and scoring with them."""
+"""Trees over binned rows: their nodes, the choice of their splits, and scoring with them."""
 
 import math
 import sys
@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.learning.binning import BINS, PACK_CODES, Bins, bins_of_codes
+from cohortwatch.learning.binning import BINS, Bins
 from cohortwatch.learning.encoder import COMPACT
 from cohortwatch.sources.storage import require_artifacts
 
@@ -24,7 +24,7 @@ LEAF = -1
 DEEPEST_BINNED_TREE = 12
 
 # Rows go down a tree in runs that fit the processor's cache.
-_ROWS_PER_RUN = 16_384
+ROWS_PER_RUN = 16_384
 
 
 class Splits(NamedTuple):
@@ -54,6 +54,31 @@ class Tree(NamedTuple):
     def root(cls) -> "Tree":
         return cls(np.array([LEAF]), np.array([0]), *np.zeros((3, 1)), depth=0, open=1)
 
+    @property
+    def open_nodes(self) -> np.ndarray:
+        return np.arange(len(self.cell) - self.open, len(self.cell))
+
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.cell == LEAF)
+
+    @property
+    def smaller_nodes(self) -> np.ndarray:
+        """Of each two open siblings the one with fewer rows; or the root."""
+        if not self.depth:
+            return self.open_nodes
+        lefts = self.open_nodes[::2]
+        return lefts + (self.rows[lefts + 1] < self.rows[lefts])
+
+    def with_siblings(self, smaller: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+        """The totals of all open nodes, from those of the ``smaller_nodes`` and their parents."""
+        if not self.depth:
+            return smaller
+        lines = self.smaller_nodes - self.open_nodes[0]
+        totals = np.empty((self.open, smaller.shape[1]), complex)
+        totals[lines], totals[lines ^ 1] = smaller, parents - smaller
+        return totals
+
     def split(self, splits: Splits) -> "Tree":
         """The tree with one more level."""
         closed, divided = len(self.cell) - self.open, splits.cell != LEAF
@@ -84,25 +109,19 @@ class Tree(NamedTuple):
         low = np.where(inner, self.cell - bins.starts[column] + is_number, -1).astype(bins.dtype)
         span = (is_number * BINS).astype(bins.dtype)
         offset, flat = column * binned.shape[1], binned.ravel()
-        for start in range(0, len(rows), _ROWS_PER_RUN):
-            run, node = rows[start : start + _ROWS_PER_RUN], 0
+        for start in range(0, len(rows), ROWS_PER_RUN):
+            run, node = rows[start : start + ROWS_PER_RUN], 0
             for _ in range(self.depth):
                 found = flat.take(offset.take(node, mode="wrap") + run, mode="wrap")
                 right = found - low.take(node, mode="wrap") <= span.take(node, mode="wrap")
                 node = self.left.take(node, mode="wrap") + right
-            nodes[start : start + _ROWS_PER_RUN] = node
+            nodes[start : start + ROWS_PER_RUN] = node
         return nodes
 
     def predict(self, bins: Bins, binned: np.ndarray) -> np.ndarray:
         return self.value.take(self.reached(bins, binned))
 
 
-def used_columns(bins: Bins, trees: Sequence[Tree]) -> set[int]:
-    """The columns on which any of the trees splits."""
-    cells = np.concatenate([tree.cell for tree in trees])
-    return set(bins.columns_of(np.unique(cells[cells != LEAF])).tolist())
-
-
 def summable(values: np.ndarray, bound: float, rows: int) -> np.ndarray:
     """Round values within ``bound`` just enough for sums of up to twice ``rows`` to be exact.
 
@@ -112,37 +131,6 @@ def summable(values: np.ndarray, bound: float, rows: int) -> np.ndarray:
     return np.rint(values / unit) * unit
 
 
-def _cells_of_codes(sizes: tuple[int, ...]) -> np.ndarray:
-    columns = zip(sizes, bins_of_codes(sizes), strict=True)
-    return np.hstack([np.eye(size, dtype=complex)[bin_of_code] for size, bin_of_code in columns])
-
-
-def cell_totals(
-    bins: Bins, tree: Tree, nodes: np.ndarray, codes: Sequence[np.ndarray], amounts: np.ndarray
-) -> np.ndarray:
-    """The sum of the rows' ``amounts`` by open node and cell.
-
-    An amount is a count plus ``1j`` times a label sum, so that one addition serves both.
-    """
-    # Rows in finished leaves go to an extra first line, which is dropped.
-    lines = np.maximum(nodes - (len(tree.cell) - tree.open - 1), 0)
-    narrow_lines = lines * PACK_CODES
-    totals = np.empty((tree.open, bins.starts[-1]), complex)
-    for (columns, sizes), packed in zip(bins.packs, codes, strict=True):
-        used = math.prod(sizes)
-        by_code = np.zeros((tree.open + 1, max(used, PACK_CODES)), complex)
-        starts = lines * used if used > PACK_CODES else narrow_lines
-        for start in range(0, len(nodes), _ROWS_PER_RUN):
-            run = slice(start, start + _ROWS_PER_RUN)
-            np.add.at(by_code.ravel(), starts[run] + packed[run], amounts[run])
-        by_cell = by_code[1:, :used]
-        if len(columns) > 1:
-            by_cell = by_cell @ _cells_of_codes(sizes)
-        for column, part in zip(columns, np.hsplit(by_cell, np.cumsum(sizes)[:-1]), strict=True):
-            totals[:, bins.starts[column] : bins.starts[column + 1]] = part
-    return totals
-
-
 def best_splits(
     bins: Bins,
     totals: np.ndarray,
@@ -150,6 +138,7 @@ def best_splits(
     min_leaf: int,
     least_gain: float = 0.0,
     class_weights: Sequence[float] | None = None,
+    largest_unsplit: int = 0,
 ) -> Splits:
     """For each node, the split that lowers the squared error most; the first of equal ones.
 
@@ -173,7 +162,7 @@ def best_splits(
     best = np.arange(len(whole)), merit.argmax(axis=1)
     sides = np.column_stack([whole, left[best], right[best]])
     weights, means = weight_and_mean(sides)
-    divided = merit[best] > least_gain * weights[:, 0] ** 2
+    divided = (merit[best] > least_gain * weights[:, 0] ** 2) & (whole.real > largest_unsplit)
     gain = np.divide(merit[best], weights[:, 0], out=np.zeros(len(whole)), where=divided)
     return Splits(np.where(divided, best[1], LEAF), gain, means, sides.real)
 

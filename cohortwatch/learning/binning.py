@@ -34,6 +34,9 @@ PACK_CODES = 256
 
 _FEWEST_BLOCKS, _MOST_ROWS_PER_BLOCK = 6, 500_000
 
+# Blocks are compact as they are; a serialised cache would decompress them in every pass.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 # One task's rows: the block's number, their packed bins, and their labels by name.
 Block = tuple[int, list[np.ndarray], dict[str, np.ndarray]]
 
@@ -54,6 +57,7 @@ class Bins:
         self.packs = _packs(self.sizes)
         # Each column's first cell, and lastly the number of cells.
         self.starts = np.cumsum([0, *self.sizes])
+        self.slot_count = len(self.cuts) + sum(self.categories)
         # An unsigned type whose largest value is no bin, not even that of an unseen category.
         self.dtype = np.min_scalar_type(max(self.sizes) + 1)
 
@@ -82,14 +86,11 @@ class Bins:
             for columns, sizes in self.packs
         ]
 
-    def unpack(self, codes: Sequence[np.ndarray], wanted: set[int]) -> np.ndarray:
-        """The inverse of ``pack`` for the wanted columns; the others are left at zero."""
-        bins = np.zeros((len(self.sizes), len(codes[0])), self.dtype)
-        for (columns, sizes), packed in zip(self.packs, codes, strict=True):
-            for column, bin_of_code in zip(columns, bins_of_codes(sizes), strict=True):
-                if column in wanted:
-                    bins[column] = bin_of_code.astype(self.dtype).take(packed)
-        return bins
+    def unpack(self, codes: Sequence[np.ndarray], column: int) -> np.ndarray:
+        """The inverse of ``pack`` for one column."""
+        pack = next(at for at, (columns, _) in enumerate(self.packs) if column in columns)
+        columns, sizes = self.packs[pack]
+        return bins_of_codes(sizes)[columns.index(column)].astype(self.dtype).take(codes[pack])
 
     def columns_of(self, cells: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts[1:], cells, side="right")
@@ -155,6 +156,12 @@ def _bin_starts(spans: list) -> list[int]:
     return [place for place in places[1:] if place <= values]
 
 
+def _narrowed(labels: np.ndarray) -> np.ndarray:
+    """The labels in a byte each, if that loses nothing."""
+    narrow = np.nan_to_num(labels).clip(0, 255).astype(np.uint8)
+    return narrow if np.array_equal(narrow, labels) else labels
+
+
 def store_blocks(encoded: DataFrame, bins: Bins, labels: Sequence[str]) -> RDD:
     """Each partition as a ``Block``, cached, and checkpointed so as to outlive an executor."""
 
@@ -165,7 +172,7 @@ def store_blocks(encoded: DataFrame, bins: Bins, labels: Sequence[str]) -> RDD:
         ]
         if pieces:
             whole = [np.concatenate(column) for column in zip(*pieces, strict=True)]
-            content = whole[len(labels) :], dict(zip(labels, whole))
+            content = whole[len(labels) :], dict(zip(labels, map(_narrowed, whole)))
             yield pa.record_batch({"block": [pickle.dumps(content)]})
 
     ensure_checkpoint_dir(encoded.sparkSession)
@@ -173,6 +180,6 @@ def store_blocks(encoded: DataFrame, bins: Bins, labels: Sequence[str]) -> RDD:
     blocks = rows.mapInArrow(to_block, "block binary").rdd.mapPartitionsWithIndex(
         lambda number, found: ((number, *pickle.loads(row.block)) for row in found)
     )
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.persist(BLOCK_STORAGE).checkpoint()
     blocks.count()
     return blocks
