@@ -4,6 +4,7 @@ The stages are MLlib's: the first fits the labels at full weight, and each later
 gradient. A class is learned as -1 or 1, so the stages add up to half its log odds.
 """
 
+import math
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, cloudpickle
 
-from cohortwatch.learning.binned_trees import BinnedTrees, Tree, best_splits, summable
+from cohortwatch.learning.binned_trees import LEAF, BinnedTrees, Tree, best_splits, summable
 from cohortwatch.learning.binning import BLOCK_STORAGE, BinnedRows, Bins, Block
 from cohortwatch.learning.block_rows import BlockRows
 from cohortwatch.learning.families import Boosting, Target
@@ -24,6 +25,9 @@ _STAGES_PER_CACHE, _STAGES_PER_CHECKPOINT = 3, 60
 _SCORE = "_score"
 _MOST_TOTALS_COLLECTED = 256
 
+# Starting a task costs more than a pass over a block, so one task takes several.
+_FEWEST_ROWS_PER_TASK, _MOST_BLOCKS_PER_TASK = 100_000, 8
+
 
 class _Stage(NamedTuple):
     """What tasks need for a stage. The blocks' scores don't yet include the ``recent`` stages."""
@@ -47,7 +51,7 @@ class _Stage(NamedTuple):
             amounts.imag = summable(wanted, self.bound, self.size)
             return amounts
 
-        return rows.totals(tree, tree.open_nodes, amounts_of)
+        return rows.totals(tree, tree.smaller_nodes, amounts_of)
 
     def scored(self, block: Block) -> Block:
         number, codes, by_name = block
@@ -77,7 +81,7 @@ def fit_boosting(
     """Fit every stage to all rows, which weigh the same."""
     step = settings.learning_rate if target.is_class else settings.learning_rate / 2
     shared = rows.bins, rows.size, target.column, target.is_class
-    blocks, stages, included = rows.blocks, [], 0
+    blocks, stages, included = _in_few_tasks(rows), [], 0
     largest_error, kept = max(map(abs, label_range)), []
     try:
         for number in range(settings.trees):
@@ -100,11 +104,21 @@ def fit_boosting(
     return BinnedTrees(rows.bins, stages)
 
 
+def _in_few_tasks(rows: BinnedRows) -> RDD:
+    busy = min(rows.blocks.context.defaultParallelism, math.ceil(rows.size / _FEWEST_ROWS_PER_TASK))
+    blocks = rows.blocks.getNumPartitions()
+    per_task = min(math.ceil(blocks / busy), _MOST_BLOCKS_PER_TASK)
+    return rows.blocks.coalesce(math.ceil(blocks / per_task)) if per_task > 1 else rows.blocks
+
+
 def _grow(blocks: RDD, stage: _Stage, settings: Boosting) -> Tree:
-    tree, few = Tree.root(), blocks.getNumPartitions() <= _MOST_TOTALS_COLLECTED
+    """Only the smaller side of a split is counted; the other is the rest of their parent."""
+    tree, parents, few = Tree.root(), None, blocks.getNumPartitions() <= _MOST_TOTALS_COLLECTED
     while tree.open and tree.depth < settings.max_depth:
         by_block = blocks.map(partial(stage.totals, tree))
-        totals = by_block.reduce(np.add) if few else by_block.treeReduce(np.add)
+        counted = by_block.reduce(np.add) if few else by_block.treeReduce(np.add)
+        totals = tree.with_siblings(counted, parents)
         whole = totals[:, : stage.bins.starts[1]].sum(axis=1)
-        tree = tree.split(best_splits(stage.bins, totals, whole, settings.min_leaf or 1))
+        splits = best_splits(stage.bins, totals, whole, settings.min_leaf or 1)
+        tree, parents = tree.split(splits), totals[splits.cell != LEAF]
     return tree

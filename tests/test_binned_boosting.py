@@ -1,5 +1,7 @@
 """Boosting on binned rows against MLlib's, on made-up rows that are few enough for both."""
 
+import uuid
+
 import numpy as np
 import pytest
 
@@ -27,3 +29,23 @@ def test_binned_stages_are_those_of_mllib(both, target, monkeypatch):
     )
     np.testing.assert_allclose(found.importances(), expected.importances(), atol=1e-8)
     assert large.smallest_leaf(found) == small.smallest_leaf(expected)
+
+
+def tasks_per_job(spark, action):
+    """The action's result, and the number of tasks in each of its Spark jobs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    return result, [status.getStageInfo(max(job.stageIds)).numTasks for job in jobs]
+
+
+def test_small_blocks_share_a_task(spark, both):
+    _, large = both
+    assert large.large.binned().blocks.getNumPartitions() == 6
+    _, tasks = tasks_per_job(spark, lambda: large.fit(NUMBER, Boosting(trees=4, max_depth=2)))
+    assert tasks == [1] * 8
