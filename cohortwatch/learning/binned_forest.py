@@ -85,6 +85,13 @@ def _amounts(labels: np.ndarray, draws: np.ndarray, rows: np.ndarray) -> np.ndar
     return amounts
 
 
+def _shortened(totals: np.ndarray) -> np.ndarray:
+    """The totals in single precision, if that loses nothing."""
+    with np.errstate(over="ignore"):
+        short = totals.astype(np.complex64)
+    return short if np.array_equal(short, totals) else totals
+
+
 class Growth(NamedTuple):
     """What tasks need to grow a forest. Labels are counted from the lowest one.
 
@@ -132,7 +139,13 @@ class Growth(NamedTuple):
             amounts_of = partial(_amounts, labels, draws)
             totals = rows.totals(tree, tree.smaller_nodes, amounts_of, draws >= _FIRST_DRAWN)
             filled = totals.real > 0
-            yield number, (np.packbits(filled), totals[filled])
+            if 0 < tree.depth == self.max_depth - 1 and not self.tries_all:
+                # The last level passes nothing on. It needs the cells that either sibling tries,
+                # and those of the first column, which add up to the nodes' own totals.
+                needed = self._tried_cells(number, tree)
+                needed[:, : self.bins.starts[1]] = True
+                filled &= needed[::2] | needed[1::2]
+            yield number, (np.packbits(filled), _shortened(totals[filled]))
 
     def splits(self, shapes: Broadcast, received: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
         """For some trees: their splits, and the totals that their next level needs of this one.

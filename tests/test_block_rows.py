@@ -40,3 +40,12 @@ def test_counting_half_of_the_rows_gives_the_totals_of_all():
             np.add.at(expected, (reached, start + found), times + 1j * times * LABELS)
         np.testing.assert_array_equal(passed_on, expected[tree.open_nodes[splits.cell != LEAF]])
         assert sent[1].real.sum() / len(BINNED) <= times.sum() / 2
+
+
+def test_the_last_level_sends_less_and_splits_alike():
+    growth = GROWTH._replace(slots_per_node=60)
+    *_, (_, last_sent, _, last_splits) = levels(growth._replace(max_depth=5))
+    *_, (_, sent, _, splits), _ = levels(growth)
+    assert (splits.cell != LEAF).any() and last_sent[1].nbytes < 0.7 * sent[1].nbytes
+    np.testing.assert_array_equal(last_splits.cell, splits.cell)
+    np.testing.assert_array_equal(last_splits.means, splits.means)
