@@ -49,3 +49,13 @@ def test_small_blocks_share_a_task(spark, both):
     assert large.large.binned().blocks.getNumPartitions() == 6
     _, tasks = tasks_per_job(spark, lambda: large.fit(NUMBER, Boosting(trees=4, max_depth=2)))
     assert tasks == [1] * 8
+
+
+def test_models_boosted_together_share_passes_and_stay_the_same(spark, both):
+    _, large = both
+    wanted = [Boosting(5, max_depth=2), Boosting(4, 0.5, max_depth=1), Boosting(2, max_depth=2)]
+    separate = [large.fit(CLASS, settings) for settings in wanted]
+    together, tasks = tasks_per_job(spark, lambda: large.boost_together(CLASS, wanted))
+    assert len(tasks) == 5 * 2
+    for found, expected in zip(together, separate, strict=True):
+        np.testing.assert_array_equal(scores(found, large), scores(expected, large))
