@@ -5,12 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from cohortwatch.learning import deep_forest, ensembles, fitting
+from cohortwatch.jobs.gpa_training import Tuning
+from cohortwatch.learning import deep_forest, ensembles, fitting, selection
 from cohortwatch.learning.bundle import ModelBundle
-from cohortwatch.learning.families import Forest
+from cohortwatch.learning.families import Boosting, Forest
 from cohortwatch.learning.fitting import score_with
 from tests.support import assert_same_rows, rmse, tuples
-from tests.test_binned_forest import CLASS, NUMBER, as_large, made_up_rows, scores
+from tests.test_binned_forest import CLASS, FEATURES, NUMBER, as_large, made_up_rows, scores
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,17 @@ def test_scoring_stops_if_branches_are_gone(spark, data, output_dir):
     incomplete = replace(model, parts=(deep_forest.DeepTrees.load(spark, output_dir),))
     with pytest.raises(Exception, match="branches are missing"):
         scores(incomplete, data)
+
+
+def test_a_search_with_unlimited_depth_keeps_even_few_rows_from_mllib(spark, monkeypatch):
+    points = Forest(8, max_features="all"), Boosting(2), Boosting(4), Boosting(3, max_depth=1)
+    split = selection.split_for(made_up_rows(spark, 1_500, teams=20), ["id"], NUMBER)
+    with monkeypatch.context() as patch:
+        patch.setattr(selection, "has_deep_forest", lambda grid: False)
+        mllib = Tuning.run(split, FEATURES, ["id"], NUMBER, points[:1], folds=2)
+    monkeypatch.setattr(ensembles.RandomForestRegressor, "fit", None)
+    tuning = Tuning.run(split, FEATURES, ["id"], NUMBER, points, folds=2)
+    forest, short, longer, stumps = (trial.mean for trial in tuning.search.trials)
+    assert forest == pytest.approx(mllib.search.winner.mean, rel=0.05) and longer < short < stumps
+    found, expected = (x.results()["forest"]["test_rmse"] for x in (tuning, mllib))
+    assert found == pytest.approx(expected, rel=0.1)
