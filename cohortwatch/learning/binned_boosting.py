@@ -1,10 +1,15 @@
-"""Gradient boosting over binned rows, in one Spark aggregation per level of each stage.
+"""Gradient boosting over binned rows, in at most one Spark aggregation per level of each stage.
 
 The stages are MLlib's: the first fits the labels at full weight, and each later one the negative
 gradient. A class is learned as -1 or 1, so the stages add up to half its log odds.
 Several models of one target advance together, and so share those aggregations.
+
+A stage's first aggregation keeps the rows apart by a few splits that its tree is likely to make.
+Levels below those splits then need no aggregation of their own. Every split is still chosen from
+the exact totals of all rows, so a wrong guess costs a pass and never changes a tree.
 """
 
+import gc
 import math
 import sys
 from collections.abc import Callable, Sequence
@@ -14,7 +19,15 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, cloudpickle
 
-from cohortwatch.learning.binned_trees import LEAF, BinnedTrees, Tree, best_splits, summable
+from cohortwatch.learning.binned_trees import (
+    LEAF,
+    BinnedTrees,
+    Tree,
+    best_splits,
+    both_sides,
+    merits,
+    summable,
+)
 from cohortwatch.learning.binning import BLOCK_STORAGE, BinnedRows, Bins, Block
 from cohortwatch.learning.block_rows import BlockRows
 from cohortwatch.learning.families import Boosting, Target
@@ -28,6 +41,11 @@ _MOST_TOTALS_COLLECTED = 256
 # Starting a task costs more than a pass over a block, so one task takes several.
 _FEWEST_ROWS_PER_TASK, _MOST_BLOCKS_PER_TASK = 100_000, 8
 
+# Each guessed split doubles a block's totals, which must stay small beside its rows.
+_MOST_GUESSES, _FEWEST_ROWS_PER_TOTAL = 6, 4
+
+_MOST_OBJECTS_TO_SCAN = 20_000
+
 
 class _Stage(NamedTuple):
     """What tasks need for a stage. The blocks' ``score`` lacks the ``recent`` stages."""
@@ -41,16 +59,17 @@ class _Stage(NamedTuple):
     is_first: bool
     bound: float
 
-    def totals(self, tree: Tree, rows: BlockRows, by_name: dict) -> np.ndarray:
+    def amounts(self, rows: BlockRows, by_name: dict) -> Callable:
+        """A function that gives, for chosen rows, their count plus ``1j`` times what to fit."""
         labels, scores_of = by_name[self.label], self.scorer(rows, by_name)
 
-        def amounts_of(chosen: np.ndarray) -> np.ndarray:
-            wanted = self._wanted(labels.take(chosen).astype(float), scores_of(chosen))
-            amounts = np.ones(len(chosen), complex)
+        def amounts_of(chosen: np.ndarray | slice) -> np.ndarray:
+            wanted = self._wanted(labels[chosen].astype(float), scores_of(chosen))
+            amounts = np.ones(len(wanted), complex)
             amounts.imag = summable(wanted, self.bound, self.size)
             return amounts
 
-        return rows.totals(tree, tree.smaller_nodes, amounts_of)
+        return amounts_of
 
     def scorer(self, rows: BlockRows, by_name: dict) -> Callable:
         """A function that gives the sum of all earlier stages for chosen rows."""
@@ -69,11 +88,33 @@ class _Stage(NamedTuple):
         return signs if self.is_first else 2 * (signs - np.tanh(scores))
 
 
-def _totals(growing: Sequence[tuple[_Stage, Tree]], block: Block) -> np.ndarray:
-    """The totals of one tree's smaller nodes after another's."""
+def _settle_worker() -> None:
+    """Leave what this process has imported out of later garbage collections.
+
+    A Python worker collects after every task, which otherwise takes longer than a short pass.
+    """
+    if len(gc.get_objects()) > _MOST_OBJECTS_TO_SCAN:
+        gc.collect()
+        gc.freeze()
+
+
+def _crossed_totals(guessed: Sequence[tuple[_Stage, list[int]]], block: Block) -> list[np.ndarray]:
+    """For each stage, the totals of all rows by the sides that they take at its guessed splits."""
+    _settle_worker()
+    _, codes, by_name = block
+    rows = BlockRows(guessed[0][0].bins, codes)
+    return [rows.crossed_totals(cells, stage.amounts(rows, by_name)) for stage, cells in guessed]
+
+
+def _totals(growing: Sequence[tuple[_Stage, Tree]], block: Block) -> list[np.ndarray]:
+    """For each stage, the totals of its tree's smaller nodes."""
     _, codes, by_name = block
     rows = BlockRows(growing[0][0].bins, codes)
-    return np.concatenate([stage.totals(tree, rows, by_name) for stage, tree in growing])
+    return [rows.totals(x, x.smaller_nodes, stage.amounts(rows, by_name)) for stage, x in growing]
+
+
+def _added(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, some, others))
 
 
 def _scored(stages: Sequence[_Stage], block: Block) -> Block:
@@ -91,6 +132,7 @@ def fit_boosting(
     blocks, included, kept = _in_few_tasks(rows), 0, []
     models: dict[Boosting, list[Tree]] = {settings: [] for settings in wanted}
     largest_error = dict.fromkeys(wanted, max(map(abs, label_range)))
+    growers = {settings: _Grower(rows.bins, settings, _guess_count(rows)) for settings in wanted}
     try:
         for number in range(max(settings.trees for settings in wanted)):
             stages = {}
@@ -105,7 +147,7 @@ def fit_boosting(
                 if number % _STAGES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
                 stages, included = {x: stages[x]._replace(recent=[]) for x in stages}, number
-            for settings, tree in _grow(blocks, stages).items():
+            for settings, tree in _grow(blocks, stages, growers).items():
                 step = settings.learning_rate if target.is_class else settings.learning_rate / 2
                 weighted = tree._replace(value=tree.value * (step if number else 1))
                 models[settings].append(weighted)
@@ -125,18 +167,93 @@ def _in_few_tasks(rows: BinnedRows) -> RDD:
     return rows.blocks.coalesce(math.ceil(blocks / per_task)) if per_task > 1 else rows.blocks
 
 
-def _grow(blocks: RDD, stages: dict[Boosting, _Stage]) -> dict[Boosting, Tree]:
-    """Only the smaller side of a split is counted; the other is the rest of their parent."""
-    trees, parents = dict.fromkeys(stages, Tree.root()), {}
+def _guess_count(rows: BinnedRows) -> int:
+    totals_per_line = rows.blocks.getNumPartitions() * int(rows.bins.starts[-1])
+    lines = max(rows.size // (totals_per_line * _FEWEST_ROWS_PER_TOTAL), 1)
+    return min(lines.bit_length() - 1, _MOST_GUESSES)
+
+
+class _Grower:
+    """Grows one model's trees from totals, and guesses the upper splits of the next tree."""
+
+    def __init__(self, bins: Bins, settings: Boosting, guess_count: int):
+        self._bins, self._settings = bins, settings
+        self._guess_count = min(guess_count, 3 * (settings.max_depth - 1))
+        self._below_root: dict[int, list[int]] = {}
+        self._levels: list[np.ndarray] = []
+        self.guesses: list[int] = []
+        self.tree, self._parents = Tree.root(), None
+
+    @property
+    def is_growing(self) -> bool:
+        return self.tree.open > 0 and self.tree.depth < self._settings.max_depth
+
+    def begin(self, crossed: np.ndarray) -> None:
+        """Grow a new tree as far as the totals by the sides of the ``guesses`` reach."""
+        self.tree, self._parents, self._levels = Tree.root(), None, []
+        bit_of = {LEAF: 0} | {cell: 1 << place for place, cell in enumerate(self.guesses)}
+        lines, nodes = np.arange(len(crossed)), np.zeros(len(crossed), int)
+        while self.is_growing and bit_of.keys() >= set(self.tree.cell.tolist()):
+            bits = np.array([bit_of[cell] for cell in self.tree.cell.tolist()])
+            nodes = self.tree.left[nodes] + ((lines & bits[nodes]) > 0)
+            self.split(np.stack([crossed[nodes == x].sum(axis=0) for x in self.tree.smaller_nodes]))
+
+    def split(self, smaller: np.ndarray) -> None:
+        """Only the smaller side of a split is counted; the other is the rest of their parent."""
+        totals = self.tree.with_siblings(smaller, self._parents)
+        splits = best_splits(self._bins, totals, self._whole(totals), self._settings.min_leaf or 1)
+        self.tree, self._parents = self.tree.split(splits), totals[splits.cell != LEAF]
+        self._levels.append(totals)
+
+    def finish(self) -> Tree:
+        """The grown tree. The next one is guessed from the best splits of what it leaves over."""
+        if self._guess_count:
+            root, *below = self.tree.cell[:3].tolist()
+            self._below_root[root] = below if self._settings.max_depth > 2 else []
+            rest = self._left_over()
+            sides = both_sides(self._bins, rest, self._whole(rest))
+            merit = merits(*sides, self._settings.min_leaf or 1, None)[0]
+            # Cells of equal merit divide the rows alike, and the first of them would be chosen.
+            best = np.unique(-merit.astype(np.float32), return_index=True)[1].tolist()
+            likely = dict.fromkeys([*best[:2], *self._below_root.get(best[0], []), *best])
+            self.guesses = [cell for cell in likely if cell != LEAF][: self._guess_count]
+        return self.tree
+
+    def _whole(self, totals: np.ndarray) -> np.ndarray:
+        return totals[:, : self._bins.starts[1]].sum(axis=1)
+
+    def _left_over(self) -> np.ndarray:
+        """An estimate of the next root's totals, from those of the lowest nodes counted."""
+        tree, bins, counted = self.tree, self._bins, np.concatenate(self._levels)
+        rest = counted[:1].copy()
+        for node, (totals, cell, left) in enumerate(zip(counted, tree.cell, tree.left)):
+            if cell != LEAF and left < len(counted):
+                continue
+            fitted = np.full(len(totals), tree.value[node])
+            if cell != LEAF:
+                column = bins.columns_of(cell)
+                cells = np.arange(bins.starts[column], bins.starts[column + 1])
+                right = cells > cell if column < len(bins.cuts) else cells == cell
+                fitted[cells] = tree.value[left + right]
+            rest -= 1j * self._settings.learning_rate * totals.real * fitted
+        return rest
+
+
+def _grow(
+    blocks: RDD, stages: dict[Boosting, _Stage], growers: dict[Boosting, _Grower]
+) -> dict[Boosting, Tree]:
+    """The tree of each stage."""
     few = blocks.getNumPartitions() <= _MOST_TOTALS_COLLECTED
-    while growing := [x for x, tree in trees.items() if tree.open and tree.depth < x.max_depth]:
-        by_block = blocks.map(partial(_totals, [(stages[x], trees[x]) for x in growing]))
-        counted = by_block.reduce(np.add) if few else by_block.treeReduce(np.add)
-        ends = np.cumsum([len(trees[x].smaller_nodes) for x in growing])
-        for settings, smaller in zip(growing, np.split(counted, ends[:-1]), strict=True):
-            tree, bins = trees[settings], stages[settings].bins
-            totals = tree.with_siblings(smaller, parents.get(settings))
-            whole = totals[:, : bins.starts[1]].sum(axis=1)
-            splits = best_splits(bins, totals, whole, settings.min_leaf or 1)
-            trees[settings], parents[settings] = tree.split(splits), totals[splits.cell != LEAF]
-    return trees
+
+    def summed(totals_of: Callable, asked: list[tuple]) -> list[np.ndarray]:
+        by_block = blocks.map(partial(totals_of, asked))
+        return by_block.reduce(_added) if few else by_block.treeReduce(_added)
+
+    crossed = summed(_crossed_totals, [(stages[x], growers[x].guesses) for x in stages])
+    for settings, totals in zip(stages, crossed, strict=True):
+        growers[settings].begin(totals)
+    while growing := [settings for settings in stages if growers[settings].is_growing]:
+        counted = summed(_totals, [(stages[x], growers[x].tree) for x in growing])
+        for settings, smaller in zip(growing, counted, strict=True):
+            growers[settings].split(smaller)
+    return {settings: growers[settings].finish() for settings in stages}

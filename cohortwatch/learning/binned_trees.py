@@ -160,6 +160,14 @@ def merits(
     return merit * (np.minimum(left.real, right.real) >= min_leaf)
 
 
+def both_sides(bins: Bins, totals: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By node and cell, the totals of the rows that its split sends left, and right."""
+    left = whole[:, None] - totals
+    for start, end in zip(bins.starts, bins.starts[1 : len(bins.cuts) + 1]):
+        left[:, start:end] = totals[:, start:end].cumsum(axis=1)
+    return left, whole[:, None] - left
+
+
 def best_splits(
     bins: Bins,
     totals: np.ndarray,
@@ -173,10 +181,7 @@ def best_splits(
 
     ``whole`` holds the nodes' own totals. Cells of slots that a node doesn't try must be zero.
     """
-    left = whole[:, None] - totals
-    for start, end in zip(bins.starts, bins.starts[1 : len(bins.cuts) + 1]):
-        left[:, start:end] = totals[:, start:end].cumsum(axis=1)
-    right = whole[:, None] - left
+    left, right = both_sides(bins, totals, whole)
     merit = merits(left, right, min_leaf, class_weights)
     best = np.arange(len(whole)), merit.argmax(axis=1)
     sides = np.column_stack([whole, left[best], right[best]])

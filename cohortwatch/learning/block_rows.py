@@ -62,16 +62,36 @@ class BlockRows:
         places = self.places(tree, nodes)
         rows = np.flatnonzero(places > 0 if drawn is None else (places > 0) & drawn)
         lines = places.take(rows, mode="wrap").astype(np.intp) - 1
-        amounts, narrow_starts = np.empty(len(rows), complex), lines * PACK_CODES
-        runs = [slice(start, start + ROWS_PER_RUN) for start in range(0, len(rows), ROWS_PER_RUN)]
+        return self._summed(rows, lines, len(nodes), amounts_of)
+
+    def crossed_totals(
+        self, cells: Sequence[int], amounts_of: Callable[[slice], np.ndarray]
+    ) -> np.ndarray:
+        """The amounts of all rows, summed by the sides they take at the given splits, and by cell.
+
+        Bit ``i`` of a line's number says that its rows go right at ``cells[i]``.
+        """
+        lines = np.zeros(self.size, np.min_scalar_type(2 ** len(cells) - 1))
+        for cell in reversed(cells):
+            lines += lines
+            lines += np.unpackbits(self._goes_right(cell), count=self.size)
+        return self._summed(None, lines.astype(np.intp), 2 ** len(cells), amounts_of)
+
+    def _summed(
+        self, rows: np.ndarray | None, lines: np.ndarray, count: int, amounts_of: Callable
+    ) -> np.ndarray:
+        """The amounts of the given rows, or of all, by each of ``count`` lines and by cell."""
+        amounts, narrow_starts = np.empty(len(lines), complex), lines * PACK_CODES
+        runs = [slice(start, start + ROWS_PER_RUN) for start in range(0, len(lines), ROWS_PER_RUN)]
         for run in runs:
-            amounts[run] = amounts_of(rows[run])
-        totals = np.empty((len(nodes), self._bins.starts[-1]), complex)
+            amounts[run] = amounts_of(run if rows is None else rows[run])
+        totals = np.empty((count, self._bins.starts[-1]), complex)
         for packed, (used, cells, cells_of_codes) in zip(self._codes, self._packs, strict=True):
-            by_code = np.zeros((len(nodes), max(used, PACK_CODES)), complex)
+            by_code = np.zeros((count, max(used, PACK_CODES)), complex)
             flat, starts = by_code.ravel(), lines * used if used > PACK_CODES else narrow_starts
             for run in runs:
-                np.add.at(flat, starts[run] + packed.take(rows[run], mode="wrap"), amounts[run])
+                codes = packed[run] if rows is None else packed.take(rows[run], mode="wrap")
+                np.add.at(flat, starts[run] + codes, amounts[run])
             found = by_code[:, :used]
             totals[:, cells] = found if cells_of_codes is None else found @ cells_of_codes
         return totals

@@ -59,3 +59,13 @@ def test_models_boosted_together_share_passes_and_stay_the_same(spark, both):
     assert len(tasks) == 5 * 2
     for found, expected in zip(together, separate, strict=True):
         np.testing.assert_array_equal(scores(found, large), scores(expected, large))
+
+
+@pytest.mark.parametrize("target", [CLASS, NUMBER])
+def test_guessed_splits_save_passes_and_change_no_tree(spark, target, monkeypatch):
+    large, settings = as_large(made_up_rows(spark, 40_000, teams=5)), Boosting(trees=10)
+    large.large.binned()
+    found, tasks = tasks_per_job(spark, lambda: large.fit(target, settings))
+    assert len(tasks) <= 24
+    monkeypatch.setattr(binned_boosting, "_MOST_GUESSES", 0)
+    np.testing.assert_equal(found.parts[0].trees, large.fit(target, settings).parts[0].trees)
