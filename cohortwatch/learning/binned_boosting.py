@@ -31,6 +31,7 @@ from cohortwatch.learning.binned_trees import (
 from cohortwatch.learning.binning import BLOCK_STORAGE, BinnedRows, Bins, Block
 from cohortwatch.learning.block_rows import BlockRows
 from cohortwatch.learning.families import Boosting, Target
+from cohortwatch.learning.merged_rows import COUNT, is_worth_merging, merged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,7 +70,14 @@ class _Stage(NamedTuple):
             amounts.imag = summable(wanted, self.bound, self.size)
             return amounts
 
-        return amounts_of
+        def merged_amounts_of(chosen: np.ndarray | slice) -> np.ndarray:
+            # What to fit is linear in the label, so the rows' mean label gives its mean.
+            amounts = by_name[COUNT][chosen].astype(complex)
+            wanted = self._wanted(labels[chosen] / amounts.real, scores_of(chosen))
+            amounts.imag = summable(wanted, self.bound, self.size) * amounts.real
+            return amounts
+
+        return merged_amounts_of if COUNT in by_name else amounts_of
 
     def scorer(self, rows: BlockRows, by_name: dict) -> Callable:
         """A function that gives the sum of all earlier stages for chosen rows."""
@@ -121,17 +129,28 @@ def _scored(stages: Sequence[_Stage], block: Block) -> Block:
     number, codes, by_name = block
     rows, label = BlockRows(stages[0].bins, codes), stages[0].label
     scores = {stage.score: stage.scorer(rows, by_name)(slice(None)) for stage in stages}
-    return number, codes, {label: by_name[label], **scores}
+    return number, codes, {x: by_name[x] for x in (label, COUNT) if x in by_name} | scores
 
 
 def fit_boosting(
     rows: BinnedRows, target: Target, label_range: tuple[float, float], wanted: Sequence[Boosting]
 ) -> list[BinnedTrees]:
     """Fit every stage of each wanted model to all rows, which weigh the same."""
-    shared = rows.bins, rows.size, target.column, target.is_class
+    largest_label = max(map(abs, label_range))
+    if not is_worth_merging(rows):
+        return _fit_stages(rows, rows.size, target, largest_label, wanted)
+    with merged(rows, target.column, largest_label) as fewer:
+        return _fit_stages(fewer, rows.size, target, largest_label, wanted)
+
+
+def _fit_stages(
+    rows: BinnedRows, size: int, target: Target, largest_label: float, wanted: Sequence[Boosting]
+) -> list[BinnedTrees]:
+    """``rows`` stand for ``size`` training rows."""
+    shared = rows.bins, size, target.column, target.is_class
     blocks, included, kept = _in_few_tasks(rows), 0, []
     models: dict[Boosting, list[Tree]] = {settings: [] for settings in wanted}
-    largest_error = dict.fromkeys(wanted, max(map(abs, label_range)))
+    largest_error = dict.fromkeys(wanted, largest_label)
     growers = {settings: _Grower(rows.bins, settings, _guess_count(rows)) for settings in wanted}
     try:
         for number in range(max(settings.trees for settings in wanted)):
